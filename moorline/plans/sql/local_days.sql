@@ -1,0 +1,4 @@
+-- Local (UTC+8) calendar day of each fix's event time.
+SELECT mmsi, epoch_s, sys_timestamp, srcid,
+       DATE '1970-01-01' + CAST(floor((epoch_s + 28800) / 86400) AS INTEGER) AS pday
+FROM ais_fixes
