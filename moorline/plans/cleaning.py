@@ -34,8 +34,12 @@ CLEAN_COLUMNS = [
 
 
 def prepare_fixes(fixes: DataFrame) -> DataFrame:
-    """Fixes with a vessel id, invalid positions as NULL, and ``pday``."""
-    out = with_valid_positions(fixes.where(F.col("mmsi").isNotNull()))
+    """Fixes with a vessel id, and ``pday``.
+
+    Positions are validated after segmentation, so that the track order
+    compares the report fields as they were received.
+    """
+    out = fixes.where(F.col("mmsi").isNotNull())
     if "pday" not in out.columns:
         out = out.withColumn("pday", local_day("epoch_s"))
     return out
@@ -45,7 +49,7 @@ def smoothed_fixes(fixes: DataFrame, gap_s: int = DAY_S, half_width: int = HALF_
                    passes: int = PASSES) -> DataFrame:
     """Segmented fixes with ``lat_mean``/``lon_mean``, ``lat_median``/``lon_median``
     and ``bias_m``; all report fields are kept."""
-    seg = segment_voyages(prepare_fixes(fixes), gap_s)
+    seg = with_valid_positions(segment_voyages(prepare_fixes(fixes), gap_s))
     means = smooth_mean(seg, half_width, passes)
     medians = smooth_median(means, half_width, passes)
     return with_bias(medians)

@@ -107,7 +107,7 @@ def fixes_with_gaps(spark, tables_dir):
 
 
 def _segmented(spark, tables_dir):
-    return voyages.segment_voyages(prepare_fixes(fixes(spark, tables_dir)))
+    return with_valid_positions(voyages.segment_voyages(prepare_fixes(fixes(spark, tables_dir))))
 
 
 def voyages_of_fixes(spark, tables_dir):
