@@ -411,3 +411,191 @@ UNION ALL
 REPORT_FILE_LINES = """
 SELECT path, CASE WHEN ends_with(line, chr(13)) THEN line[1:length(line) - 1] ELSE line END AS line
 FROM report_lines"""
+
+# --- radius stays ------------------------------------------------------------------
+
+
+def _radius_stays(points: str, radius_m: float, rule: str = "compat",
+                  min_duration_s: int = 1800, skip_size: int = 1) -> str:
+    """CTEs ``pts`` .. ``stays`` following anchors through each track.
+
+    ``points`` is a CTE body yielding ``tk`` (track key), ``i`` (0-based
+    position in track order), ``cnt`` (track length), ``t``, ``la``, ``lo``.
+    Every fix's exit is found by a self-join; a recursive CTE then walks
+    the anchors from the first fix.
+    """
+    d = _haversine("a.la", "a.lo", "b.la", "b.lo")
+    if rule == "compat":
+        default_exit, stop = "a.cnt - 1", "cnt - 1"
+        accept = f"tj.t - ti.t > {min_duration_s} AND ex.j - ex.i <> {skip_size}"
+        members = "m.i BETWEEN s.i AND s.j - 2 OR (s.j - 2 < s.i AND m.i = s.i)"
+    else:
+        default_exit, stop = "a.cnt", "cnt"
+        accept = f"tj1.t - ti.t > {min_duration_s} AND ex.j - ex.i > {skip_size}"
+        members = "m.i BETWEEN s.i AND s.j - 1"
+    return f"""
+pts AS ({points}),
+ex AS (
+  SELECT a.tk, a.i, a.cnt,
+         coalesce(min(b.i) FILTER (WHERE {d} > {radius_m}), {default_exit}) AS j
+  FROM pts a LEFT JOIN pts b ON a.tk = b.tk AND b.i > a.i
+  GROUP BY a.tk, a.i, a.cnt
+), dec AS (
+  SELECT ex.tk, ex.i, ex.j, ex.cnt, ({accept}) AS acc
+  FROM ex JOIN pts ti ON ti.tk = ex.tk AND ti.i = ex.i
+  LEFT JOIN pts tj ON tj.tk = ex.tk AND tj.i = ex.j
+  LEFT JOIN pts tj1 ON tj1.tk = ex.tk AND tj1.i = ex.j - 1
+), chain AS (
+  SELECT DISTINCT tk, 0 AS i FROM pts WHERE 0 < {stop}
+  UNION ALL
+  SELECT c.tk, CASE WHEN d.acc THEN d.j ELSE c.i + 1 END
+  FROM chain c JOIN dec d ON d.tk = c.tk AND d.i = c.i
+  WHERE (CASE WHEN d.acc THEN d.j ELSE c.i + 1 END) < d.{stop}
+), stays AS (
+  SELECT s.tk, avg(m.la) AS latitude_clean, avg(m.lo) AS longitude_clean,
+         min(ti.t) AS stay_start_time, min(tj1.t) AS stay_end_time
+  FROM (SELECT d.* FROM chain c JOIN dec d ON d.tk = c.tk AND d.i = c.i WHERE d.acc) s
+  JOIN pts m ON m.tk = s.tk AND ({members})
+  JOIN pts ti ON ti.tk = s.tk AND ti.i = s.i
+  JOIN pts tj1 ON tj1.tk = s.tk AND tj1.i = s.j - 1
+  GROUP BY s.tk, s.i
+)"""
+
+
+def _packed_points() -> str:
+    return """
+  SELECT tk, row_number() OVER (PARTITION BY tk ORDER BY t, la, lo) - 1 AS i,
+         count(*) OVER (PARTITION BY tk) AS cnt, t, la, lo
+  FROM (SELECT dense_rank() OVER (ORDER BY mmsi, ship_type NULLS FIRST, pday) AS tk,
+               unnest(epoch_s) AS t, unnest(lat) AS la, unnest(lon) AS lo
+        FROM packed_tracks)
+  WHERE la IS NOT NULL AND lo IS NOT NULL"""
+
+
+def _packed_stays(rule: str) -> str:
+    return f"""WITH RECURSIVE keys AS (
+  SELECT DISTINCT dense_rank() OVER (ORDER BY mmsi, ship_type NULLS FIRST, pday) AS tk,
+         mmsi, ship_type, pday FROM packed_tracks
+), {_radius_stays(_packed_points(), 50.0, rule).strip()}
+SELECT k.mmsi, k.ship_type, k.pday AS load_day, {_class("k.ship_type")} AS ship_class,
+       s.latitude_clean, s.longitude_clean, s.stay_start_time, s.stay_end_time,
+       s.stay_end_time - s.stay_start_time AS stay_time, {_pday("s.stay_start_time")} AS pday,
+       50.0 AS threshold
+FROM stays s JOIN keys k USING (tk)"""
+
+
+PACKED_RADIUS_STAYS = _packed_stays("compat")
+PACKED_RADIUS_STAYS_STRICT = _packed_stays("strict")
+
+FLAT_PACKED_STAYS = f"""SELECT mmsi, ship_type, load_day, latitude_clean, longitude_clean,
+       stay_start_time, stay_end_time FROM ({PACKED_RADIUS_STAYS})"""
+
+
+def _clean_points(day_range: tuple[str, str] | None = None) -> str:
+    where = "latitude_clean IS NOT NULL AND longitude_clean IS NOT NULL"
+    if day_range:
+        where += f" AND pday BETWEEN DATE '{day_range[0]}' AND DATE '{day_range[1]}'"
+    return f"""
+  SELECT tk, row_number() OVER (PARTITION BY tk ORDER BY fix_seq) - 1 AS i,
+         count(*) OVER (PARTITION BY tk) AS cnt, epoch_s AS t, latitude_clean AS la,
+         longitude_clean AS lo
+  FROM (SELECT *, dense_rank() OVER (ORDER BY mmsi, ship_type NULLS FIRST) AS tk FROM cleaned)
+  WHERE {where}"""
+
+
+def _clean_radius_stays(radius_m: float, day_range=None, keep_days=None) -> str:
+    head = _CLEAN_20K.replace("WITH ", "WITH RECURSIVE ", 1)
+    where = ""
+    if keep_days:
+        where = f"WHERE {_pday('s.stay_start_time')} BETWEEN DATE '{keep_days[0]}' AND DATE '{keep_days[1]}'"
+    return f"""{head},
+keys AS (SELECT DISTINCT dense_rank() OVER (ORDER BY mmsi, ship_type NULLS FIRST) AS tk,
+                mmsi, ship_type FROM cleaned),
+{_radius_stays(_clean_points(day_range), radius_m).strip()}
+SELECT k.mmsi, {_class("k.ship_type")} AS ship_class, s.latitude_clean, s.longitude_clean,
+       s.stay_start_time, s.stay_end_time, s.stay_end_time - s.stay_start_time AS stay_time,
+       {_pday("s.stay_start_time")} AS pday, {radius_m} AS threshold
+FROM stays s JOIN keys k USING (tk) {where}"""
+
+
+CLEAN_RADIUS_STAYS = _clean_radius_stays(50.0)
+CLEAN_RADIUS_STAYS_BY_THRESHOLD = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({_clean_radius_stays(r)})" for r in (10.0, 20.0, 50.0)
+)
+CLEAN_RADIUS_STAYS_FOR_DAY = _clean_radius_stays(
+    50.0, ("2024-03-08", "2024-03-10"), ("2024-03-09", "2024-03-10"))
+
+MIDNIGHT_CROSSINGS = f"""SELECT pday, count(*) AS n_stays,
+       count(*) FILTER (WHERE {_pday("stay_end_time")} > pday) AS n_crossing,
+       max(stay_time) AS max_stay_time
+FROM ({CLEAN_RADIUS_STAYS}) GROUP BY pday"""
+
+
+def _clean_speed_stays(max_speed: float, day_range=None, keep_days=None) -> str:
+    where = "latitude_clean IS NOT NULL AND longitude_clean IS NOT NULL"
+    if day_range:
+        where += f" AND pday BETWEEN DATE '{day_range[0]}' AND DATE '{day_range[1]}'"
+    keep = ""
+    if keep_days:
+        keep = (f"AND {_pday('min(epoch_s)')} BETWEEN DATE '{keep_days[0]}' "
+                f"AND DATE '{keep_days[1]}'")
+    d = _haversine("prev_la", "prev_lo", "latitude_clean", "longitude_clean")
+    return f"""{_CLEAN_20K},
+cpos AS (SELECT * FROM cleaned WHERE {where}),
+clegs AS (
+  SELECT *, lag(latitude_clean) OVER w AS prev_la, lag(longitude_clean) OVER w AS prev_lo,
+         lag(epoch_s) OVER w AS prev_t
+  FROM cpos WINDOW w AS (PARTITION BY mmsi ORDER BY fix_seq)
+), cspeed AS (
+  SELECT *, coalesce(CASE WHEN prev_t IS NULL THEN 0.0
+                          WHEN epoch_s = prev_t THEN CASE WHEN {d} = 0 THEN 0.0 END
+                          ELSE {d} / (epoch_s - prev_t) END < {max_speed}, false) AS is_slow
+  FROM clegs
+), cchg AS (
+  SELECT *, CASE WHEN lag(is_slow) OVER w IS NULL OR lag(is_slow) OVER w <> is_slow
+                 THEN 1 ELSE 0 END AS ch
+  FROM cspeed WINDOW w AS (PARTITION BY mmsi ORDER BY fix_seq)
+), cruns AS (
+  SELECT *, sum(ch) OVER (PARTITION BY mmsi ORDER BY fix_seq
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_no
+  FROM cchg
+)
+SELECT mmsi, {_class()} AS ship_class, avg(latitude_clean) AS latitude_clean,
+       avg(longitude_clean) AS longitude_clean, min(epoch_s) AS stay_start_time,
+       max(epoch_s) AS stay_end_time, max(epoch_s) - min(epoch_s) AS stay_time,
+       {_pday("min(epoch_s)")} AS pday, {max_speed} AS threshold
+FROM cruns WHERE is_slow
+GROUP BY mmsi, run_no, {_class()}
+HAVING max(epoch_s) - min(epoch_s) > 1800 {keep}"""
+
+
+CLEAN_SPEED_STAYS = _clean_speed_stays(5.0)
+CLEAN_SPEED_STAYS_BY_THRESHOLD = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({_clean_speed_stays(s)})" for s in (0.0, 5.0, 10.0)
+)
+CLEAN_SPEED_STAYS_FOR_DAY = _clean_speed_stays(
+    5.0, ("2024-03-08", "2024-03-10"), ("2024-03-09", "2024-03-10"))
+
+# --- daily cleaning and streams ---------------------------------------------------
+
+CLEAN_FIXES_DAY = CLEAN_FIXES_HISTORY.replace(
+    "FROM ais_fixes WHERE mmsi IS NOT NULL",
+    f"FROM ais_fixes WHERE mmsi IS NOT NULL AND {_pday()} BETWEEN DATE '2024-03-09' "
+    "AND DATE '2024-03-10'",
+).rstrip() + "\nWHERE pday = DATE '2024-03-10'"
+
+_TIMELY = "(sys_timestamp - epoch_s BETWEEN -300 AND 21600)"
+
+STREAM_VOYAGE_SESSIONS = f"""
+WITH u AS (SELECT mmsi, epoch_s FROM ais_fixes WHERE mmsi IS NOT NULL AND {_TIMELY}),
+g AS (SELECT *, epoch_s - lag(epoch_s) OVER (PARTITION BY mmsi ORDER BY epoch_s) AS gap FROM u),
+s AS (SELECT *, sum(CASE WHEN gap IS NULL OR gap > 86400 THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY mmsi ORDER BY epoch_s, gap NULLS FIRST
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sn FROM g)
+SELECT mmsi, min(epoch_s) AS session_start, max(epoch_s) AS session_end, count(*) AS n_fixes
+FROM s GROUP BY mmsi, sn"""
+
+STREAM_SPEED_STAYS = RAW_SPEED_STAYS.replace(
+    f"SELECT * FROM ais_fixes WHERE mmsi IS NOT NULL AND {_VALID}",
+    f"SELECT * FROM ais_fixes WHERE mmsi IS NOT NULL AND {_VALID} AND {_TIMELY}",
+)

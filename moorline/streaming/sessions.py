@@ -10,7 +10,10 @@ passes its end, that is a day of silence later.
 
 Reports without a vessel id still move the watermark forward when they are
 timely: a receiver's clock says how far the stream has got whatever the
-report is about.
+report is about. They therefore stay in the streaming plan (a filter there
+would be pushed below the watermark) and their results are dropped by the
+sink, which writes each micro-batch to its own folder and overwrites that
+folder if the batch is replayed, so output is exactly once.
 """
 
 from __future__ import annotations
@@ -60,7 +63,7 @@ def voyage_sessions(reports: DataFrame, gap_s: int = DAY_S) -> DataFrame:
     is ``gap_s + 1`` seconds to keep a silence of exactly ``gap_s`` inside
     one session, as the batch voyages do.
     """
-    timely = timely_with_watermark(reports).where(F.col("mmsi").isNotNull())
+    timely = timely_with_watermark(reports)
     return (
         timely.groupBy("mmsi", F.session_window("event_time", f"{gap_s + 1} seconds"))
         .agg(
@@ -72,19 +75,44 @@ def voyage_sessions(reports: DataFrame, gap_s: int = DAY_S) -> DataFrame:
     )
 
 
+def batch_folder_writer(path: str, keep=None):
+    """A ``foreachBatch`` function writing batch ``n`` to ``<path>/batch=<n>``.
+
+    A replayed batch overwrites its own folder, so each result is stored
+    exactly once; ``keep`` filters the batch (a plain batch DataFrame, so
+    nothing is pushed into the streaming plan).
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch if keep is None else batch.where(keep)
+        rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
+
+    return write
+
+
+def read_batches(spark, path: str, columns) -> DataFrame:
+    """Everything a :func:`batch_folder_writer` sink has stored."""
+    return spark.read.parquet(path).select(*columns)
+
+
+SESSION_COLUMNS = ["mmsi", "session_start", "session_end", "n_fixes"]
+
+
 def start_voyage_sessions(reports: DataFrame, sessions_path: str, aside_path: str,
                           checkpoint_root: str, available_now: bool = True,
                           processing_time: str = "1 minute"):
     """Start the session query and the side-output query; returns both."""
     root = checkpoint_root.rstrip("/")
 
-    def start(df, path, name):
-        w = (df.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", f"{root}/{name}"))
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
-        return w.start(path)
-
-    return (
-        start(voyage_sessions(reports), sessions_path, "sessions"),
-        start(set_aside(reports), aside_path, "set_aside"),
-    )
+    def trigger(w):
+        return w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
+
+    sessions = trigger(
+        voyage_sessions(reports).writeStream.outputMode("append")
+        .option("checkpointLocation", f"{root}/sessions")
+        .foreachBatch(batch_folder_writer(sessions_path, F.col("mmsi").isNotNull()))
+    ).start()
+    aside = trigger(
+        set_aside(reports).writeStream.format("parquet").outputMode("append")
+        .option("checkpointLocation", f"{root}/set_aside")
+    ).start(aside_path)
+    return sessions, aside

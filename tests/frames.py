@@ -42,15 +42,17 @@ def _norm(v):
 
 
 def _key(row):
-    out = []
+    """Exact values first, then floats rounded, so that last-bit differences
+    between engines do not change the alignment of rows."""
+    exact, approx = [], []
     for v in row:
         if v is None:
-            out.append((0, ""))
+            exact.append((0, ""))
         elif isinstance(v, float):
-            out.append((1, round(v, 6)))
+            approx.append(round(v, 4))
         else:
-            out.append((1, v) if not isinstance(v, (str, bytes)) else (2, v))
-    return tuple(out)
+            exact.append((1, v) if not isinstance(v, (str, bytes)) else (2, v))
+    return tuple(exact), tuple(approx)
 
 
 def rows_of(df: pd.DataFrame, columns) -> list[tuple]:
@@ -58,9 +60,28 @@ def rows_of(df: pd.DataFrame, columns) -> list[tuple]:
     return sorted(rows, key=_key)
 
 
+def _as_int(v):
+    v = _norm(v)
+    return None if v is None else int(v)
+
+
+def _align_integer_columns(actual, expected, columns):
+    """Integer columns holding NULLs come back as floats from pandas; make
+    both sides plain ints (or None) where either side is integral."""
+    actual, expected = actual.copy(), expected.copy()
+    for c in columns:
+        kinds = {actual[c].dtype.kind, expected[c].dtype.kind}
+        if kinds & {"i", "u"} or str(actual[c].dtype).startswith("Int") \
+                or str(expected[c].dtype).startswith("Int"):
+            actual[c] = actual[c].astype(object).map(_as_int)
+            expected[c] = expected[c].astype(object).map(_as_int)
+    return actual, expected
+
+
 def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, columns=None,
                      rel: float = 1e-9, abs_tol: float = 1e-7):
     columns = list(columns or expected.columns)
+    actual, expected = _align_integer_columns(actual, expected, columns)
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     a, e = rows_of(actual, columns), rows_of(expected, columns)
     for i, (ra, re_) in enumerate(zip(a, e)):
