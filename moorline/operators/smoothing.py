@@ -30,26 +30,13 @@ def voyage_frame(half_width: int = HALF_WIDTH, order_col: str = "fix_seq"):
     )
 
 
-def _voyage_order(order_col: str = "fix_seq"):
-    return Window.partitionBy("mmsi", "voyage_start").orderBy(order_col)
-
-
 def _frame_median(col: str, half_width: int, order_col: str):
     """Median of the non-NULL values in a centred frame of rows.
 
-    The frame's values are fetched with ``lag``/``lead`` (NULL beyond the
-    voyage's ends) and sorted as a small array; an even count averages the
-    two middle values.
+    ``percentile(c, 0.5)`` interpolates halfway between the two middle
+    values of an even count, which is their average.
     """
-    w = _voyage_order(order_col)
-    vals = [F.lag(col, k).over(w) for k in range(half_width, 0, -1)]
-    vals += [F.col(col)]
-    vals += [F.lead(col, k).over(w) for k in range(1, half_width + 1)]
-    arr = F.array_sort(F.array_compact(F.array(*vals)))
-    n = F.size(arr)
-    lo = F.get(arr, F.floor((n - 1) / 2).cast("int"))
-    hi = F.get(arr, F.floor(n / 2).cast("int"))
-    return (lo + hi) / 2.0
+    return F.percentile(col, 0.5).over(voyage_frame(half_width, order_col))
 
 
 def rolling_mean(df: DataFrame, half_width: int = HALF_WIDTH, lat: str = "latitude",
