@@ -20,49 +20,51 @@ from moorline.functions.geo import haversine_m
 
 HALF_WIDTH = 4
 PASSES = 5
+# Window keys of a voyage; block-split tracks add their block (see hot_tracks).
+VOYAGE_KEYS = ("mmsi", "voyage_start")
 
 
-def voyage_frame(half_width: int = HALF_WIDTH, order_col: str = "fix_seq"):
+def voyage_frame(half_width: int = HALF_WIDTH, order_col: str = "fix_seq", keys=VOYAGE_KEYS):
     return (
-        Window.partitionBy("mmsi", "voyage_start")
+        Window.partitionBy(*keys)
         .orderBy(order_col)
         .rowsBetween(-half_width, half_width)
     )
 
 
-def _frame_median(col: str, half_width: int, order_col: str):
+def _frame_median(col: str, half_width: int, order_col: str, keys=VOYAGE_KEYS):
     """Median of the non-NULL values in a centred frame of rows.
 
     ``percentile(c, 0.5)`` interpolates halfway between the two middle
     values of an even count, which is their average.
     """
-    return F.percentile(col, 0.5).over(voyage_frame(half_width, order_col))
+    return F.percentile(col, 0.5).over(voyage_frame(half_width, order_col, keys))
 
 
 def rolling_mean(df: DataFrame, half_width: int = HALF_WIDTH, lat: str = "latitude",
                  lon: str = "longitude", out_lat: str = "lat_mean", out_lon: str = "lon_mean",
-                 order_col: str = "fix_seq") -> DataFrame:
+                 order_col: str = "fix_seq", keys=VOYAGE_KEYS) -> DataFrame:
     """One pass of the centred mean of each coordinate (NULLs ignored)."""
-    w = voyage_frame(half_width, order_col)
+    w = voyage_frame(half_width, order_col, keys)
     return df.withColumns({out_lat: F.avg(lat).over(w), out_lon: F.avg(lon).over(w)})
 
 
 def rolling_median(df: DataFrame, half_width: int = HALF_WIDTH, lat: str = "latitude",
                    lon: str = "longitude", out_lat: str = "lat_median", out_lon: str = "lon_median",
-                   order_col: str = "fix_seq") -> DataFrame:
+                   order_col: str = "fix_seq", keys=VOYAGE_KEYS) -> DataFrame:
     """One pass of the centred median of each coordinate (NULLs ignored)."""
     return df.withColumns({
-        out_lat: _frame_median(lat, half_width, order_col),
-        out_lon: _frame_median(lon, half_width, order_col),
+        out_lat: _frame_median(lat, half_width, order_col, keys),
+        out_lon: _frame_median(lon, half_width, order_col, keys),
     })
 
 
-def _repeat(df, one_pass, passes, lat, lon, out_lat, out_lon, half_width, order_col):
+def _repeat(df, one_pass, passes, lat, lon, out_lat, out_lon, half_width, order_col, keys):
     cur_lat, cur_lon = lat, lon
     tmp = []
     for p in range(1, passes + 1):
         nl, no = (out_lat, out_lon) if p == passes else (f"_{out_lat}_{p}", f"_{out_lon}_{p}")
-        df = one_pass(df, half_width, cur_lat, cur_lon, nl, no, order_col)
+        df = one_pass(df, half_width, cur_lat, cur_lon, nl, no, order_col, keys)
         if p < passes:
             tmp += [nl, no]
         cur_lat, cur_lon = nl, no
@@ -71,16 +73,18 @@ def _repeat(df, one_pass, passes, lat, lon, out_lat, out_lon, half_width, order_
 
 def smooth_mean(df: DataFrame, half_width: int = HALF_WIDTH, passes: int = PASSES,
                 lat: str = "latitude", lon: str = "longitude", out_lat: str = "lat_mean",
-                out_lon: str = "lon_mean", order_col: str = "fix_seq") -> DataFrame:
+                out_lon: str = "lon_mean", order_col: str = "fix_seq", keys=VOYAGE_KEYS) -> DataFrame:
     """``passes`` centred means, each on the previous pass's output."""
-    return _repeat(df, rolling_mean, passes, lat, lon, out_lat, out_lon, half_width, order_col)
+    return _repeat(df, rolling_mean, passes, lat, lon, out_lat, out_lon, half_width, order_col,
+                   keys)
 
 
 def smooth_median(df: DataFrame, half_width: int = HALF_WIDTH, passes: int = PASSES,
                   lat: str = "latitude", lon: str = "longitude", out_lat: str = "lat_median",
-                  out_lon: str = "lon_median", order_col: str = "fix_seq") -> DataFrame:
+                  out_lon: str = "lon_median", order_col: str = "fix_seq", keys=VOYAGE_KEYS) -> DataFrame:
     """``passes`` centred medians, each on the previous pass's output."""
-    return _repeat(df, rolling_median, passes, lat, lon, out_lat, out_lon, half_width, order_col)
+    return _repeat(df, rolling_median, passes, lat, lon, out_lat, out_lon, half_width, order_col,
+                   keys)
 
 
 def with_bias(df: DataFrame, lat: str = "latitude", lon: str = "longitude",

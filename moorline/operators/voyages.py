@@ -22,10 +22,10 @@ def default_order(df: DataFrame):
     return track_order([c for c in AIS_COLUMNS if c in df.columns])
 
 
-def vessel_window(order=None, df: DataFrame | None = None):
+def vessel_window(order=None, df: DataFrame | None = None, keys=("mmsi",)):
     if order is None:
         order = default_order(df)
-    return Window.partitionBy("mmsi").orderBy(*order)
+    return Window.partitionBy(*keys).orderBy(*order)
 
 
 def with_gaps(df: DataFrame, gap_s: int = DAY_S, order=None) -> DataFrame:

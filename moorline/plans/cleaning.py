@@ -4,6 +4,12 @@
 segmentation windows, the five mean and five median passes (keyed by
 vessel and voyage, so they reuse the vessel partitioning), the bias and
 the repair. ``clean_day`` is the daily job over one day of look-back.
+
+Vessels with more than ``block_rows`` fixes take a second path that cuts
+their tracks into time blocks (:mod:`moorline.operators.hot_tracks`), so
+that one vessel id shared by many ships never lands in a single task. Both
+paths give identical rows; the result's ``blk`` column is NULL for fixes
+of ordinary vessels.
 """
 
 from __future__ import annotations
@@ -15,15 +21,17 @@ from pyspark.sql import functions as F
 
 from moorline.functions.positions import with_valid_positions
 from moorline.functions.timecols import local_day
+from moorline.operators.hot_tracks import BLOCK_ROWS, segment_blocks, split_hot, with_halo
 from moorline.operators.smoothing import (
     HALF_WIDTH,
     PASSES,
+    VOYAGE_KEYS,
     repair_outliers,
     smooth_mean,
     smooth_median,
     with_bias,
 )
-from moorline.operators.voyages import DAY_S, segment_voyages
+from moorline.operators.voyages import DAY_S, default_order, segment_voyages
 from moorline.sources.tables import as_date, keep_day, replace_day, scan_lookback
 from moorline.sources.workspace import ensure_checkpoint_dir
 
@@ -45,25 +53,58 @@ def prepare_fixes(fixes: DataFrame) -> DataFrame:
     return out
 
 
+def segmented_parts(fixes: DataFrame, gap_s: int = DAY_S, block_rows: int = BLOCK_ROWS):
+    """``(cold, hot)`` segmented fixes with positions validated; ``hot`` has ``blk``."""
+    cold, hot = split_hot(prepare_fixes(fixes), block_rows)
+    cold_seg = with_valid_positions(segment_voyages(cold, gap_s))
+    hot_seg = with_valid_positions(segment_blocks(hot, default_order(hot), gap_s))
+    return cold_seg, hot_seg
+
+
+def segmented_fixes(fixes: DataFrame, gap_s: int = DAY_S, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Segmented fixes of every vessel, hot or not, with ``blk``."""
+    cold, hot = segmented_parts(fixes, gap_s, block_rows)
+    return cold.withColumn("blk", F.lit(None).cast("int")).unionByName(hot)
+
+
+def voyage_windows(parts, apply, reach: int) -> DataFrame:
+    """Apply per-voyage windows to both parts and union them.
+
+    ``apply(df, keys)`` adds window columns partitioned by ``keys``. Block-
+    split voyages get a halo of ``reach`` rows on each side first, enough
+    for every frame of their own rows, and the halo is dropped afterwards.
+    """
+    cold, hot = parts
+    cold_out = apply(cold, VOYAGE_KEYS).withColumn("blk", F.lit(None).cast("int"))
+    hot_keys = ("mmsi", "blk", "voyage_start")
+    hot_out = apply(with_halo(hot, "fix_seq", reach, reach), hot_keys)
+    hot_out = hot_out.where(~F.col("_halo")).drop("_halo")
+    return cold_out.unionByName(hot_out)
+
+
 def smoothed_fixes(fixes: DataFrame, gap_s: int = DAY_S, half_width: int = HALF_WIDTH,
-                   passes: int = PASSES) -> DataFrame:
+                   passes: int = PASSES, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Segmented fixes with ``lat_mean``/``lon_mean``, ``lat_median``/``lon_median``
     and ``bias_m``; all report fields are kept."""
-    seg = with_valid_positions(segment_voyages(prepare_fixes(fixes), gap_s))
-    means = smooth_mean(seg, half_width, passes)
-    medians = smooth_median(means, half_width, passes)
-    return with_bias(medians)
+
+    def smooth(df, keys):
+        means = smooth_mean(df, half_width, passes, keys=keys)
+        return smooth_median(means, half_width, passes, keys=keys)
+
+    parts = segmented_parts(fixes, gap_s, block_rows)
+    return with_bias(voyage_windows(parts, smooth, half_width * passes))
 
 
 def clean_fixes(fixes: DataFrame, max_bias_m: float, gap_s: int = DAY_S,
-                half_width: int = HALF_WIDTH, passes: int = PASSES) -> DataFrame:
+                half_width: int = HALF_WIDTH, passes: int = PASSES,
+                block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Every fix with ``latitude_clean``/``longitude_clean`` and ``repaired``.
 
     One row per fix with a vessel id; nothing is dropped. The result keeps
     ``fix_seq`` and ``ship_type`` so stay detectors can follow the track
     without sorting the report fields again.
     """
-    return repair_outliers(smoothed_fixes(fixes, gap_s, half_width, passes), max_bias_m)
+    return repair_outliers(smoothed_fixes(fixes, gap_s, half_width, passes, block_rows), max_bias_m)
 
 
 def voyage_carry(previous_day: DataFrame) -> DataFrame:

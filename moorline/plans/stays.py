@@ -18,8 +18,15 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moorline.operators.hot_tracks import block_prefix_sum, renumber, with_halo
 from moorline.operators.radius_stays import radius_stays_of_fixes
-from moorline.operators.speed_stays import speed_stays
+from moorline.operators.speed_stays import (
+    label_slow,
+    reduce_slow_runs,
+    run_changes,
+    speed_stays,
+    with_leg_speed,
+)
 from moorline.sources.tables import as_date, replace_partition, scan_days
 
 SPEED_STAY_COLUMNS = [
@@ -29,21 +36,35 @@ SPEED_STAY_COLUMNS = [
 RADIUS_STAY_COLUMNS = SPEED_STAY_COLUMNS[:-1]
 
 
-def clean_speed_stays(clean: DataFrame, max_speed_mps: float, min_duration_s: int) -> DataFrame:
-    """Speed stays of clean fixes (fixes without a clean position are skipped)."""
-    return speed_stays(
-        clean, max_speed_mps, min_duration_s, lat="latitude_clean", lon="longitude_clean",
-        order=[F.col("fix_seq")],
-    ).select(*SPEED_STAY_COLUMNS)
+def clean_speed_stays(clean: DataFrame, max_speed_mps, min_duration_s: int) -> DataFrame:
+    """Speed stays of clean fixes (fixes without a clean position are skipped).
+
+    ``max_speed_mps`` may be a list of thresholds; all are found in one pass.
+
+    Fixes of block-split vessels (``blk`` set) run per block: two halo rows
+    before each block give the first rows their previous leg and label, and
+    run numbers add the flips of earlier blocks.
+    """
+    lat, lon = "latitude_clean", "longitude_clean"
+    if "blk" not in clean.columns:
+        clean = clean.withColumn("blk", F.lit(None).cast("int"))
+    cold = clean.where(F.col("blk").isNull())
+    hot = clean.where(F.col("blk").isNotNull() & F.col(lat).isNotNull() & F.col(lon).isNotNull())
+    cold_stays = speed_stays(cold, max_speed_mps, min_duration_s, lat=lat, lon=lon,
+                             order=[F.col("fix_seq")])
+    numbered = renumber(hot, "fix_seq", "_vseq")
+    order = [F.col("_vseq")]
+    legs = with_leg_speed(with_halo(numbered, "_vseq", 2, 0), lat, lon, order, ("mmsi", "blk"))
+    keys = ("mmsi", "blk", "threshold")
+    flips = run_changes(label_slow(legs, max_speed_mps), order, keys).where(~F.col("_halo"))
+    runs = block_prefix_sum(flips, "_run_change", "_vseq", "run_no", by=("threshold",))
+    hot_stays = reduce_slow_runs(runs, min_duration_s, lat, lon)
+    return cold_stays.unionByName(hot_stays).select(*SPEED_STAY_COLUMNS)
 
 
 def clean_speed_stays_sweep(clean: DataFrame, speeds, min_duration_s: int) -> DataFrame:
-    """Speed stays at several thresholds, unioned; each keeps its own ``threshold``."""
-    parts = [clean_speed_stays(clean, s, min_duration_s) for s in speeds]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Speed stays at several thresholds in one pass; each keeps its own ``threshold``."""
+    return clean_speed_stays(clean, list(speeds), min_duration_s)
 
 
 def clean_radius_stays(clean: DataFrame, radii, min_duration_s: int, skip_size: int = 1,

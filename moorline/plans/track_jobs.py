@@ -18,7 +18,14 @@ from moorline.functions.ship import ship_class
 from moorline.functions.timecols import local_day
 from moorline.operators import smoothing, speed_stays as speed, voyages
 from moorline.operators.radius_stays import pack_tracks
-from moorline.plans.cleaning import CLEAN_COLUMNS, clean_fixes, prepare_fixes, run_clean_day
+from moorline.plans.cleaning import (
+    CLEAN_COLUMNS,
+    clean_fixes,
+    run_clean_day,
+    segmented_fixes,
+    segmented_parts,
+    voyage_windows,
+)
 from moorline.plans.stays import (
     RADIUS_STAY_COLUMNS,
     SPEED_STAY_COLUMNS,
@@ -102,47 +109,49 @@ def ship_classes_unfolded(spark, tables_dir):
 # --- voyages and smoothing ---------------------------------------------------
 
 def fixes_with_gaps(spark, tables_dir):
-    df = prepare_fixes(fixes(spark, tables_dir))
-    return voyages.with_gaps(df).select(*ID_COLUMNS, "gap_s", "new_voyage")
-
-
-def _segmented(spark, tables_dir):
-    return with_valid_positions(voyages.segment_voyages(prepare_fixes(fixes(spark, tables_dir))))
+    return segmented_fixes(fixes(spark, tables_dir)).select(*ID_COLUMNS, "gap_s", "new_voyage")
 
 
 def voyages_of_fixes(spark, tables_dir):
-    return _segmented(spark, tables_dir).select(*ID_COLUMNS, "voyage_no", "voyage_start", "voyage_id")
+    return segmented_fixes(fixes(spark, tables_dir)).select(
+        *ID_COLUMNS, "voyage_no", "voyage_start", "voyage_id")
 
 
 def voyage_table(spark, tables_dir):
     """One row per voyage with its end, size and duration."""
-    return voyages.summarize_voyages(_segmented(spark, tables_dir)).select(
+    return voyages.summarize_voyages(segmented_fixes(fixes(spark, tables_dir))).select(
         "mmsi", "voyage_start", "voyage_no", "voyage_end", "n_fixes", "duration_s", "n_with_position"
     )
 
 
+def _smoothed(spark, tables_dir, operator, passes):
+    parts = segmented_parts(fixes(spark, tables_dir))
+    return voyage_windows(parts, lambda df, keys: operator(df, keys=keys),
+                          smoothing.HALF_WIDTH * passes)
+
+
 def one_mean_pass(spark, tables_dir):
-    out = smoothing.rolling_mean(_segmented(spark, tables_dir))
+    out = _smoothed(spark, tables_dir, smoothing.rolling_mean, 1)
     return out.select(*ID_COLUMNS, "latitude", "longitude", "lat_mean", "lon_mean")
 
 
 def five_mean_passes(spark, tables_dir):
-    out = smoothing.smooth_mean(_segmented(spark, tables_dir))
+    out = _smoothed(spark, tables_dir, smoothing.smooth_mean, smoothing.PASSES)
     return out.select(*ID_COLUMNS, "latitude", "longitude", "lat_mean", "lon_mean")
 
 
 def one_median_pass(spark, tables_dir):
-    out = smoothing.rolling_median(_segmented(spark, tables_dir))
+    out = _smoothed(spark, tables_dir, smoothing.rolling_median, 1)
     return out.select(*ID_COLUMNS, "latitude", "longitude", "lat_median", "lon_median")
 
 
 def five_median_passes(spark, tables_dir):
-    out = smoothing.smooth_median(_segmented(spark, tables_dir))
+    out = _smoothed(spark, tables_dir, smoothing.smooth_median, smoothing.PASSES)
     return out.select(*ID_COLUMNS, "latitude", "longitude", "lat_median", "lon_median")
 
 
 def fixes_with_bias(spark, tables_dir):
-    out = smoothing.with_bias(smoothing.smooth_mean(_segmented(spark, tables_dir)))
+    out = smoothing.with_bias(_smoothed(spark, tables_dir, smoothing.smooth_mean, smoothing.PASSES))
     return out.select(*ID_COLUMNS, "latitude", "longitude", "lat_mean", "lon_mean", "bias_m")
 
 
