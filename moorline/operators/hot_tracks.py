@@ -29,16 +29,20 @@ BLOCK_ROWS = 2_000_000
 QUANTILE_GRID = 1024
 
 
-def hot_vessel_bounds(fixes: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """``(mmsi, _bounds)`` for vessels with more than ``block_rows`` fixes.
+def hot_vessel_counts(fixes: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``(mmsi, _n)`` of vessels with more than ``block_rows`` fixes.
 
-    ``_bounds`` holds the event times that separate the vessel's blocks.
-    Both tables have at most ``total rows / block_rows`` rows.
+    At most ``total rows / block_rows`` rows, by construction.
     """
-    counts = (
+    return (
         fixes.where(F.col("mmsi").isNotNull()).groupBy("mmsi")
         .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > F.lit(block_rows))
     )
+
+
+def hot_vessel_bounds(fixes: DataFrame, counts: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``(mmsi, _bounds)``: the event times that separate each hot vessel's blocks,
+    taken from approximate quantiles so that blocks hold similar numbers of fixes."""
     grid = [i / QUANTILE_GRID for i in range(1, QUANTILE_GRID)]
     quantiles = (
         fixes.join(F.broadcast(counts), "mmsi")
@@ -54,8 +58,19 @@ def hot_vessel_bounds(fixes: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFra
 
 
 def split_hot(fixes: DataFrame, block_rows: int = BLOCK_ROWS):
-    """``(cold, hot)``: fixes of ordinary vessels, and those of hot vessels with ``blk``."""
-    bounds = hot_vessel_bounds(fixes, block_rows)
+    """``(cold, hot)``: fixes of ordinary vessels, and those of hot vessels with ``blk``.
+
+    The small table of hot vessels is computed first (written to the
+    checkpoint folder); when it is empty, ``hot`` is None and ``cold`` is
+    the input itself, so the usual plan carries no extra join.
+    """
+    from moorline.sources.workspace import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(fixes.sparkSession)
+    counts = hot_vessel_counts(fixes, block_rows).checkpoint(eager=True)
+    if counts.isEmpty():
+        return fixes, None
+    bounds = hot_vessel_bounds(fixes, counts, block_rows).checkpoint(eager=True)
     tagged = fixes.join(F.broadcast(bounds), "mmsi", "left")
     cold = tagged.where(F.col("_bounds").isNull()).drop("_bounds")
     blk = F.size(F.filter("_bounds", lambda b: b <= F.col("epoch_s")))

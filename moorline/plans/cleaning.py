@@ -9,7 +9,9 @@ Vessels with more than ``block_rows`` fixes take a second path that cuts
 their tracks into time blocks (:mod:`moorline.operators.hot_tracks`), so
 that one vessel id shared by many ships never lands in a single task. Both
 paths give identical rows; the result's ``blk`` column is NULL for fixes
-of ordinary vessels.
+of ordinary vessels. Whether any vessel is that long is decided at run
+time from a small table of hot vessels; without one, the plan is the
+single-shuffle plan above.
 """
 
 from __future__ import annotations
@@ -53,18 +55,45 @@ def prepare_fixes(fixes: DataFrame) -> DataFrame:
     return out
 
 
+def _fixed(df: DataFrame) -> DataFrame:
+    """Write the block-split part to the checkpoint folder and read it back.
+
+    The block path reuses its input several times (per-block tables, halo,
+    union); without a cut, those reuses multiply through the plan. Only the
+    rows of very long tracks pass here, and executors that are lost later
+    re-read the checkpoint instead of recomputing.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def segmented_parts(fixes: DataFrame, gap_s: int = DAY_S, block_rows: int = BLOCK_ROWS):
     """``(cold, hot)`` segmented fixes with positions validated; ``hot`` has ``blk``."""
     cold, hot = split_hot(prepare_fixes(fixes), block_rows)
     cold_seg = with_valid_positions(segment_voyages(cold, gap_s))
-    hot_seg = with_valid_positions(segment_blocks(hot, default_order(hot), gap_s))
+    if hot is None:
+        return cold_seg, None
+    hot_seg = _fixed(with_valid_positions(segment_blocks(hot, default_order(hot), gap_s)))
     return cold_seg, hot_seg
 
 
 def segmented_fixes(fixes: DataFrame, gap_s: int = DAY_S, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Segmented fixes of every vessel, hot or not, with ``blk``."""
     cold, hot = segmented_parts(fixes, gap_s, block_rows)
-    return cold.withColumn("blk", F.lit(None).cast("int")).unionByName(hot)
+    if hot is None:
+        return _mark(cold, False)
+    return _mark(cold, False).unionByName(_mark(hot, True))
+
+
+def _mark(df: DataFrame, split: bool) -> DataFrame:
+    """Tag a part with the literal ``_block_split``.
+
+    A later filter on the literal is folded by the optimizer, so a consumer
+    that takes one part apart again reads only that part's plan.
+    """
+    if not split:
+        df = df.withColumn("blk", F.lit(None).cast("int"))
+    return df.withColumn("_block_split", F.lit(split))
 
 
 def voyage_windows(parts, apply, reach: int) -> DataFrame:
@@ -75,11 +104,13 @@ def voyage_windows(parts, apply, reach: int) -> DataFrame:
     for every frame of their own rows, and the halo is dropped afterwards.
     """
     cold, hot = parts
-    cold_out = apply(cold, VOYAGE_KEYS).withColumn("blk", F.lit(None).cast("int"))
+    cold_out = apply(cold, VOYAGE_KEYS)
+    if hot is None:
+        return _mark(cold_out, False)
     hot_keys = ("mmsi", "blk", "voyage_start")
     hot_out = apply(with_halo(hot, "fix_seq", reach, reach), hot_keys)
-    hot_out = hot_out.where(~F.col("_halo")).drop("_halo")
-    return cold_out.unionByName(hot_out)
+    hot_out = _fixed(hot_out.where(~F.col("_halo")).drop("_halo"))
+    return _mark(cold_out, False).unionByName(_mark(hot_out, True))
 
 
 def smoothed_fixes(fixes: DataFrame, gap_s: int = DAY_S, half_width: int = HALF_WIDTH,

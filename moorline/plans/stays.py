@@ -46,10 +46,12 @@ def clean_speed_stays(clean: DataFrame, max_speed_mps, min_duration_s: int) -> D
     run numbers add the flips of earlier blocks.
     """
     lat, lon = "latitude_clean", "longitude_clean"
-    if "blk" not in clean.columns:
-        clean = clean.withColumn("blk", F.lit(None).cast("int"))
-    cold = clean.where(F.col("blk").isNull())
-    hot = clean.where(F.col("blk").isNotNull() & F.col(lat).isNotNull() & F.col(lon).isNotNull())
+    if "_block_split" not in clean.columns:
+        if "blk" not in clean.columns:
+            clean = clean.withColumn("blk", F.lit(None).cast("int"))
+        clean = clean.withColumn("_block_split", F.col("blk").isNotNull())
+    cold = clean.where(~F.col("_block_split"))
+    hot = clean.where(F.col("_block_split") & F.col(lat).isNotNull() & F.col(lon).isNotNull())
     cold_stays = speed_stays(cold, max_speed_mps, min_duration_s, lat=lat, lon=lon,
                              order=[F.col("fix_seq")])
     numbered = renumber(hot, "fix_seq", "_vseq")
