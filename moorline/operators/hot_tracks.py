@@ -78,6 +78,18 @@ def split_hot(fixes: DataFrame, block_rows: int = BLOCK_ROWS):
     return cold, hot
 
 
+def _join_small(left: DataFrame, right: DataFrame, keys) -> DataFrame:
+    """Inner join with a small per-block table, NULL-safe on every key (a
+    track's ship type may be NULL and still names one track)."""
+    renamed = right.select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"_k_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(F.broadcast(renamed), cond).drop(*[f"_k_{k}" for k in keys])
+
+
 def _block_window(order):
     return Window.partitionBy("mmsi", "blk").orderBy(*order)
 
@@ -144,32 +156,33 @@ def segment_blocks(hot: DataFrame, order, gap_s: int) -> DataFrame:
     )
 
 
-def with_halo(rows: DataFrame, seq_col: str, before: int, after: int) -> DataFrame:
+def with_halo(rows: DataFrame, seq_col: str, before: int, after: int, by=()) -> DataFrame:
     """``rows`` plus copies of the rows within ``before``/``after`` positions of
     each block, assigned to that block and marked ``_halo``.
 
-    ``seq_col`` numbers each vessel's rows 1, 2, ... in track order across
-    blocks. Only rows near a block's ends can be copied, and a row within
-    ``k`` positions of a block is at most ``k`` blocks away, so candidates
-    come from a bounded explode of those edge rows.
+    ``seq_col`` numbers each track's rows 1, 2, ... in order across blocks; a
+    track is a vessel, or a vessel and the columns ``by``. Only rows near a
+    block's ends can be copied, and a row within ``k`` positions of a block
+    is at most ``k`` blocks away, so candidates come from a bounded explode
+    of those edge rows.
     """
+    track = ["mmsi", *by]
     reach = max(before, after)
-    blocks = rows.groupBy("mmsi", "blk").agg(
+    blocks = rows.groupBy(*track, "blk").agg(
         F.min(seq_col).alias("_lo"), F.max(seq_col).alias("_hi"))
     blocks = blocks.withColumn(
-        "_ord", F.row_number().over(Window.partitionBy("mmsi").orderBy("blk")))
-    blocks = F.broadcast(blocks)
+        "_bord", F.row_number().over(Window.partitionBy(*track).orderBy("blk")))
     edges = (
-        rows.join(blocks, ["mmsi", "blk"])
+        _join_small(rows, blocks, [*track, "blk"])
         .where((F.col(seq_col) < F.col("_lo") + reach) | (F.col(seq_col) > F.col("_hi") - reach))
-        .withColumn("_to", F.explode(F.sequence(F.col("_ord") - reach, F.col("_ord") + reach)))
-        .where(F.col("_to") != F.col("_ord"))
-        .drop("blk", "_lo", "_hi", "_ord")
+        .withColumn("_to", F.explode(F.sequence(F.col("_bord") - reach, F.col("_bord") + reach)))
+        .where(F.col("_to") != F.col("_bord"))
+        .drop("blk", "_lo", "_hi", "_bord")
     )
-    targets = blocks.select("mmsi", F.col("blk").alias("_blk"), F.col("_ord").alias("_to"),
+    targets = blocks.select(*track, F.col("blk").alias("_blk"), F.col("_bord").alias("_to"),
                             "_lo", "_hi")
     halo = (
-        edges.join(targets, ["mmsi", "_to"])
+        _join_small(edges, targets, [*track, "_to"])
         .where(
             ((F.col(seq_col) < F.col("_lo")) & (F.col(seq_col) >= F.col("_lo") - before))
             | ((F.col(seq_col) > F.col("_hi")) & (F.col(seq_col) <= F.col("_hi") + after))
@@ -181,15 +194,17 @@ def with_halo(rows: DataFrame, seq_col: str, before: int, after: int) -> DataFra
     return rows.withColumn("_halo", F.lit(False)).unionByName(halo)
 
 
-def renumber(rows: DataFrame, seq_col: str, out: str) -> DataFrame:
-    """``out``: dense 1, 2, ... per vessel over ``rows`` in ``seq_col`` order, across blocks."""
-    w = _block_window([F.col(seq_col)])
+def renumber(rows: DataFrame, seq_col: str, out: str, by=()) -> DataFrame:
+    """``out``: dense 1, 2, ... per track (vessel plus ``by``) over ``rows`` in
+    ``seq_col`` order, across blocks."""
+    track = ["mmsi", *by]
+    w = Window.partitionBy(*track, "blk").orderBy(seq_col)
     local = rows.withColumn("_r", F.row_number().over(w))
-    blocks = local.groupBy("mmsi", "blk").agg(F.count(F.lit(1)).alias("_n"))
-    bw = Window.partitionBy("mmsi").orderBy("blk")
+    blocks = local.groupBy(*track, "blk").agg(F.count(F.lit(1)).alias("_n"))
+    bw = Window.partitionBy(*track).orderBy("blk")
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(_before(bw)), F.lit(0))) \
         .drop("_n")
-    return local.join(F.broadcast(blocks), ["mmsi", "blk"]).withColumn(
+    return _join_small(local, blocks, [*track, "blk"]).withColumn(
         out, (F.col("_before") + F.col("_r")).cast("long")).drop("_r", "_before")
 
 
@@ -204,5 +219,5 @@ def block_prefix_sum(rows: DataFrame, value: str, order_col: str, out: str, by=(
     bw = Window.partitionBy("mmsi", *by).orderBy("blk")
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_s").over(_before(bw)), F.lit(0))) \
         .drop("_s")
-    return local.join(F.broadcast(blocks), ["mmsi", *by, "blk"]).withColumn(
+    return _join_small(local, blocks, ["mmsi", *by, "blk"]).withColumn(
         out, F.col("_before") + F.col("_upto")).drop("_upto", "_before")

@@ -3,8 +3,10 @@
 The scan is sequential within a track: anchor ``i`` starts at the first
 fix, its exit ``j`` is the first later fix farther than ``radius_m``, and the
 next anchor depends on whether ``i..j`` was accepted. No fixed window
-expresses that, so the scan runs in pandas on the executors, one track at a
-time, over sorted NumPy arrays; Spark partitions the tracks.
+expresses that, so the scan runs in pandas on the executors over sorted
+NumPy arrays. Long tracks are first cut at jumps longer than twice the
+radius, where the anchor chain provably passes, so each scan covers one
+stretch spent near one place and Spark spreads the stretches over tasks.
 
 Two rules are offered. ``compat`` is the rule stored results were made
 with: the exit defaults to the track's last fix, the duration is measured
@@ -17,7 +19,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -29,9 +31,10 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from moorline.functions.geo import EARTH_RADIUS_M
+from moorline.functions.geo import EARTH_RADIUS_M, haversine_m
 from moorline.functions.ship import ship_class
 from moorline.functions.timecols import local_day
+from moorline.operators.hot_tracks import block_prefix_sum, renumber, with_halo
 
 RULES = ("compat", "strict")
 
@@ -69,12 +72,18 @@ def _first_exit(i, phi, lam, radius_m):
 
 
 def scan_track(t, lat, lon, radius_m: float, min_duration_s: float,
-               skip_size: int = 1, rule: str = "compat"):
+               skip_size: int = 1, rule: str = "compat", anchors_end: int | None = None):
     """Radius stays of one time-ordered track.
 
     ``t``, ``lat``, ``lon`` are equal-length arrays already sorted and free of
     missing positions. Returns a list of (latitude, longitude, start, end).
+
+    With ``anchors_end`` the arrays are one segment of a longer track plus
+    the first fix of the next segment (at index ``anchors_end``): anchors
+    stop there, and every exit is known to lie at or before it.
     """
+    if anchors_end is not None:
+        return _scan_segment(t, lat, lon, radius_m, min_duration_s, skip_size, rule, anchors_end)
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}, not {rule!r}")
     n = len(t)
@@ -112,6 +121,36 @@ def scan_track(t, lat, lon, radius_m: float, min_duration_s: float,
     return stays
 
 
+def _scan_segment(t, lat, lon, radius_m, min_duration_s, skip_size, rule, end):
+    t = np.asarray(t, dtype=np.int64)
+    lat = np.asarray(lat, dtype=np.float64)
+    lon = np.asarray(lon, dtype=np.float64)
+    phi, lam = np.radians(lat), np.radians(lon)
+    stays = []
+    i = 0
+    while i < end:
+        j = _first_exit(i, phi, lam, radius_m)
+        if j < 0 or j > end:
+            raise ValueError("a segment's exit lies beyond the next segment's first fix")
+        if rule == "compat":
+            ok = t[j] - t[i] > min_duration_s and j - i != skip_size
+            if ok:
+                if j - 1 > i:
+                    clat, clon = float(lat[i:j - 1].mean()), float(lon[i:j - 1].mean())
+                else:
+                    clat, clon = float(lat[i]), float(lon[i])
+        else:
+            ok = t[j - 1] - t[i] > min_duration_s and j - i > skip_size
+            if ok:
+                clat, clon = float(lat[i:j].mean()), float(lon[i:j].mean())
+        if ok:
+            stays.append((clat, clon, int(t[i]), int(t[j - 1])))
+            i = j
+        else:
+            i += 1
+    return stays
+
+
 def _clean_arrays(t, lat, lon):
     """Drop entries with a missing coordinate and sort by (time, lat, lon)."""
     t = pd.to_numeric(pd.Series(list(t) if t is not None else []), errors="coerce")
@@ -199,39 +238,127 @@ _TRACK_STAY_SCHEMA = StructType([
 ])
 
 
+def _segment_rows(hot: DataFrame, jump_m: float) -> DataFrame:
+    """Fixes of block-split tracks tagged with ``_seg``, plus each segment's
+    lookahead row (``_look``).
+
+    A fix farther than ``jump_m`` (twice the largest radius) from the
+    previous fix of its track starts a new segment. Every anchor before it
+    then has its exit at or before it: an anchor within the radius of the
+    previous fix is more than the radius away from this one, and any other
+    anchor has already left its radius at the previous fix. So the anchor
+    chain passes through this fix whatever came before, and segments can be
+    scanned independently, each with the next segment's first fix as
+    lookahead.
+    """
+    by = ("ship_type",)
+    numbered = renumber(hot, "_ord", "_tseq", by=by)
+    w = Window.partitionBy("mmsi", "ship_type", "blk").orderBy("_tseq")
+    d = haversine_m(F.lag("_lat").over(w), F.lag("_lon").over(w), F.col("_lat"), F.col("_lon"))
+    flagged = (
+        with_halo(numbered, "_tseq", 1, 0, by=by)
+        .withColumn("_sync", F.coalesce(d > F.lit(jump_m), F.lit(False)).cast("long"))
+        .where(~F.col("_halo"))
+    )
+    rows = block_prefix_sum(flagged, "_sync", "_tseq", "_seg", by=by)
+    copies = F.when(
+        F.col("_sync") == 1,
+        F.array(F.struct(F.col("_seg").alias("s"), F.lit(False).alias("look")),
+                F.struct((F.col("_seg") - 1).alias("s"), F.lit(True).alias("look"))),
+    ).otherwise(F.array(F.struct(F.col("_seg").alias("s"), F.lit(False).alias("look"))))
+    return rows.withColumn("_c", F.explode(copies)).select(
+        "mmsi", "ship_type", "_ord", "epoch_s", "_lat", "_lon",
+        F.col("_c.s").alias("_seg"), F.col("_c.look").alias("_look"))
+
+
+def _scan_rows(pdf: pd.DataFrame, radii, min_duration_s, skip_size, rule, by_segment: bool):
+    """Radius stays of complete tracks (or segments) held in ``pdf``, which is
+    sorted by track, segment and order."""
+    n = len(pdf)
+    cols = [f.name for f in _TRACK_STAY_SCHEMA.fields]
+    if n == 0:
+        return pd.DataFrame(columns=cols)
+    mm = pdf["mmsi"].to_numpy()
+    st = pdf["ship_type"].astype("float64").fillna(-1e18).to_numpy()
+    change = np.r_[True, (mm[1:] != mm[:-1]) | (st[1:] != st[:-1])]
+    if by_segment:
+        sg = pdf["_seg"].to_numpy()
+        change |= np.r_[True, sg[1:] != sg[:-1]]
+    starts = np.flatnonzero(change)
+    stops = np.r_[starts[1:], n]
+    t = pdf["epoch_s"].to_numpy(np.int64)
+    la = pdf["_lat"].to_numpy(np.float64)
+    lo = pdf["_lon"].to_numpy(np.float64)
+    look = pdf["_look"].to_numpy(bool) if by_segment else np.zeros(n, bool)
+    types = pdf["ship_type"].to_numpy()
+    rows = []
+    for a, b in zip(starts, stops):
+        hits = np.flatnonzero(look[a:b])
+        end = int(hits[0]) if hits.size else None
+        for r in radii:
+            for clat, clon, s0, e in scan_track(t[a:b], la[a:b], lo[a:b], r, min_duration_s,
+                                                skip_size, rule, end):
+                rows.append((mm[a], types[a], clat, clon, s0, e, r))
+    out = pd.DataFrame(rows, columns=cols)
+    out["ship_type"] = pd.array([None if pd.isna(v) else int(v) for v in out["ship_type"]],
+                                dtype="Int32")
+    return out
+
+
 def radius_stays_of_fixes(fixes: DataFrame, radii, min_duration_s: float, skip_size: int = 1,
                           rule: str = "compat", lat: str = "latitude_clean",
                           lon: str = "longitude_clean", order_col: str = "fix_seq") -> DataFrame:
     """Radius stays of unpacked fixes, for one or several radii in one pass.
 
     Tracks are ``(mmsi, ship_type)`` in ``order_col`` order; fixes without a
-    position are skipped. ``groupBy(...).applyInPandas`` needs the fixes
-    clustered by track; after the vessel windows of cleaning they already
-    are, so the plan adds no shuffle. Each radius reuses the sorted arrays
-    of a track, and ``threshold`` records the radius.
+    position are skipped. An ordinary track is scanned whole by
+    ``groupBy(...).applyInPandas``; after the vessel windows of cleaning
+    the fixes are already clustered by vessel, so that adds no shuffle.
+    Tracks of block-split vessels (``_block_split``) are cut into segments
+    (see :func:`_segment_rows`) that are spread over tasks by a shuffle on
+    ``(mmsi, ship_type, segment)``, sorted within each task and scanned
+    batch by batch, so no task holds a whole long track. Each radius reuses
+    the sorted arrays, and ``threshold`` records the radius.
     """
     radii = [float(r) for r in (radii if isinstance(radii, (list, tuple)) else [radii])]
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}, not {rule!r}")
-    cols = fixes.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(
+    split = "_block_split" in fixes.columns
+    pts = fixes.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(
         "mmsi", "ship_type", F.col(order_col).alias("_ord"), "epoch_s",
         F.col(lat).alias("_lat"), F.col(lon).alias("_lon"),
+        *(["_block_split", "blk"] if split else []),
     )
+    cold = pts.where(~F.col("_block_split")) if split else pts
 
-    def scan_group(key, pdf):
+    def scan_track_group(pdf):
         pdf = pdf.sort_values("_ord", kind="mergesort")
-        t = pdf["epoch_s"].to_numpy(np.int64)
-        la = pdf["_lat"].to_numpy(np.float64)
-        lo = pdf["_lon"].to_numpy(np.float64)
-        rows = []
-        for r in radii:
-            for a, b, s, e in scan_track(t, la, lo, r, min_duration_s, skip_size, rule):
-                rows.append((key[0], key[1], a, b, s, e, r))
-        out = pd.DataFrame(rows, columns=[f.name for f in _TRACK_STAY_SCHEMA.fields])
-        out["ship_type"] = out["ship_type"].astype("Int32")
-        return out
-
-    found = cols.groupBy("mmsi", "ship_type").applyInPandas(scan_group, _TRACK_STAY_SCHEMA)
+        return _scan_rows(pdf, radii, min_duration_s, skip_size, rule, by_segment=False)
+
+    found = cold.select("mmsi", "ship_type", "_ord", "epoch_s", "_lat", "_lon") \
+        .groupBy("mmsi", "ship_type").applyInPandas(scan_track_group, _TRACK_STAY_SCHEMA)
+    if split:
+        segs = _segment_rows(pts.where(F.col("_block_split")), 2.0 * max(radii))
+        keys = ["mmsi", "ship_type", "_seg"]
+        ordered = segs.repartition(*keys).sortWithinPartitions(*keys, "_ord")
+
+        def scan_batches(batches):
+            carry = None
+            for pdf in batches:
+                if carry is not None:
+                    pdf = pd.concat([carry, pdf], ignore_index=True)
+                if pdf.empty:
+                    continue
+                key = pdf[keys].astype("float64").fillna(-1e18).to_numpy()
+                diff = np.flatnonzero(np.any(key[1:] != key[:-1], axis=1)) + 1
+                last = int(diff[-1]) if diff.size else 0
+                done, carry = pdf.iloc[:last], pdf.iloc[last:].reset_index(drop=True)
+                if len(done):
+                    yield _scan_rows(done, radii, min_duration_s, skip_size, rule, True)
+            if carry is not None and len(carry):
+                yield _scan_rows(carry, radii, min_duration_s, skip_size, rule, True)
+
+        found = found.unionByName(ordered.mapInPandas(scan_batches, _TRACK_STAY_SCHEMA))
     return found.select(
         "mmsi",
         ship_class("ship_type").alias("ship_class"),

@@ -51,3 +51,17 @@ def test_split_speed_stays_match_reference(spark, sf001, split_clean):
     assert [c for c in SPEED_STAY_COLUMNS if c != "stay_id"] == list(expected.columns)
     assert_same_rows(actual, expected)
     assert actual["stay_id"].is_unique
+
+
+def test_split_radius_stays_match_reference(spark, sf001, split_clean):
+    from moorline.plans.stays import clean_radius_stays
+
+    actual = clean_radius_stays(split_clean, 50.0, 1800).toPandas()
+    assert_same_rows(actual, duckdb_rows(sf001, sql.CLEAN_RADIUS_STAYS))
+
+
+def test_split_radius_sweep_matches_reference(spark, sf001, split_clean):
+    from moorline.plans.stays import clean_radius_stays
+
+    actual = clean_radius_stays(split_clean, [10.0, 20.0, 50.0], 1800).toPandas()
+    assert_same_rows(actual, duckdb_rows(sf001, sql.CLEAN_RADIUS_STAYS_BY_THRESHOLD))
