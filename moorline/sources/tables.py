@@ -98,7 +98,7 @@ def create_table_if_missing(df: DataFrame, table: str, partition_cols, location:
     spark = df.sparkSession
     if spark.catalog.tableExists(table):
         return
-    writer = df.limit(0).write.format("parquet").partitionBy(*partition_cols)
+    writer = df.where(F.lit(False)).write.format("parquet").partitionBy(*partition_cols)
     if location:
         writer = writer.option("path", location)
     writer.saveAsTable(table)
