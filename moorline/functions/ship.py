@@ -18,3 +18,8 @@ def ship_class(type_col="ship_type", fold: bool = True) -> Column:
     if fold:
         tens = F.when(tens > 9, F.floor(tens / F.lit(10))).otherwise(tens)
     return tens.cast("int")
+
+
+def with_ship_class(df, fold: bool = True, type_col: str = "ship_type", out: str = "ship_class"):
+    """Add ``ship_class`` derived from the type code (see :func:`ship_class`)."""
+    return df.withColumn(out, ship_class(type_col, fold))

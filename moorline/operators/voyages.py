@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from moorline.functions.positions import with_valid_positions
 from moorline.functions.schema import AIS_COLUMNS, track_order
+from moorline.functions.timecols import local_day
 
 DAY_S = 86400
 
@@ -28,6 +30,15 @@ def vessel_window(order=None, df: DataFrame | None = None, keys=("mmsi",)):
     return Window.partitionBy(*keys).orderBy(*order)
 
 
+def select_track(fixes: DataFrame) -> DataFrame:
+    """The columns the stay detectors use: vessel, type code, event time,
+    position (NULL in both coordinates when invalid) and local day."""
+    return with_valid_positions(fixes).select(
+        "mmsi", "ship_type", "epoch_s", "latitude", "longitude",
+        local_day("epoch_s").alias("pday"),
+    )
+
+
 def with_gaps(df: DataFrame, gap_s: int = DAY_S, order=None) -> DataFrame:
     """Add ``gap_s`` (seconds since the vessel's previous fix, NULL for its
     first) and ``new_voyage`` (first fix, or a silence strictly above ``gap_s``)."""

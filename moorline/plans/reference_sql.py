@@ -599,3 +599,18 @@ STREAM_SPEED_STAYS = RAW_SPEED_STAYS.replace(
     f"SELECT * FROM ais_fixes WHERE mmsi IS NOT NULL AND {_VALID}",
     f"SELECT * FROM ais_fixes WHERE mmsi IS NOT NULL AND {_VALID} AND {_TIMELY}",
 )
+
+DISTANCE_BY_DAY = f"""{_CLEAN_20K},
+cpos AS (SELECT * FROM cleaned WHERE latitude_clean IS NOT NULL AND longitude_clean IS NOT NULL),
+clegs AS (
+  SELECT *, lag(latitude_clean) OVER w AS prev_la, lag(longitude_clean) OVER w AS prev_lo,
+         lag(epoch_s) OVER w AS prev_t
+  FROM cpos WINDOW w AS (PARTITION BY mmsi ORDER BY fix_seq)
+), cd AS (
+  SELECT *, {_haversine("prev_la", "prev_lo", "latitude_clean", "longitude_clean")} AS d FROM clegs
+)
+SELECT mmsi, pday, count(*) AS n_fixes, coalesce(sum(d), 0.0) AS distance_m,
+       max(CASE WHEN prev_t IS NULL THEN 0.0
+                WHEN epoch_s = prev_t THEN CASE WHEN d = 0 THEN 0.0 END
+                ELSE d / (epoch_s - prev_t) END) AS max_speed_mps
+FROM cd GROUP BY mmsi, pday"""

@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moorline.functions.geo import haversine_m
 from moorline.operators.hot_tracks import block_prefix_sum, renumber, with_halo
 from moorline.operators.radius_stays import radius_stays_of_fixes
 from moorline.operators.speed_stays import (
@@ -36,22 +37,42 @@ SPEED_STAY_COLUMNS = [
 RADIUS_STAY_COLUMNS = SPEED_STAY_COLUMNS[:-1]
 
 
+def _split_clean(clean: DataFrame):
+    lat, lon = "latitude_clean", "longitude_clean"
+    if "_block_split" not in clean.columns:
+        if "blk" not in clean.columns:
+            clean = clean.withColumn("blk", F.lit(None).cast("int"))
+        clean = clean.withColumn("_block_split", F.col("blk").isNotNull())
+    positioned = clean.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
+    return positioned.where(~F.col("_block_split")), positioned.where(F.col("_block_split"))
+
+
+def clean_legs(clean: DataFrame) -> DataFrame:
+    """Every clean fix with a position, with the leg from the vessel's previous
+    one: ``prev_latitude``, ``prev_longitude``, ``prev_epoch_s``, ``speed_mps``.
+
+    Block-split vessels get one halo row before each block, so a block's
+    first fix still sees its true predecessor.
+    """
+    lat, lon = "latitude_clean", "longitude_clean"
+    cold, hot = _split_clean(clean)
+    cold_legs = with_leg_speed(cold, lat, lon, [F.col("fix_seq")]).withColumn("_vseq", F.lit(None).cast("long"))
+    numbered = renumber(hot, "fix_seq", "_vseq")
+    hot_legs = with_leg_speed(with_halo(numbered, "_vseq", 1, 0), lat, lon, [F.col("_vseq")],
+                              ("mmsi", "blk")).where(~F.col("_halo")).drop("_halo")
+    return cold_legs.unionByName(hot_legs)
+
+
 def clean_speed_stays(clean: DataFrame, max_speed_mps, min_duration_s: int) -> DataFrame:
     """Speed stays of clean fixes (fixes without a clean position are skipped).
 
     ``max_speed_mps`` may be a list of thresholds; all are found in one pass.
-
-    Fixes of block-split vessels (``blk`` set) run per block: two halo rows
-    before each block give the first rows their previous leg and label, and
-    run numbers add the flips of earlier blocks.
+    Fixes of block-split vessels (``_block_split``) run per block: two halo
+    rows before each block give the first rows their previous leg and
+    label, and run numbers add the flips of earlier blocks.
     """
     lat, lon = "latitude_clean", "longitude_clean"
-    if "_block_split" not in clean.columns:
-        if "blk" not in clean.columns:
-            clean = clean.withColumn("blk", F.lit(None).cast("int"))
-        clean = clean.withColumn("_block_split", F.col("blk").isNotNull())
-    cold = clean.where(~F.col("_block_split"))
-    hot = clean.where(F.col("_block_split") & F.col(lat).isNotNull() & F.col(lon).isNotNull())
+    cold, hot = _split_clean(clean)
     cold_stays = speed_stays(cold, max_speed_mps, min_duration_s, lat=lat, lon=lon,
                              order=[F.col("fix_seq")])
     numbered = renumber(hot, "fix_seq", "_vseq")
@@ -64,6 +85,20 @@ def clean_speed_stays(clean: DataFrame, max_speed_mps, min_duration_s: int) -> D
     return cold_stays.unionByName(hot_stays).select(*SPEED_STAY_COLUMNS)
 
 
+def daily_distance(clean: DataFrame) -> DataFrame:
+    """Per vessel and local day: fixes with a clean position, distance sailed
+    in metres (legs counted on the day of the fix that ends them) and the
+    fastest leg. Legs with no elapsed time and a move have no speed but
+    still add their distance."""
+    legs = clean_legs(clean).withColumn(
+        "_dist", haversine_m("prev_latitude", "prev_longitude", "latitude_clean", "longitude_clean"))
+    return legs.groupBy("mmsi", "pday").agg(
+        F.count(F.lit(1)).alias("n_fixes"),
+        F.coalesce(F.sum("_dist"), F.lit(0.0)).alias("distance_m"),
+        F.max("speed_mps").alias("max_speed_mps"),
+    )
+
+
 def clean_speed_stays_sweep(clean: DataFrame, speeds, min_duration_s: int) -> DataFrame:
     """Speed stays at several thresholds in one pass; each keeps its own ``threshold``."""
     return clean_speed_stays(clean, list(speeds), min_duration_s)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moorline.functions.positions import with_valid_positions
-from moorline.functions.ship import ship_class
+from moorline.functions.ship import with_ship_class
 from moorline.functions.timecols import local_day
 from moorline.operators import smoothing, speed_stays as speed, voyages
 from moorline.operators.radius_stays import pack_tracks
@@ -32,6 +32,7 @@ from moorline.plans.stays import (
     clean_radius_stays,
     clean_speed_stays,
     clean_speed_stays_sweep,
+    daily_distance,
     radius_stays_day,
     speed_stays_day,
     store_daily_stays,
@@ -73,9 +74,7 @@ def fixes_with_local_day(spark, tables_dir):
 
 def track_columns(spark, tables_dir):
     """Vessel, type, time, valid position (else NULL, both together) and day."""
-    return with_valid_positions(fixes(spark, tables_dir)).select(
-        "mmsi", "ship_type", "epoch_s", "latitude", "longitude", local_day("epoch_s").alias("pday")
-    )
+    return voyages.select_track(fixes(spark, tables_dir))
 
 
 def fixes_of_load_day(spark, tables_dir, day=LOAD_DAY):
@@ -90,10 +89,8 @@ def fixes_in_lookback(spark, tables_dir, day=LOAD_DAY):
 
 
 def _classes_of_types(spark, tables_dir, fold):
-    return (
-        fixes(spark, tables_dir).groupBy("ship_type").agg(F.count(F.lit(1)).alias("n_fixes"))
-        .select("ship_type", ship_class("ship_type", fold).alias("ship_class"), "n_fixes")
-    )
+    counts = fixes(spark, tables_dir).groupBy("ship_type").agg(F.count(F.lit(1)).alias("n_fixes"))
+    return with_ship_class(counts, fold).select("ship_type", "ship_class", "n_fixes")
 
 
 def ship_classes_folded(spark, tables_dir):
@@ -235,6 +232,12 @@ def speed_stays_for_day(spark, tables_dir, day=LOAD_DAY):
     return spark.table(name).select(*SPEED_STAY_COLUMNS)
 
 
+def distance_by_day(spark, tables_dir):
+    """Distance each vessel sailed per local day over cleaned positions."""
+    return daily_distance(clean_history(spark, tables_dir)).select(
+        "mmsi", "pday", "n_fixes", "distance_m", "max_speed_mps")
+
+
 def implausible_legs(spark, tables_dir, limit_mps=IMPLAUSIBLE_SPEED_MPS):
     """Vessel ids whose consecutive valid reports imply impossible speeds."""
     legs = speed.with_leg_speed(_positioned(spark, tables_dir))

@@ -65,3 +65,10 @@ def test_split_radius_sweep_matches_reference(spark, sf001, split_clean):
 
     actual = clean_radius_stays(split_clean, [10.0, 20.0, 50.0], 1800).toPandas()
     assert_same_rows(actual, duckdb_rows(sf001, sql.CLEAN_RADIUS_STAYS_BY_THRESHOLD))
+
+
+def test_split_daily_distance_matches_reference(spark, sf001, split_clean):
+    from moorline.plans.stays import daily_distance
+
+    actual = daily_distance(split_clean).toPandas()
+    assert_same_rows(actual, duckdb_rows(sf001, sql.DISTANCE_BY_DAY), rel=1e-9, abs_tol=1e-4)

@@ -35,6 +35,7 @@ CASES = {
     "slow_labels": (track_jobs.slow_labels, sql.SLOW_LABELS),
     "raw_speed_stays": (track_jobs.raw_speed_stays, sql.RAW_SPEED_STAYS),
     "implausible": (track_jobs.implausible_legs, sql.IMPLAUSIBLE_LEGS),
+    "distance_by_day": (track_jobs.distance_by_day, sql.DISTANCE_BY_DAY),
     "repeated_seconds": (fix_reports.repeated_seconds, sql.REPEATED_SECONDS),
     "position_validity": (fix_reports.position_validity, sql.POSITION_VALIDITY),
     "late_reports": (fix_reports.late_reports, sql.LATE_REPORTS),
