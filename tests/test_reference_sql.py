@@ -90,7 +90,7 @@ LABELLED_CASES = {
 
 @pytest.mark.parametrize("name", sorted(LABELLED_CASES))
 def test_stay_job_matches_reference_sql(spark, sf001, name):
-    """Stays against the reference rule; free labels (stay_id) are not compared."""
+    """Stays against the rule written as SQL; free labels (stay_id) are not compared."""
     job, query = LABELLED_CASES[name]
     actual = job(spark, sf001).toPandas()
     expected = duckdb_rows(sf001, query)
