@@ -337,8 +337,9 @@ def radius_stays_of_fixes(fixes: DataFrame, radii, min_duration_s: float, skip_s
 
     found = cold.select("mmsi", "ship_type", "_ord", "epoch_s", "_lat", "_lon") \
         .groupBy("mmsi", "ship_type").applyInPandas(scan_track_group, _TRACK_STAY_SCHEMA)
-    if split:
-        segs = _segment_rows(pts.where(F.col("_block_split")), 2.0 * max(radii))
+    hot = pts.where(F.col("_block_split")) if split else None
+    if hot is not None and not hot.isEmpty():
+        segs = _segment_rows(hot, 2.0 * max(radii))
         keys = ["mmsi", "ship_type", "_seg"]
         ordered = segs.repartition(*keys).sortWithinPartitions(*keys, "_ord")
 

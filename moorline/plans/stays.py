@@ -44,7 +44,10 @@ def _split_clean(clean: DataFrame):
             clean = clean.withColumn("blk", F.lit(None).cast("int"))
         clean = clean.withColumn("_block_split", F.col("blk").isNotNull())
     positioned = clean.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
-    return positioned.where(~F.col("_block_split")), positioned.where(F.col("_block_split"))
+    hot = positioned.where(F.col("_block_split"))
+    # usually folds to an empty relation and answers at once; then the plan
+    # drops the block path altogether
+    return positioned.where(~F.col("_block_split")), (None if hot.isEmpty() else hot)
 
 
 def clean_legs(clean: DataFrame) -> DataFrame:
@@ -57,6 +60,8 @@ def clean_legs(clean: DataFrame) -> DataFrame:
     lat, lon = "latitude_clean", "longitude_clean"
     cold, hot = _split_clean(clean)
     cold_legs = with_leg_speed(cold, lat, lon, [F.col("fix_seq")]).withColumn("_vseq", F.lit(None).cast("long"))
+    if hot is None:
+        return cold_legs
     numbered = renumber(hot, "fix_seq", "_vseq")
     hot_legs = with_leg_speed(with_halo(numbered, "_vseq", 1, 0), lat, lon, [F.col("_vseq")],
                               ("mmsi", "blk")).where(~F.col("_halo")).drop("_halo")
@@ -75,6 +80,8 @@ def clean_speed_stays(clean: DataFrame, max_speed_mps, min_duration_s: int) -> D
     cold, hot = _split_clean(clean)
     cold_stays = speed_stays(cold, max_speed_mps, min_duration_s, lat=lat, lon=lon,
                              order=[F.col("fix_seq")])
+    if hot is None:
+        return cold_stays.select(*SPEED_STAY_COLUMNS)
     numbered = renumber(hot, "fix_seq", "_vseq")
     order = [F.col("_vseq")]
     legs = with_leg_speed(with_halo(numbered, "_vseq", 2, 0), lat, lon, order, ("mmsi", "blk"))
