@@ -590,8 +590,8 @@ STREAM_VOYAGE_SESSIONS = f"""
 WITH u AS (SELECT mmsi, epoch_s FROM ais_fixes WHERE mmsi IS NOT NULL AND {_TIMELY}),
 g AS (SELECT *, epoch_s - lag(epoch_s) OVER (PARTITION BY mmsi ORDER BY epoch_s) AS gap FROM u),
 s AS (SELECT *, sum(CASE WHEN gap IS NULL OR gap > 86400 THEN 1 ELSE 0 END)
-                  OVER (PARTITION BY mmsi ORDER BY epoch_s, gap NULLS FIRST
-                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sn FROM g)
+                  OVER (PARTITION BY mmsi ORDER BY epoch_s
+                        RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sn FROM g)
 SELECT mmsi, min(epoch_s) AS session_start, max(epoch_s) AS session_end, count(*) AS n_fixes
 FROM s GROUP BY mmsi, sn"""
 
