@@ -23,9 +23,9 @@ from moorline.operators.hot_tracks import block_prefix_sum, renumber, with_halo
 from moorline.operators.radius_stays import radius_stays_of_fixes
 from moorline.operators.speed_stays import (
     label_slow,
+    number_runs,
     reduce_slow_runs,
     run_changes,
-    speed_stays,
     with_leg_speed,
 )
 from moorline.sources.tables import as_date, replace_partition, scan_days
@@ -37,59 +37,78 @@ SPEED_STAY_COLUMNS = [
 RADIUS_STAY_COLUMNS = SPEED_STAY_COLUMNS[:-1]
 
 
-def _split_clean(clean: DataFrame):
-    lat, lon = "latitude_clean", "longitude_clean"
-    if "_block_split" not in clean.columns:
-        if "blk" not in clean.columns:
-            clean = clean.withColumn("blk", F.lit(None).cast("int"))
-        clean = clean.withColumn("_block_split", F.col("blk").isNotNull())
-    positioned = clean.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
+CLEAN = ("latitude_clean", "longitude_clean")
+
+
+def _split(fixes: DataFrame, lat: str, lon: str):
+    """Fixes with a position, as ``(ordinary, block-split or None)``."""
+    if "_block_split" not in fixes.columns:
+        if "blk" not in fixes.columns:
+            fixes = fixes.withColumn("blk", F.lit(None).cast("int"))
+        fixes = fixes.withColumn("_block_split", F.col("blk").isNotNull())
+    positioned = fixes.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
     hot = positioned.where(F.col("_block_split"))
     # usually folds to an empty relation and answers at once; then the plan
     # drops the block path altogether
     return positioned.where(~F.col("_block_split")), (None if hot.isEmpty() else hot)
 
 
-def clean_legs(clean: DataFrame) -> DataFrame:
-    """Every clean fix with a position, with the leg from the vessel's previous
-    one: ``prev_latitude``, ``prev_longitude``, ``prev_epoch_s``, ``speed_mps``.
+def track_legs(fixes: DataFrame, lat: str = CLEAN[0], lon: str = CLEAN[1]) -> DataFrame:
+    """Every fix with a position, with the leg from the vessel's previous one:
+    ``prev_latitude``, ``prev_longitude``, ``prev_epoch_s``, ``speed_mps``.
 
+    ``fixes`` carry ``fix_seq`` (track order) from segmentation or cleaning.
     Block-split vessels get one halo row before each block, so a block's
     first fix still sees its true predecessor.
     """
-    lat, lon = "latitude_clean", "longitude_clean"
-    cold, hot = _split_clean(clean)
-    cold_legs = with_leg_speed(cold, lat, lon, [F.col("fix_seq")]).withColumn("_vseq", F.lit(None).cast("long"))
+    cold, hot = _split(fixes, lat, lon)
+    cold_legs = with_leg_speed(cold, lat, lon, [F.col("fix_seq")])
     if hot is None:
         return cold_legs
     numbered = renumber(hot, "fix_seq", "_vseq")
     hot_legs = with_leg_speed(with_halo(numbered, "_vseq", 1, 0), lat, lon, [F.col("_vseq")],
-                              ("mmsi", "blk")).where(~F.col("_halo")).drop("_halo")
+                              ("mmsi", "blk")).where(~F.col("_halo")).drop("_halo", "_vseq")
     return cold_legs.unionByName(hot_legs)
 
 
-def clean_speed_stays(clean: DataFrame, max_speed_mps, min_duration_s: int) -> DataFrame:
-    """Speed stays of clean fixes (fixes without a clean position are skipped).
+def track_runs(fixes: DataFrame, max_speed_mps, lat: str = CLEAN[0],
+               lon: str = CLEAN[1]) -> DataFrame:
+    """Fixes with a position labelled slow or not (per threshold when
+    ``max_speed_mps`` is a list) and numbered in runs (``run_no``, ``run_id``).
 
-    ``max_speed_mps`` may be a list of thresholds; all are found in one pass.
-    Fixes of block-split vessels (``_block_split``) run per block: two halo
-    rows before each block give the first rows their previous leg and
-    label, and run numbers add the flips of earlier blocks.
+    Block-split vessels run per block: two halo rows before each block give
+    the first rows their previous leg and label, and run numbers add the
+    flips of earlier blocks.
     """
-    lat, lon = "latitude_clean", "longitude_clean"
-    cold, hot = _split_clean(clean)
-    cold_stays = speed_stays(cold, max_speed_mps, min_duration_s, lat=lat, lon=lon,
-                             order=[F.col("fix_seq")])
+    cold, hot = _split(fixes, lat, lon)
+    order = [F.col("fix_seq")]
+    multi = isinstance(max_speed_mps, (list, tuple)) and len(max_speed_mps) > 1
+    cold_keys = ("mmsi", "threshold") if multi else ("mmsi",)
+    cold_legs = label_slow(with_leg_speed(cold, lat, lon, order), max_speed_mps)
+    cold_runs = number_runs(cold_legs, order, cold_keys)
     if hot is None:
-        return cold_stays.select(*SPEED_STAY_COLUMNS)
+        return cold_runs
     numbered = renumber(hot, "fix_seq", "_vseq")
     order = [F.col("_vseq")]
     legs = with_leg_speed(with_halo(numbered, "_vseq", 2, 0), lat, lon, order, ("mmsi", "blk"))
     keys = ("mmsi", "blk", "threshold")
     flips = run_changes(label_slow(legs, max_speed_mps), order, keys).where(~F.col("_halo"))
-    runs = block_prefix_sum(flips, "_run_change", "_vseq", "run_no", by=("threshold",))
-    hot_stays = reduce_slow_runs(runs, min_duration_s, lat, lon)
-    return cold_stays.unionByName(hot_stays).select(*SPEED_STAY_COLUMNS)
+    hot_runs = (
+        block_prefix_sum(flips, "_run_change", "_vseq", "run_no", by=("threshold",))
+        .withColumn("run_id", F.xxhash64("mmsi", "threshold", "run_no"))
+        .drop("_run_change", "_halo", "_vseq")
+    )
+    return cold_runs.unionByName(hot_runs)
+
+
+def clean_speed_stays(clean: DataFrame, max_speed_mps, min_duration_s: int,
+                      lat: str = CLEAN[0], lon: str = CLEAN[1]) -> DataFrame:
+    """Speed stays of fixes with ``fix_seq`` (fixes without a position are skipped).
+
+    ``max_speed_mps`` may be a list of thresholds; all are found in one pass.
+    """
+    runs = track_runs(clean, max_speed_mps, lat, lon)
+    return reduce_slow_runs(runs, min_duration_s, lat, lon).select(*SPEED_STAY_COLUMNS)
 
 
 def daily_distance(clean: DataFrame) -> DataFrame:
@@ -97,7 +116,7 @@ def daily_distance(clean: DataFrame) -> DataFrame:
     in metres (legs counted on the day of the fix that ends them) and the
     fastest leg. Legs with no elapsed time and a move have no speed but
     still add their distance."""
-    legs = clean_legs(clean).withColumn(
+    legs = track_legs(clean).withColumn(
         "_dist", haversine_m("prev_latitude", "prev_longitude", "latitude_clean", "longitude_clean"))
     return legs.groupBy("mmsi", "pday").agg(
         F.count(F.lit(1)).alias("n_fixes"),

@@ -33,6 +33,8 @@ from moorline.plans.stays import (
     clean_speed_stays,
     clean_speed_stays_sweep,
     daily_distance,
+    track_legs,
+    track_runs,
     radius_stays_day,
     speed_stays_day,
     store_daily_stays,
@@ -184,33 +186,32 @@ def repairs_by_day(spark, tables_dir):
 
 # --- speed -----------------------------------------------------------------
 
-def _positioned(spark, tables_dir):
-    """Fixes with a vessel id and a valid position."""
-    df = with_valid_positions(fixes(spark, tables_dir).where(F.col("mmsi").isNotNull()))
-    return df.where(F.col("latitude").isNotNull())
+def _tracks(spark, tables_dir):
+    """Fixes with a vessel id, numbered in track order, positions validated."""
+    return segmented_fixes(fixes(spark, tables_dir))
 
 
 def legs_with_speed(spark, tables_dir):
-    out = speed.with_leg_speed(_positioned(spark, tables_dir))
+    out = track_legs(_tracks(spark, tables_dir), "latitude", "longitude")
     return out.select(*ID_COLUMNS, "latitude", "longitude", "prev_latitude", "prev_longitude",
                       "prev_epoch_s", "speed_mps")
 
 
 def slow_labels(spark, tables_dir, max_speed_mps=MAX_SPEED_MPS):
-    out = speed.label_slow(speed.with_leg_speed(_positioned(spark, tables_dir)), max_speed_mps)
-    return out.select(*ID_COLUMNS, "speed_mps", "is_slow", "threshold")
+    legs = track_legs(_tracks(spark, tables_dir), "latitude", "longitude")
+    return speed.label_slow(legs, max_speed_mps).select(
+        *ID_COLUMNS, "speed_mps", "is_slow", "threshold")
 
 
 def slow_runs(spark, tables_dir, max_speed_mps=MAX_SPEED_MPS):
-    legs = speed.with_leg_speed(_positioned(spark, tables_dir))
-    out = speed.number_runs(speed.label_slow(legs, max_speed_mps))
+    out = track_runs(_tracks(spark, tables_dir), max_speed_mps, "latitude", "longitude")
     return out.select(*ID_COLUMNS, "is_slow", "run_no", "run_id")
 
 
 def raw_speed_stays(spark, tables_dir):
     """Speed stays of positions as reported (no cleaning)."""
-    return speed.speed_stays(_positioned(spark, tables_dir), MAX_SPEED_MPS, MIN_DURATION_S) \
-        .select(*SPEED_STAY_COLUMNS[:-1])
+    return clean_speed_stays(_tracks(spark, tables_dir), MAX_SPEED_MPS, MIN_DURATION_S,
+                             "latitude", "longitude").select(*SPEED_STAY_COLUMNS[:-1])
 
 
 def speed_stays_history(spark, tables_dir):
@@ -240,7 +241,7 @@ def distance_by_day(spark, tables_dir):
 
 def implausible_legs(spark, tables_dir, limit_mps=IMPLAUSIBLE_SPEED_MPS):
     """Vessel ids whose consecutive valid reports imply impossible speeds."""
-    legs = speed.with_leg_speed(_positioned(spark, tables_dir))
+    legs = track_legs(_tracks(spark, tables_dir), "latitude", "longitude")
     bad = F.col("speed_mps").isNull() | (F.col("speed_mps") > F.lit(limit_mps))
     return (
         legs.groupBy("mmsi")
@@ -259,7 +260,8 @@ def implausible_legs(spark, tables_dir, limit_mps=IMPLAUSIBLE_SPEED_MPS):
 
 def packed_fix_tracks(spark, tables_dir):
     """One time-ordered list of valid fixes per (mmsi, ship_type)."""
-    return pack_tracks(_positioned(spark, tables_dir))
+    valid = with_valid_positions(fixes(spark, tables_dir).where(F.col("mmsi").isNotNull()))
+    return pack_tracks(valid.where(F.col("latitude").isNotNull()))
 
 
 def radius_stays_history(spark, tables_dir):

@@ -72,3 +72,39 @@ def test_split_daily_distance_matches_reference(spark, sf001, split_clean):
 
     actual = daily_distance(split_clean).toPandas()
     assert_same_rows(actual, duckdb_rows(sf001, sql.DISTANCE_BY_DAY), rel=1e-9, abs_tol=1e-4)
+
+
+@pytest.fixture(scope="module")
+def split_tracks(spark, sf001):
+    from moorline.plans.cleaning import segmented_fixes
+
+    tracks = segmented_fixes(read_table(spark, sf001, "ais_fixes"), block_rows=150).cache()
+    yield tracks
+    tracks.unpersist()
+
+
+def test_split_raw_legs_match_reference(spark, sf001, split_tracks):
+    from moorline.plans.stays import track_legs
+
+    actual = track_legs(split_tracks, "latitude", "longitude").select(
+        "mmsi", "epoch_s", "sys_timestamp", "srcid", "latitude", "longitude", "prev_latitude",
+        "prev_longitude", "prev_epoch_s", "speed_mps").toPandas()
+    assert_same_rows(actual, duckdb_rows(sf001, sql.LEGS_WITH_SPEED))
+
+
+def test_split_raw_runs_equal_unsplit_runs(spark, sf001, split_tracks):
+    from moorline.plans.cleaning import segmented_fixes
+    from moorline.plans.stays import track_runs
+
+    cols = ["mmsi", "fix_seq", "is_slow", "run_no", "run_id"]
+    split = track_runs(split_tracks, 5.0, "latitude", "longitude").select(*cols)
+    whole = track_runs(segmented_fixes(read_table(spark, sf001, "ais_fixes")), 5.0,
+                       "latitude", "longitude").select(*cols)
+    assert split.count() == whole.count()
+    assert split.exceptAll(whole).count() == 0
+
+
+def test_split_raw_speed_stays_match_reference(spark, sf001, split_tracks):
+    actual = clean_speed_stays(split_tracks, 5.0, 1800, "latitude", "longitude").toPandas()
+    expected = duckdb_rows(sf001, sql.RAW_SPEED_STAYS)
+    assert_same_rows(actual, expected)
