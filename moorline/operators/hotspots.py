@@ -160,14 +160,6 @@ def distinct_points_by_class(points: DataFrame, ship_class_col: str = "ship_clas
     return {r[0]: int(r[1]) for r in rows}
 
 
-def classes_present(stays: DataFrame, ship_class_col: str = "ship_class") -> list:
-    """Distinct non-NULL ship classes of the input (a short, bounded list)."""
-    return sorted(
-        r[0] for r in stays.select(ship_class_col).where(F.col(ship_class_col).isNotNull())
-        .distinct().collect()
-    )
-
-
 def _fit_one(points: DataFrame, cls, k: int, max_iter: int, seed: int):
     one = points.where(F.col("ship_class") == F.lit(cls))
     assigned = assign_clusters(one, k, max_iter, seed)
