@@ -48,17 +48,24 @@ def _squared_error():
 
 
 def assign_clusters(points: DataFrame, k: int, max_iter: int = MAX_ITER, seed: int = SEED,
-                    by=()) -> DataFrame:
+                    by=(), distinct_points: int | None = None) -> DataFrame:
     """Label each point with its k-means cluster and that cluster's centre.
 
-    ``points`` has ``x``, ``y``, ``z``. For ``k == 1`` the single cluster is
-    the plain mean (MLlib needs k > 1). The reported centre is the mean of
-    the members' vectors, computed by an aggregation whose result has at
-    most ``k`` rows per group of ``by`` and is joined back with a broadcast.
+    ``points`` has ``x``, ``y``, ``z``. k-means cannot find more clusters
+    than distinct points, so at most that many are asked for (counted here
+    unless ``distinct_points`` is given, or ``by`` groups several fits). For
+    ``k == 1`` the single cluster is the plain mean (MLlib needs k > 1). The
+    reported centre is the mean of the members' vectors, computed by an
+    aggregation whose result has at most ``k`` rows per group of ``by`` and
+    is joined back with a broadcast.
     """
     by = list(by)
     if k < 1:
         raise ValueError("k must be at least 1")
+    if k > 1 and not by:
+        if distinct_points is None:
+            distinct_points = points.select("x", "y", "z").distinct().count()
+        k = max(1, min(k, distinct_points))
     if k == 1:
         labelled = points.withColumn("cluster", F.lit(0))
     else:
@@ -162,7 +169,7 @@ def distinct_points_by_class(points: DataFrame, ship_class_col: str = "ship_clas
 
 def _fit_one(points: DataFrame, cls, k: int, max_iter: int, seed: int):
     one = points.where(F.col("ship_class") == F.lit(cls))
-    assigned = assign_clusters(one, k, max_iter, seed)
+    assigned = assign_clusters(one, k, max_iter, seed, distinct_points=k)
     summary = summarize_clusters(with_cluster_error(assigned)).withColumn("ship_class", F.lit(cls))
     return summary
 

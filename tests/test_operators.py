@@ -196,3 +196,12 @@ def test_sweep_laws(spark):
             assert 1 <= len(mine) <= k
             assert sum(r.center_point_num for r in mine) == n
     assert len({r.center_id for r in spots}) == len(spots)
+
+
+def test_assign_clusters_with_fewer_points_than_k(spark):
+    df = spark.createDataFrame([(1.0, 120.0), (1.0, 120.0), (2.0, 121.0)],
+                               "latitude_clean double, longitude_clean double")
+    out = hs.assign_clusters(hs.with_unit_vectors(df), 3).collect()
+    assert len(out) == 3 and len({r.cluster for r in out}) == 2
+    same = [r for r in out if r.latitude_clean == 1.0]
+    assert same[0].cluster == same[1].cluster
