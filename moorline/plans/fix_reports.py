@@ -2,25 +2,29 @@
 
 All are single aggregations: Spark aggregates partially inside each task
 before the shuffle, so a vessel or station holding a large share of the
-rows costs one pre-aggregated row per task, not a hot reducer.
+rows costs one pre-aggregated row per task, not a hot reducer. The late-day
+report also reruns the daily cleaning for the days it lists.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import SparkSession
+from pyspark.sql import SparkSession, Window
 from pyspark.sql import functions as F
 
 from moorline.functions.schema import AIS_COLUMNS
 from moorline.functions.ship import ship_class
 from moorline.functions.timecols import local_day
+from moorline.plans.cleaning import run_clean_day
 from moorline.sources.tables import read_table
+from moorline.sources.workspace import ensure_checkpoint_dir, scratch_location, scratch_table_name
 
 LATE_AFTER_S = 3600
 RECLEAN_CUTOFF_EPOCH = 1710432000  # 2024-03-15 00:00 UTC+8
 RECLEAN_CUTOFF_DAY = dt.date(2024, 3, 15)
 APPROX_RSD = 0.01
+RERUN_MAX_BIAS_M = 20000.0
 
 
 def _fixes(spark, tables_dir):
@@ -103,8 +107,6 @@ def type_code_changes(spark, tables_dir):
         F.min("epoch_s").alias("first_seen"), F.max("epoch_s").alias("last_seen"),
         F.count(F.lit(1)).alias("n_fixes"),
     )
-    from pyspark.sql import Window
-
     n_codes = F.count(F.lit(1)).over(Window.partitionBy("mmsi"))
     return (
         per_code.withColumn("_n_codes", n_codes).where(F.col("_n_codes") >= 2)
@@ -113,12 +115,11 @@ def type_code_changes(spark, tables_dir):
     )
 
 
-def days_to_reclean(spark, tables_dir, cutoff_epoch=RECLEAN_CUTOFF_EPOCH,
-                    cutoff_day=RECLEAN_CUTOFF_DAY):
+def late_days(fixes, cutoff_epoch=RECLEAN_CUTOFF_EPOCH, cutoff_day=RECLEAN_CUTOFF_DAY):
     """Cleaned days that received reports after the cut-off, and how far to rerun."""
     last_clean_day = cutoff_day - dt.timedelta(days=1)
     df = (
-        _fixes(spark, tables_dir)
+        fixes
         .where(F.col("mmsi").isNotNull() & (F.col("sys_timestamp") >= F.lit(cutoff_epoch)))
         .withColumn("pday", local_day("epoch_s"))
         .where(F.col("pday") < F.lit(cutoff_day))
@@ -130,6 +131,36 @@ def days_to_reclean(spark, tables_dir, cutoff_epoch=RECLEAN_CUTOFF_EPOCH,
     )
 
 
+def rerun_late_days(fixes, listing, clean_table: str, max_bias_m: float,
+                    location: str | None = None) -> list:
+    """Clean again every listed day through its ``rerun_to``, oldest first,
+    so each rerun day reads the voyage starts its predecessor just stored.
+
+    ``listing`` has one row per calendar day, so collecting it is small.
+    Returns the days rerun.
+    """
+    days = set()
+    for row in listing.select("pday", "rerun_to").collect():
+        d = row.pday
+        while d <= max(row.rerun_to, row.pday):
+            days.add(d)
+            d += dt.timedelta(days=1)
+    for d in sorted(days):
+        run_clean_day(fixes, clean_table, d, max_bias_m, location)
+    return sorted(days)
+
+
+def days_to_reclean(spark, tables_dir):
+    """List the days that received late reports and clean them again, into a
+    fresh clean table; returns the listing."""
+    fixes = _fixes(spark, tables_dir)
+    ensure_checkpoint_dir(spark)
+    listing = late_days(fixes).checkpoint(eager=True)
+    table = scratch_table_name("clean_rerun")
+    rerun_late_days(fixes, listing, table, RERUN_MAX_BIAS_M, scratch_location(spark, table))
+    return listing
+
+
 def approx_vessels_by_day(spark, tables_dir, rsd=APPROX_RSD):
     """HyperLogLog++ distinct vessels per day (1% relative standard deviation)."""
     df = _fixes(spark, tables_dir).where(F.col("mmsi").isNotNull()).withColumn(
