@@ -71,3 +71,20 @@ def test_approximate_answers_are_within_bounds(spark, odd):
         F.countDistinct("mmsi")).collect()}
     for day, n in exact.items():
         assert abs(approx[day] - n) <= 0.05 * n
+
+
+def test_results_do_not_depend_on_input_partitioning(spark, odd):
+    from moorline.plans.cleaning import CLEAN_COLUMNS, clean_fixes
+    from moorline.plans.stays import clean_radius_stays, clean_speed_stays
+
+    fixes = read_table(spark, odd, "ais_fixes")
+    shuffled = fixes.repartition(7, F.rand(seed=3))
+    one = fixes.coalesce(1)
+    a, b = clean_fixes(shuffled, 20000.0), clean_fixes(one, 20000.0)
+    cols = CLEAN_COLUMNS + ["fix_seq"]
+    assert a.select(*cols).exceptAll(b.select(*cols)).count() == 0
+    assert b.select(*cols).exceptAll(a.select(*cols)).count() == 0
+    for stays in (lambda c: clean_speed_stays(c, 5.0, 1800).drop("stay_id"),
+                  lambda c: clean_radius_stays(c, 50.0, 1800)):
+        sa, sb = stays(a), stays(b)
+        assert sa.exceptAll(sb).count() == 0 and sb.exceptAll(sa).count() == 0
