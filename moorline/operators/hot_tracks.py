@@ -5,8 +5,10 @@ reports. Windows partitioned by vessel would put its whole track in one
 task, and AQE cannot split a window partition. Vessels with more than
 ``block_rows`` fixes are therefore cut into time blocks of about
 ``block_rows`` fixes each (block boundaries are approximate quantiles of
-the vessel's event times), and every per-vessel window runs per
-``(mmsi, blk)`` instead:
+the vessel's event times, at most ``QUANTILE_GRID`` blocks per vessel, so
+blocks grow beyond ``block_rows`` only past ``QUANTILE_GRID * block_rows``
+fixes of one vessel), and every per-vessel window runs per ``(mmsi, blk)``
+instead:
 
 * running counts and maxima (track position, voyage number, voyage start)
   add the totals of earlier blocks, taken from a small per-block table;
