@@ -4,11 +4,9 @@ A placeholder vessel id shared by many ships can hold a large share of all
 reports. Windows partitioned by vessel would put its whole track in one
 task, and AQE cannot split a window partition. Vessels with more than
 ``block_rows`` fixes are therefore cut into time blocks of about
-``block_rows`` fixes each (block boundaries are approximate quantiles of
-the vessel's event times, at most ``QUANTILE_GRID`` blocks per vessel, so
-blocks grow beyond ``block_rows`` only past ``QUANTILE_GRID * block_rows``
-fixes of one vessel), and every per-vessel window runs per ``(mmsi, blk)``
-instead:
+``block_rows`` fixes each (from exact per-minute counts of the vessel's
+fixes, so the number of blocks grows with the track), and every per-vessel
+window runs per ``(mmsi, blk)`` instead:
 
 * running counts and maxima (track position, voyage number, voyage start)
   add the totals of earlier blocks, taken from a small per-block table;
@@ -19,7 +17,9 @@ instead:
   unsplit track; the copies are dropped after the windows.
 
 The per-block tables have one row per block, at most
-``total rows / block_rows`` rows, so they are broadcast.
+``total rows / block_rows`` rows, so they are broadcast. The minute-to-block
+table of hot vessels is joined without a hint: adaptive execution
+broadcasts it when it is small and shuffles only the hot rows otherwise.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 2_000_000
-QUANTILE_GRID = 1024
+BUCKET_S = 60
 
 
 def hot_vessel_counts(fixes: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -42,21 +42,28 @@ def hot_vessel_counts(fixes: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFra
     )
 
 
-def hot_vessel_bounds(fixes: DataFrame, counts: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """``(mmsi, _bounds)``: the event times that separate each hot vessel's blocks,
-    taken from approximate quantiles so that blocks hold similar numbers of fixes."""
-    grid = [i / QUANTILE_GRID for i in range(1, QUANTILE_GRID)]
-    quantiles = (
-        fixes.join(F.broadcast(counts), "mmsi")
-        .groupBy("mmsi")
-        .agg(F.first("_n").alias("_n"), F.percentile_approx("epoch_s", grid).alias("_q"))
-    )
-    n_blocks = F.least(F.lit(QUANTILE_GRID), F.ceil(F.col("_n") / F.lit(block_rows))).cast("int")
-    bounds = F.transform(
-        F.sequence(F.lit(1), F.greatest(n_blocks - 1, F.lit(1))),
-        lambda i: F.element_at(F.col("_q"), (i * QUANTILE_GRID / n_blocks).cast("int")),
+def _bucket():
+    """The minute of the event time (missing times sort first)."""
+    return F.coalesce(F.floor(F.col("epoch_s") / F.lit(BUCKET_S)), F.lit(-(1 << 62)))
+
+
+def hot_vessel_blocks(fixes: DataFrame, counts: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``(mmsi, _bucket, blk)``: the block of every minute of each hot vessel.
+
+    Exact per-minute counts, accumulated in time order, start a new block
+    every ``block_rows`` fixes, so a block holds about ``block_rows`` fixes
+    (plus at most one minute of them) however long the track. One row per
+    hot vessel and minute.
+    """
+    per_minute = (
+        fixes.join(F.broadcast(counts.select("mmsi")), "mmsi")
+        .groupBy("mmsi", _bucket().alias("_bucket"))
+        .agg(F.count(F.lit(1)).alias("_c"))
     )
-    return quantiles.select("mmsi", F.when(n_blocks > 1, bounds).otherwise(F.array()).alias("_bounds"))
+    w = Window.partitionBy("mmsi").orderBy("_bucket")
+    before = F.coalesce(F.sum("_c").over(_before(w)), F.lit(0))
+    return per_minute.select(
+        "mmsi", "_bucket", F.floor(before / F.lit(block_rows)).cast("int").alias("blk"))
 
 
 def split_hot(fixes: DataFrame, block_rows: int = BLOCK_ROWS):
@@ -72,11 +79,16 @@ def split_hot(fixes: DataFrame, block_rows: int = BLOCK_ROWS):
     counts = hot_vessel_counts(fixes, block_rows).checkpoint(eager=True)
     if counts.isEmpty():
         return fixes, None
-    bounds = hot_vessel_bounds(fixes, counts, block_rows).checkpoint(eager=True)
-    tagged = fixes.join(F.broadcast(bounds), "mmsi", "left")
-    cold = tagged.where(F.col("_bounds").isNull()).drop("_bounds")
-    blk = F.size(F.filter("_bounds", lambda b: b <= F.col("epoch_s")))
-    hot = tagged.where(F.col("_bounds").isNotNull()).withColumn("blk", blk).drop("_bounds")
+    blocks = hot_vessel_blocks(fixes, counts, block_rows).checkpoint(eager=True)
+    flags = counts.select("mmsi", F.lit(True).alias("_hot"))
+    tagged = fixes.join(F.broadcast(flags), "mmsi", "left")
+    cold = tagged.where(F.col("_hot").isNull()).drop("_hot")
+    hot = (
+        tagged.where(F.col("_hot").isNotNull()).drop("_hot")
+        .withColumn("_bucket", _bucket())
+        .join(blocks, ["mmsi", "_bucket"])
+        .drop("_bucket")
+    )
     return cold, hot
 
 
