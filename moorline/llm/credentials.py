@@ -86,7 +86,7 @@ def linked_parts(found: DataFrame, key: str, reach: int) -> DataFrame:
         & ((F.col("part") == "secret") != (F.col("other_part") == "secret"))
         & (F.col("s") - F.col("span.end") <= reach) & (F.col("span.start") - F.col("e") <= reach))
     return (weak.unionByName(by_end).distinct().join(offered, fits, "left_semi")
-            .groupBy(key).agg(F.sort_array(F.collect_set("span")).alias("secrets_linked")))
+            .groupBy(key).agg(F.sort_array(F.collect_set("span")).alias("_linked_spans")))
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -104,8 +104,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     linked = linked_parts(weak.select("_key", "secrets_fixed", "secrets_weak"), "_key", reach)
     linked = hint_small(linked.checkpoint())
     return found.join(linked, "_key", "left").withColumn("secrets", all_spans(
-        F.col("secrets_fixed"), F.coalesce("secrets_linked", F.array().cast(NO_SPANS)),
-    )).drop("_key", "secrets_linked")
+        F.col("secrets_fixed"), F.coalesce("_linked_spans", F.array().cast(NO_SPANS)),
+    )).drop("_key", "_linked_spans")
 
 
 def mask_spans(text: Column, spans: Column, mask: str) -> Column:
