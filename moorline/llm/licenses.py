@@ -52,10 +52,10 @@ def template_pairs(templates: dict[str, str]) -> dict[str, list[str]]:
 
 def find_licenses(docs: DataFrame, text_col: str = "text", least: float = 0.8,
                   templates: dict[str, str] | None = None) -> DataFrame:
-    """Add ``licenses``: the best template of every notice that reaches ``least``.
+    """Add ``licenses``: each template that is the best for a notice and reaches ``least``.
 
-    Each entry has the template's name, its Dice coefficient and the notice,
-    once for equal notices; equally similar templates are settled by name.
+    Each entry has the template's name and its most similar notice with the
+    Dice coefficient; equally similar templates are settled by name.
     NULL and empty texts have none. Lines longer than any template could
     match are skipped by their length, as are texts and paragraphs.
     """
@@ -92,6 +92,13 @@ def find_licenses(docs: DataFrame, text_col: str = "text", least: float = 0.8,
     # More words than the largest template could match: no need to build their pairs.
     short = F.filter(fitting, lambda x: ~x.rlike(
         rf"^[^A-Za-z0-9]*+(?:[A-Za-z0-9]++[^A-Za-z0-9]++){{{int(2 * highest) + 2}}}"))
-    return docs.withColumn("licenses", F.transform(judged(short), lambda x: F.struct(
-        x["best"]["name"].alias("license"), (-x["best"]["minus"]).alias("dice"),
-        x["notice"].alias("notice"))))
+
+    def nearest(found: Column) -> Column:
+        names = F.array_sort(F.array_distinct(F.transform(found, lambda x: x["best"]["name"])))
+        return F.transform(names, lambda n: F.array_min(F.transform(
+            F.filter(found, lambda x: x["best"]["name"] == n),
+            lambda x: F.struct(x["best"]["minus"].alias("minus"), x["notice"].alias("notice"),
+                               n.alias("name")))))
+
+    return docs.withColumn("licenses", F.transform(let(judged(short), nearest), lambda x: F.struct(
+        x["name"].alias("license"), (-x["minus"]).alias("dice"), x["notice"].alias("notice"))))
