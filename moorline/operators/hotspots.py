@@ -54,7 +54,8 @@ def assign_clusters(points: DataFrame, k: int, max_iter: int = MAX_ITER, seed: i
     ``points`` has ``x``, ``y``, ``z``. k-means cannot find more clusters
     than distinct points, so at most that many are asked for (counted here
     unless ``distinct_points`` is given, or ``by`` groups several fits). For
-    ``k == 1`` the single cluster is the plain mean (MLlib needs k > 1). The
+    ``k == 1`` the single cluster is the plain mean (MLlib needs k > 1). A fit
+    ends when no centre moves any more, or after ``max_iter`` rounds. The
     reported centre is the mean of the members' vectors, computed by an
     aggregation whose result has at most ``k`` rows per group of ``by`` and
     is joined back with a broadcast.
@@ -70,7 +71,7 @@ def assign_clusters(points: DataFrame, k: int, max_iter: int = MAX_ITER, seed: i
         labelled = points.withColumn("cluster", F.lit(0))
     else:
         feats = VectorAssembler(inputCols=["x", "y", "z"], outputCol="_features").transform(points)
-        model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="_features",
+        model = KMeans(k=k, maxIter=max_iter, tol=0.0, seed=seed, featuresCol="_features",
                        predictionCol="cluster").fit(feats)
         labelled = model.transform(feats).drop("_features")
     centres = labelled.groupBy(*by, "cluster").agg(

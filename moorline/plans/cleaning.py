@@ -41,6 +41,8 @@ CLEAN_COLUMNS = [
     "mmsi", "epoch_s", "sys_timestamp", "srcid", "latitude", "longitude", "voyage_no",
     "voyage_start", "latitude_clean", "longitude_clean", "pday",
 ]
+#: What the clean table stores: also the type code and track order that stay detectors need.
+STORED_COLUMNS = [*CLEAN_COLUMNS[:-1], "ship_type", "fix_seq", "pday"]
 
 
 def prepare_fixes(fixes: DataFrame) -> DataFrame:
@@ -113,6 +115,19 @@ def voyage_windows(parts, apply, reach: int) -> DataFrame:
     return _mark(cold_out, False).unionByName(_mark(hot_out, True))
 
 
+def stored_tracks(clean: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Rows of a stored clean table, ready for the stay detectors.
+
+    ``fix_seq`` restarts with every load, so it is combined with the event time
+    into an order that holds across days. Very long tracks are split again.
+    """
+    order = F.shiftleft(F.col("epoch_s"), 30) + F.col("fix_seq")
+    cold, hot = split_hot(clean.withColumn("fix_seq", order), block_rows)
+    if hot is None:
+        return _mark(cold, False)
+    return _mark(cold, False).unionByName(_mark(_fixed(hot), True))
+
+
 def smoothed_fixes(fixes: DataFrame, gap_s: int = DAY_S, half_width: int = HALF_WIDTH,
                    passes: int = PASSES, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Segmented fixes with ``lat_mean``/``lon_mean``, ``lat_median``/``lon_median``
@@ -196,6 +211,6 @@ def run_clean_day(fixes: DataFrame, clean_table: str, day, max_bias_m: float,
     if spark.catalog.tableExists(clean_table):
         prev = spark.table(clean_table).where(F.col("pday") == F.lit(d - dt.timedelta(days=1)))
         previous = prev
-    rows = clean_day(fixes, d, max_bias_m, previous).select(*CLEAN_COLUMNS)
+    rows = clean_day(fixes, d, max_bias_m, previous).select(*STORED_COLUMNS)
     replace_day(rows, clean_table, d, location)
     return spark.table(clean_table).where(F.col("pday") == F.lit(d))

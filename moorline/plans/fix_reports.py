@@ -92,11 +92,13 @@ def late_reports(spark, tables_dir):
 def daily_loads(spark, tables_dir):
     """Per local day: reports, distinct vessels and distinct vessel-type tracks."""
     df = _fixes(spark, tables_dir).withColumn("pday", local_day("epoch_s"))
-    track = F.when(F.col("mmsi").isNotNull(), F.struct("mmsi", "ship_type"))
-    return df.groupBy("pday").agg(
-        F.count(F.lit(1)).alias("n_fixes"),
-        F.countDistinct("mmsi").alias("n_vessels"),
-        F.countDistinct(track).alias("n_tracks"),
+    tracks = df.groupBy("pday", "mmsi", "ship_type").agg(F.count(F.lit(1)).alias("n"))
+    vessels = tracks.groupBy("pday", "mmsi").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("tracks"))
+    return vessels.groupBy("pday").agg(
+        F.sum("n").alias("n_fixes"),
+        F.count("mmsi").alias("n_vessels"),
+        F.coalesce(F.sum(F.when(F.col("mmsi").isNotNull(), F.col("tracks"))), F.lit(0)).alias("n_tracks"),
     )
 
 

@@ -28,6 +28,7 @@ from moorline.operators.speed_stays import (
     run_changes,
     with_leg_speed,
 )
+from moorline.plans.cleaning import stored_tracks
 from moorline.sources.tables import as_date, replace_partition, scan_days
 
 SPEED_STAY_COLUMNS = [
@@ -138,6 +139,12 @@ def clean_radius_stays(clean: DataFrame, radii, min_duration_s: int, skip_size:
     )
 
 
+def _clean_window(clean: DataFrame, first, last) -> DataFrame:
+    """Clean fixes of a few days, from a stored table or straight from cleaning."""
+    scanned = scan_days(clean, first, last)
+    return scanned if "_block_split" in clean.columns else stored_tracks(scanned)
+
+
 def _stay_days(day):
     d = as_date(day)
     return d - dt.timedelta(days=2), d - dt.timedelta(days=1), d
@@ -146,7 +153,7 @@ def _stay_days(day):
 def speed_stays_day(clean: DataFrame, day, max_speed_mps: float, min_duration_s: int) -> DataFrame:
     """Speed stays starting on ``D-1`` or ``D``, found over clean days ``D-2..D``."""
     first, prev, d = _stay_days(day)
-    scanned = scan_days(clean, first, d)
+    scanned = _clean_window(clean, first, d)
     stays = clean_speed_stays(scanned, max_speed_mps, min_duration_s)
     return stays.where(F.col("pday").between(F.lit(prev), F.lit(d)))
 
@@ -155,7 +162,7 @@ def radius_stays_day(clean: DataFrame, day, radius_m: float, min_duration_s: int
                      skip_size: int = 1, rule: str = "compat") -> DataFrame:
     """Radius stays starting on ``D-1`` or ``D``, found over clean days ``D-2..D``."""
     first, prev, d = _stay_days(day)
-    scanned = scan_days(clean, first, d)
+    scanned = _clean_window(clean, first, d)
     stays = clean_radius_stays(scanned, radius_m, min_duration_s, skip_size, rule)
     return stays.where(F.col("pday").between(F.lit(prev), F.lit(d)))
 

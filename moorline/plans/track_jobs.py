@@ -20,6 +20,7 @@ from moorline.operators import smoothing, speed_stays as speed, voyages
 from moorline.operators.radius_stays import pack_tracks
 from moorline.plans.cleaning import (
     CLEAN_COLUMNS,
+    STORED_COLUMNS,
     clean_fixes,
     run_clean_day,
     segmented_fixes,
@@ -39,7 +40,7 @@ from moorline.plans.stays import (
     speed_stays_day,
     store_daily_stays,
 )
-from moorline.sources.tables import keep_day, read_table, scan_lookback
+from moorline.sources.tables import append_fixes, keep_day, read_table, scan_lookback
 from moorline.sources.workspace import scratch_location, scratch_table_name
 
 # Parameters of the standard runs.
@@ -169,7 +170,16 @@ def clean_fixes_for_day(spark, tables_dir, day=LOAD_DAY):
     """Daily cleaning of day D into a fresh clean table; returns the stored day."""
     name = scratch_table_name("clean_fixes")
     location = scratch_location(spark, name)
-    return run_clean_day(fixes(spark, tables_dir), name, day, MAX_BIAS_M, location)
+    return run_clean_day(fixes(spark, tables_dir), name, day, MAX_BIAS_M, location).select(
+        *CLEAN_COLUMNS)
+
+
+def stored_history(spark, tables_dir):
+    """The full-history clean table, written once by day."""
+    name = scratch_table_name("clean_fixes")
+    clean = clean_history(spark, tables_dir).select(*STORED_COLUMNS)
+    append_fixes(clean, name, scratch_location(spark, name))
+    return spark.table(name)
 
 
 def repairs_by_day(spark, tables_dir):
@@ -227,7 +237,7 @@ def speed_stays_by_threshold(spark, tables_dir):
 
 def speed_stays_for_day(spark, tables_dir, day=LOAD_DAY):
     """Daily speed-stay job for day D into a fresh stay table; returns the stored rows."""
-    stays = speed_stays_day(clean_history(spark, tables_dir), day, MAX_SPEED_MPS, MIN_DURATION_S)
+    stays = speed_stays_day(stored_history(spark, tables_dir), day, MAX_SPEED_MPS, MIN_DURATION_S)
     name = scratch_table_name("speed_stays")
     store_daily_stays(stays, name, day, MAX_SPEED_MPS, scratch_location(spark, name))
     return spark.table(name).select(*SPEED_STAY_COLUMNS)
@@ -277,7 +287,7 @@ def radius_stays_by_threshold(spark, tables_dir):
 
 def radius_stays_for_day(spark, tables_dir, day=LOAD_DAY):
     """Daily radius-stay job for day D into a fresh stay table; returns the stored rows."""
-    stays = radius_stays_day(clean_history(spark, tables_dir), day, RADIUS_M, MIN_DURATION_S,
+    stays = radius_stays_day(stored_history(spark, tables_dir), day, RADIUS_M, MIN_DURATION_S,
                              SKIP_SIZE)
     name = scratch_table_name("radius_stays")
     store_daily_stays(stays, name, day, RADIUS_M, scratch_location(spark, name))

@@ -109,7 +109,9 @@ def append_fixes(df: DataFrame, table: str, location: str | None = None) -> None
 
     Columns are matched by name; existing partitions are never rewritten.
     """
-    writer = df.write.format("parquet").mode("append").partitionBy("pday")
+    # Gather each day's rows first, so that not every task writes a file into every day.
+    gathered = df.hint("rebalance", F.col("pday"))
+    writer = gathered.write.format("parquet").mode("append").partitionBy("pday")
     if location:
         writer = writer.option("path", location)
     writer.saveAsTable(table)

@@ -25,7 +25,8 @@ from moorline.operators.voyages import DAY_S
 
 LATE_AFTER_S = 6 * 3600
 AHEAD_LIMIT_S = 300
-WATERMARK_DELAY_S = LATE_AFTER_S + AHEAD_LIMIT_S
+# Spark also drops reports at the watermark itself, hence the extra second.
+WATERMARK_DELAY_S = LATE_AFTER_S + AHEAD_LIMIT_S + 1
 
 
 def arrival_lag():
@@ -97,6 +98,13 @@ def read_batches(spark, path: str, columns) -> DataFrame:
 SESSION_COLUMNS = ["mmsi", "session_start", "session_end", "n_fixes"]
 
 
+def start_set_aside(reports: DataFrame, path: str, checkpoint_root: str, trigger):
+    """Start the query that stores the reports which no detector uses, with the reason."""
+    writer = (set_aside(reports).writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", f"{checkpoint_root}/set_aside"))
+    return trigger(writer).start(path)
+
+
 def start_voyage_sessions(reports: DataFrame, sessions_path: str, aside_path: str,
                           checkpoint_root: str, available_now: bool = True,
                           processing_time: str = "1 minute"):
@@ -111,8 +119,4 @@ def start_voyage_sessions(reports: DataFrame, sessions_path: str, aside_path: st
         .option("checkpointLocation", f"{root}/sessions")
         .foreachBatch(batch_folder_writer(sessions_path, F.col("mmsi").isNotNull()))
     ).start()
-    aside = trigger(
-        set_aside(reports).writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", f"{root}/set_aside")
-    ).start(aside_path)
-    return sessions, aside
+    return sessions, start_set_aside(reports, aside_path, root, trigger)

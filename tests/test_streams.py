@@ -63,6 +63,10 @@ def run(spark, base, start):
         assert q.exception() is None
 
 
+def speed_stays_into(stream, base):
+    return start_speed_stays(stream, f"{base}/stays", f"{base}/aside", f"{base}/ckpt")
+
+
 def timely(spark, rows):
     df = spark.createDataFrame(rows, AIS_SCHEMA)
     lag = F.col("sys_timestamp") - F.col("epoch_s")
@@ -82,10 +86,38 @@ def test_stream_sessions_match_batch_voyages(spark):
 
 def test_stream_speed_stays_match_batch(spark):
     rows = made_up_reports()
-    base = replay(spark, rows, lambda s, b: (start_speed_stays(s, f"{b}/stays", f"{b}/ckpt"),))
+    base = replay(spark, rows, speed_stays_into)
     got = spark.read.parquet(f"{base}/stays")
     expected = speed_stays(timely(spark, rows), 5.0, 1800).drop("stay_id")
     cols = expected.columns
     assert got.select(*cols).exceptAll(expected).count() == 0
     assert expected.exceptAll(got.select(*cols)).count() == 0
     assert got.count() == 3
+    aside = spark.read.parquet(f"{base}/aside")
+    assert sorted(r.reason for r in aside.collect()) == [
+        "clock_ahead", "late", "no_vessel_id", "no_vessel_id"]
+
+
+def test_report_at_the_lateness_limit_is_used(spark):
+    """Six hours late, after another report came from a clock 300 s ahead."""
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    late = report(1, 100000, 10.0, 20.0, 21600)
+    waves = [[report(2, 121900, 0.0, 0.0, -300)],
+             [late, report(1, 102000, 10.0, 20.0, 19600)], [report(None, END_OF_INPUT, None, None, 0)]]
+    for k, rows in enumerate(waves):
+        spark.createDataFrame(rows, AIS_SCHEMA).write.parquet(f"{base}/in/w{k}")
+        run(spark, base, speed_stays_into)
+    run(spark, base, speed_stays_into)
+    stays = spark.read.parquet(f"{base}/stays").where("mmsi = 1").collect()
+    assert [(r.stay_start_time, r.stay_end_time) for r in stays] == [(100000, 102000)]
+
+
+def test_silence_alone_closes_no_run(spark):
+    """Twelve years without a report of the vessel, while others go on."""
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    later = 12 * 365 * 86400
+    for k, rows in enumerate([[report(1, 1000, 1.0, 1.0), report(1, 9000, 1.0, 1.0)],
+                              [report(2, later, 5.0, 5.0)], [report(2, later + 90000, 5.0, 5.0)]]):
+        spark.createDataFrame(rows, AIS_SCHEMA).write.parquet(f"{base}/in/w{k}")
+        run(spark, base, speed_stays_into)
+    assert spark.read.schema("mmsi long").parquet(f"{base}/stays").where("mmsi = 1").count() == 0
