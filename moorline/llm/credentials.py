@@ -71,6 +71,7 @@ def linked_parts(found: DataFrame, key: str, reach: int) -> DataFrame:
     both = F.concat("secrets_fixed", "secrets_weak")
     parts = found.where(F.size("secrets_weak") > 0).where(F.exists(
         both, lambda s: _part(s) == "secret") & F.exists(both, lambda s: _part(s) != "secret"))
+    parts = parts.checkpoint()  # few rows, used three times
     weak = (parts.select(key, F.explode("secrets_weak").alias("span")).distinct()
             .withColumn("stretch", F.floor(F.col("span.start") / reach))
             .withColumn("part", _part(F.col("span"))))
