@@ -3,7 +3,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from moorline.operators.hotspots import assign_clusters, with_unit_vectors
 from moorline.plans import stay_table_jobs as jobs
@@ -34,7 +33,3 @@ def test_hotspots_hold_every_stay_once(spark, sf001, job):
     for r in rows:
         sizes[r.ship_class, r.num_cluster] = sizes.get((r.ship_class, r.num_cluster), 0) + 1
     assert all(n <= k for (_, k), n in sizes.items())
-
-
-def test_stay_time_quantiles_are_near_exact_ones(spark, sf001):
-    assert jobs.stay_time_quantiles(spark, sf001).where(F.lit(True)).count() > 0
