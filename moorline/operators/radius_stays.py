@@ -52,18 +52,18 @@ def _distances(lat0, lon0, cos0, lat, lon, radius_m=EARTH_RADIUS_M):
     return 2.0 * radius_m * np.arcsin(np.sqrt(np.minimum(h, 1.0)))
 
 
-def _first_exit(i, phi, lam, radius_m):
-    """Index of the first fix after ``i`` farther than ``radius_m`` from it, or -1.
+def _first_far(phi0, lam0, phi, lam, start, radius_m):
+    """Index of the first fix from ``start`` on farther than ``radius_m`` from a point, or -1.
 
     Distances are computed in growing blocks so that a long stay costs
     O(stay) and a quick exit costs O(1) blocks.
     """
     n = len(phi)
-    cos0 = np.cos(phi[i])
-    start, size = i + 1, 16
+    cos0 = np.cos(phi0)
+    size = 16
     while start < n:
         stop = min(n, start + size)
-        d = _distances(phi[i], lam[i], cos0, phi[start:stop], lam[start:stop])
+        d = _distances(phi0, lam0, cos0, phi[start:stop], lam[start:stop])
         hit = np.flatnonzero(d > radius_m)
         if hit.size:
             return start + int(hit[0])
@@ -71,84 +71,144 @@ def _first_exit(i, phi, lam, radius_m):
     return -1
 
 
+class _OpenStay:
+    """A stay that is certain but has not ended: sums and the last two fixes."""
+
+    def __init__(self, lat, lon, start):
+        self.lat, self.lon, self.start = float(lat), float(lon), int(start)
+        self.phi, self.lam = np.radians(lat), np.radians(lon)
+        self.n, self.sum_lat, self.sum_lon, self.tail = 0, 0.0, 0.0, []
+
+    def add(self, t, lat, lon):
+        self.n += len(t)
+        self.sum_lat += float(lat.sum())
+        self.sum_lon += float(lon.sum())
+        last = zip(t[-2:].tolist(), lat[-2:].tolist(), lon[-2:].tolist())
+        self.tail = [*self.tail, *last][-2:]
+
+    def without_last(self, dropped, end):
+        """The stay with its last ``dropped`` fixes left out of the mean."""
+        n = self.n - dropped
+        if n < 1:
+            return self.lat, self.lon, self.start, end
+        left_out = self.tail[len(self.tail) - dropped:]
+        return ((self.sum_lat - sum(f[1] for f in left_out)) / n,
+                (self.sum_lon - sum(f[2] for f in left_out)) / n, self.start, end)
+
+
+class TrackScan:
+    """Radius stays of one time-ordered track that arrives piece by piece.
+
+    Only fixes from the current anchor on are kept. Once they last longer
+    than the minimum, a stay is certain whatever follows, and sums replace
+    its fixes. Memory is thus bounded by the fixes of one piece and of
+    ``min_duration_s``, however long a ship lies still. ``stays`` collects
+    (latitude, longitude, start, end).
+    """
+
+    def __init__(self, radius_m: float, min_duration_s: float, skip_size: int = 1,
+                 rule: str = "compat"):
+        if rule not in RULES:
+            raise ValueError(f"rule must be one of {RULES}, not {rule!r}")
+        self.radius_m, self.min_duration_s = radius_m, min_duration_s
+        self.skip_size, self.compat = skip_size, rule == "compat"
+        self.stays = []
+        self._kept = (np.empty(0, np.int64), np.empty(0), np.empty(0))
+        self._open = None
+
+    def add(self, t, lat, lon) -> None:
+        """Take the next fixes, which have no missing position."""
+        piece = (np.asarray(t, dtype=np.int64), np.asarray(lat, dtype=np.float64),
+                 np.asarray(lon, dtype=np.float64))
+        if self._open is not None:
+            piece = self._extend_open(*piece)
+        elif len(self._kept[0]):
+            piece = tuple(np.concatenate(pair) for pair in zip(self._kept, piece))
+        self._kept = self._walk(*piece, ended=False)
+
+    def finish(self) -> None:
+        """The track ends here."""
+        if self._open is None:
+            self._walk(*self._kept, ended=True)
+        elif self.compat:
+            # the last fix counts as the exit
+            self.stays.append(self._open.without_last(2, self._open.tail[0][0]))
+        else:
+            self.stays.append(self._open.without_last(0, self._open.tail[-1][0]))
+        self._open = None
+
+    def _extend_open(self, t, lat, lon):
+        """Add fixes to the open stay; returns those from its exit on."""
+        stay = self._open
+        exit_at = _first_far(stay.phi, stay.lam, np.radians(lat), np.radians(lon), 0, self.radius_m)
+        members = len(t) if exit_at < 0 else exit_at
+        stay.add(t[:members], lat[:members], lon[:members])
+        if exit_at >= 0:
+            self.stays.append(stay.without_last(int(self.compat), stay.tail[-1][0]))
+            self._open = None
+        return t[members:], lat[members:], lon[members:]
+
+    def _possible_anchors(self, phi, lam):
+        """For each fix, the first fix from it on that may start a stay.
+
+        With ``skip_size`` 1, no stay starts where the next fix is already
+        outside the radius, which is most of the way for a ship at sea.
+        """
+        n = len(phi)
+        if self.skip_size != 1 or n < 2:
+            return range(n)
+        step = _distances(phi[:-1], lam[:-1], np.cos(phi[:-1]), phi[1:], lam[1:])
+        near = np.append(np.flatnonzero(step <= self.radius_m * (1 + 1e-6)), n - 1)
+        return near[np.searchsorted(near, np.arange(n))].tolist()
+
+    def _walk(self, t, lat, lon, ended):
+        """Follow the anchors as far as their exits are known; returns the fixes still needed."""
+        phi, lam = np.radians(lat), np.radians(lon)
+        n, i = len(t), 0
+        anchors = self._possible_anchors(phi, lam)
+        stop = n - 1 if ended and self.compat else n
+        while i < stop:
+            i = anchors[i]
+            if i >= stop:
+                break
+            j = _first_far(phi[i], lam[i], phi, lam, i + 1, self.radius_m)
+            if j < 0 and not ended:
+                if t[-1] - t[i] > self.min_duration_s and n - 1 - i > self.skip_size:
+                    self._open = _OpenStay(lat[i], lon[i], t[i])
+                    self._open.add(t[i:], lat[i:], lon[i:])
+                    i = n
+                break
+            if j < 0:
+                j = stop
+            if self.compat:
+                found = t[j] - t[i] > self.min_duration_s and j - i != self.skip_size
+                members = slice(i, max(i + 1, j - 1))
+            else:
+                found = t[j - 1] - t[i] > self.min_duration_s and j - i > self.skip_size
+                members = slice(i, j)
+            if found:
+                self.stays.append((float(lat[members].mean()), float(lon[members].mean()),
+                                   int(t[i]), int(t[j - 1])))
+            i = j if found else i + 1
+        return t[i:], lat[i:], lon[i:]
+
+
 def scan_track(t, lat, lon, radius_m: float, min_duration_s: float,
                skip_size: int = 1, rule: str = "compat", anchors_end: int | None = None):
-    """Radius stays of one time-ordered track.
+    """Radius stays of one time-ordered track held in memory.
 
     ``t``, ``lat``, ``lon`` are equal-length arrays already sorted and free of
     missing positions. Returns a list of (latitude, longitude, start, end).
 
     With ``anchors_end`` the arrays are one segment of a longer track plus
-    the first fix of the next segment (at index ``anchors_end``): anchors
-    stop there, and every exit is known to lie at or before it.
+    the first fix of the next segment (at index ``anchors_end``), where
+    every anchor has left its radius.
     """
-    if anchors_end is not None:
-        return _scan_segment(t, lat, lon, radius_m, min_duration_s, skip_size, rule, anchors_end)
-    if rule not in RULES:
-        raise ValueError(f"rule must be one of {RULES}, not {rule!r}")
-    n = len(t)
-    t = np.asarray(t, dtype=np.int64)
-    lat = np.asarray(lat, dtype=np.float64)
-    lon = np.asarray(lon, dtype=np.float64)
-    phi, lam = np.radians(lat), np.radians(lon)
-    stays = []
-    i = 0
-    if rule == "compat":
-        while i < n - 1:
-            j = _first_exit(i, phi, lam, radius_m)
-            if j < 0:
-                j = n - 1
-            if t[j] - t[i] > min_duration_s and j - i != skip_size:
-                if j - 1 > i:
-                    clat, clon = float(lat[i:j - 1].mean()), float(lon[i:j - 1].mean())
-                else:
-                    clat, clon = float(lat[i]), float(lon[i])
-                stays.append((clat, clon, int(t[i]), int(t[j - 1])))
-                i = j
-            else:
-                i += 1
-    else:
-        while i < n:
-            j = _first_exit(i, phi, lam, radius_m)
-            if j < 0:
-                j = n
-            if t[j - 1] - t[i] > min_duration_s and j - i > skip_size:
-                stays.append((float(lat[i:j].mean()), float(lon[i:j].mean()),
-                              int(t[i]), int(t[j - 1])))
-                i = j
-            else:
-                i += 1
-    return stays
-
-
-def _scan_segment(t, lat, lon, radius_m, min_duration_s, skip_size, rule, end):
-    t = np.asarray(t, dtype=np.int64)
-    lat = np.asarray(lat, dtype=np.float64)
-    lon = np.asarray(lon, dtype=np.float64)
-    phi, lam = np.radians(lat), np.radians(lon)
-    stays = []
-    i = 0
-    while i < end:
-        j = _first_exit(i, phi, lam, radius_m)
-        if j < 0 or j > end:
-            raise ValueError("a segment's exit lies beyond the next segment's first fix")
-        if rule == "compat":
-            ok = t[j] - t[i] > min_duration_s and j - i != skip_size
-            if ok:
-                if j - 1 > i:
-                    clat, clon = float(lat[i:j - 1].mean()), float(lon[i:j - 1].mean())
-                else:
-                    clat, clon = float(lat[i]), float(lon[i])
-        else:
-            ok = t[j - 1] - t[i] > min_duration_s and j - i > skip_size
-            if ok:
-                clat, clon = float(lat[i:j].mean()), float(lon[i:j].mean())
-        if ok:
-            stays.append((clat, clon, int(t[i]), int(t[j - 1])))
-            i = j
-        else:
-            i += 1
-    return stays
+    scan = TrackScan(radius_m, min_duration_s, skip_size, rule)
+    scan.add(t, lat, lon)
+    if anchors_end is None:
+        scan.finish()
+    return scan.stays
 
 
 def _clean_arrays(t, lat, lon):
@@ -267,44 +327,60 @@ def _segment_rows(hot: DataFrame, jump_m: float) -> DataFrame:
                 F.struct((F.col("_seg") - 1).alias("s"), F.lit(True).alias("look"))),
     ).otherwise(F.array(F.struct(F.col("_seg").alias("s"), F.lit(False).alias("look"))))
     return rows.withColumn("_c", F.explode(copies)).select(
-        "mmsi", "ship_type", "_ord", "epoch_s", "_lat", "_lon",
+        "mmsi", "ship_type", F.col("_tseq").alias("_ord"), "epoch_s", "_lat", "_lon",
         F.col("_c.s").alias("_seg"), F.col("_c.look").alias("_look"))
 
 
-def _scan_rows(pdf: pd.DataFrame, radii, min_duration_s, skip_size, rule, by_segment: bool):
-    """Radius stays of complete tracks (or segments) held in ``pdf``, which is
-    sorted by track, segment and order."""
-    n = len(pdf)
-    cols = [f.name for f in _TRACK_STAY_SCHEMA.fields]
-    if n == 0:
-        return pd.DataFrame(columns=cols)
-    mm = pdf["mmsi"].to_numpy()
-    st = pdf["ship_type"].astype("float64").fillna(-1e18).to_numpy()
-    change = np.r_[True, (mm[1:] != mm[:-1]) | (st[1:] != st[:-1])]
-    if by_segment:
-        sg = pdf["_seg"].to_numpy()
-        change |= np.r_[True, sg[1:] != sg[:-1]]
-    starts = np.flatnonzero(change)
-    stops = np.r_[starts[1:], n]
-    t = pdf["epoch_s"].to_numpy(np.int64)
-    la = pdf["_lat"].to_numpy(np.float64)
-    lo = pdf["_lon"].to_numpy(np.float64)
-    look = pdf["_look"].to_numpy(bool) if by_segment else np.zeros(n, bool)
-    types = pdf["ship_type"].to_numpy()
-    rows = []
-    for a, b in zip(starts, stops):
-        hits = np.flatnonzero(look[a:b])
-        end = int(hits[0]) if hits.size else None
-        for r in radii:
-            for clat, clon, s0, e in scan_track(t[a:b], la[a:b], lo[a:b], r, min_duration_s,
-                                                skip_size, rule, end):
-                rows.append((mm[a], types[a], clat, clon, s0, e, r))
-    out = pd.DataFrame(rows, columns=cols)
+def _stay_rows(mmsi, ship_type, scans):
+    return [(mmsi, ship_type, *stay, scan.radius_m) for scan in scans for stay in scan.stays]
+
+
+def _stay_frame(rows) -> pd.DataFrame:
+    out = pd.DataFrame(rows, columns=_TRACK_STAY_SCHEMA.names)
     out["ship_type"] = pd.array([None if pd.isna(v) else int(v) for v in out["ship_type"]],
                                 dtype="Int32")
     return out
 
 
+def _scan_segments(batches, new_scans, skip_size):
+    """Radius stays of segments sorted by track, segment and order.
+
+    A segment may continue in the next batch; its scans carry on there.
+    ``new_scans`` makes one :class:`TrackScan` per radius.
+    """
+    keys = ["mmsi", "ship_type", "_seg"]
+    key, scans, followed = None, [], True
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        rows = []
+        marks = pdf[keys].astype("float64").fillna(-1e18).to_numpy()
+        starts = np.r_[0, np.flatnonzero(np.any(marks[1:] != marks[:-1], axis=1)) + 1]
+        stops = np.r_[starts[1:], len(pdf)]
+        t, lat, lon = (pdf[c].to_numpy() for c in ("epoch_s", "_lat", "_lon"))
+        look, mmsi, types = (pdf[c].to_numpy() for c in ("_look", "mmsi", "ship_type"))
+        for a, b in zip(starts.tolist(), stops.tolist()):
+            if key is None or tuple(marks[a]) != key[0]:
+                if not followed:
+                    for scan in scans:
+                        scan.finish()
+                if scans:
+                    rows += _stay_rows(*key[1], scans)
+                key, scans, followed = (tuple(marks[a]), (mmsi[a], types[a])), [], True
+                if b - a == 2 and look[b - 1] and skip_size == 1:
+                    continue  # one fix, left at once
+                scans = new_scans()
+            for scan in scans:
+                scan.add(t[a:b], lat[a:b], lon[a:b])
+            followed = bool(look[b - 1])
+        yield _stay_frame(rows)
+    if not followed:
+        for scan in scans:
+            scan.finish()
+    if scans:
+        yield _stay_frame(_stay_rows(*key[1], scans))
+
+
 def radius_stays_of_fixes(fixes: DataFrame, radii, min_duration_s: float, skip_size: int = 1,
                           rule: str = "compat", lat: str = "latitude_clean",
                           lon: str = "longitude_clean", order_col: str = "fix_seq") -> DataFrame:
@@ -317,8 +393,8 @@ def radius_stays_of_fixes(fixes: DataFrame, radii, min_duration_s: float, skip_s
     Tracks of block-split vessels (``_block_split``) are cut into segments
     (see :func:`_segment_rows`) that are spread over tasks by a shuffle on
     ``(mmsi, ship_type, segment)``, sorted within each task and scanned
-    batch by batch, so no task holds a whole long track. Each radius reuses
-    the sorted arrays, and ``threshold`` records the radius.
+    batch by batch, so no task holds a whole long track or a whole long stay.
+    ``threshold`` records the radius.
     """
     radii = [float(r) for r in (radii if isinstance(radii, (list, tuple)) else [radii])]
     if rule not in RULES:
@@ -331,9 +407,16 @@ def radius_stays_of_fixes(fixes: DataFrame, radii, min_duration_s: float, skip_s
     )
     cold = pts.where(~F.col("_block_split")) if split else pts
 
+    def new_scans():
+        return [TrackScan(r, min_duration_s, skip_size, rule) for r in radii]
+
     def scan_track_group(pdf):
         pdf = pdf.sort_values("_ord", kind="mergesort")
-        return _scan_rows(pdf, radii, min_duration_s, skip_size, rule, by_segment=False)
+        scans = new_scans()
+        for scan in scans:
+            scan.add(pdf["epoch_s"], pdf["_lat"], pdf["_lon"])
+            scan.finish()
+        return _stay_frame(_stay_rows(pdf["mmsi"].iloc[0], pdf["ship_type"].iloc[0], scans))
 
     found = cold.select("mmsi", "ship_type", "_ord", "epoch_s", "_lat", "_lon") \
         .groupBy("mmsi", "ship_type").applyInPandas(scan_track_group, _TRACK_STAY_SCHEMA)
@@ -344,24 +427,12 @@ def radius_stays_of_fixes(fixes: DataFrame, radii, min_duration_s: float, skip_s
         ordered = segs.repartition(*keys).sortWithinPartitions(*keys, "_ord")
 
         def scan_batches(batches):
-            carry = None
-            for pdf in batches:
-                if carry is not None:
-                    pdf = pd.concat([carry, pdf], ignore_index=True)
-                if pdf.empty:
-                    continue
-                key = pdf[keys].astype("float64").fillna(-1e18).to_numpy()
-                diff = np.flatnonzero(np.any(key[1:] != key[:-1], axis=1)) + 1
-                last = int(diff[-1]) if diff.size else 0
-                done, carry = pdf.iloc[:last], pdf.iloc[last:].reset_index(drop=True)
-                if len(done):
-                    yield _scan_rows(done, radii, min_duration_s, skip_size, rule, True)
-            if carry is not None and len(carry):
-                yield _scan_rows(carry, radii, min_duration_s, skip_size, rule, True)
+            return _scan_segments(batches, new_scans, skip_size)
 
         found = found.unionByName(ordered.mapInPandas(scan_batches, _TRACK_STAY_SCHEMA))
     return found.select(
         "mmsi",
+        "ship_type",
         ship_class("ship_type").alias("ship_class"),
         "latitude_clean", "longitude_clean", "stay_start_time", "stay_end_time",
         (F.col("stay_end_time") - F.col("stay_start_time")).alias("stay_time"),

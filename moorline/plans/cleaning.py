@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moorline.functions.positions import with_valid_positions
@@ -128,6 +128,22 @@ def stored_tracks(clean: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     return _mark(cold, False).unionByName(_mark(_fixed(hot), True))
 
 
+def numbered_tracks(fixes: DataFrame, order, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Fixes of ``(mmsi, ship_type)`` tracks with ``fix_seq`` in the given order.
+
+    ``order`` begins with the event time. Vessels with more than
+    ``block_rows`` fixes are split, and each of their blocks is numbered alone.
+    """
+    def numbered(df, *block):
+        w = Window.partitionBy("mmsi", "ship_type", *block).orderBy(*order)
+        return df.withColumn("fix_seq", F.row_number().over(w).cast("long"))
+
+    cold, hot = split_hot(fixes, block_rows)
+    if hot is None:
+        return _mark(numbered(cold), False)
+    return _mark(numbered(cold), False).unionByName(_mark(_fixed(numbered(hot, "blk")), True))
+
+
 def smoothed_fixes(fixes: DataFrame, gap_s: int = DAY_S, half_width: int = HALF_WIDTH,
                    passes: int = PASSES, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Segmented fixes with ``lat_mean``/``lon_mean``, ``lat_median``/``lon_median``

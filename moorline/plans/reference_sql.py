@@ -22,6 +22,8 @@ _VALID = (
 _TRACK_ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in ["epoch_s"] + [
     c for c in AIS_COLUMNS if c != "epoch_s"])
 _AIS = ", ".join(AIS_COLUMNS)
+_TRIMMED_AIS = ", ".join(
+    f"nullif(trim({c}, ' '), '')" if c in ("eta", "destid", "srcid") else c for c in AIS_COLUMNS)
 
 
 def _pday(t: str = "epoch_s") -> str:
@@ -406,7 +408,7 @@ SELECT DISTINCT {_parsed_fields(True)}
 FROM checked WHERE reason IS NULL)
 SELECT {_AIS} FROM ais_fixes
 UNION ALL
-(SELECT {_AIS} FROM p EXCEPT SELECT {_AIS} FROM ais_fixes)"""
+(SELECT {_AIS} FROM p EXCEPT SELECT {_TRIMMED_AIS} FROM ais_fixes)"""
 
 REPORT_FILE_LINES = """
 SELECT path, CASE WHEN ends_with(line, chr(13)) THEN line[1:length(line) - 1] ELSE line END AS line

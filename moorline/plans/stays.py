@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moorline.functions.geo import haversine_m
@@ -72,6 +72,28 @@ def track_legs(fixes: DataFrame, lat: str = CLEAN[0], lon: str = CLEAN[1]) -> Da
     return cold_legs.unionByName(hot_legs)
 
 
+def steps_within_voyages(clean: DataFrame) -> DataFrame:
+    """Every fix with a clean position and the next one of its voyage:
+    ``next_epoch_s``, ``next_latitude``, ``next_longitude``, NULL at the voyage's last fix."""
+    cold, hot = _split(clean, *CLEAN)
+
+    def with_next(df, keys, order):
+        w = Window.partitionBy(*keys).orderBy(order)
+        return df.select(
+            "mmsi", "voyage_start", "epoch_s", *CLEAN,
+            F.lead("epoch_s").over(w).alias("next_epoch_s"),
+            F.lead(CLEAN[0]).over(w).alias("next_latitude"),
+            F.lead(CLEAN[1]).over(w).alias("next_longitude"),
+            *(["_halo"] if "_halo" in df.columns else []))
+
+    steps = with_next(cold, ("mmsi", "voyage_start"), "fix_seq")
+    if hot is None:
+        return steps
+    blocks = with_halo(renumber(hot, "fix_seq", "_vseq"), "_vseq", 0, 1)
+    hot_steps = with_next(blocks, ("mmsi", "blk", "voyage_start"), "_vseq")
+    return steps.unionByName(hot_steps.where(~F.col("_halo")).drop("_halo"))
+
+
 def track_runs(fixes: DataFrame, max_speed_mps, lat: str = CLEAN[0],
                lon: str = CLEAN[1]) -> DataFrame:
     """Fixes with a position labelled slow or not (per threshold when
@@ -103,13 +125,16 @@ def track_runs(fixes: DataFrame, max_speed_mps, lat: str = CLEAN[0],
 
 
 def clean_speed_stays(clean: DataFrame, max_speed_mps, min_duration_s: int,
-                      lat: str = CLEAN[0], lon: str = CLEAN[1]) -> DataFrame:
+                      lat: str = CLEAN[0], lon: str = CLEAN[1],
+                      with_size: bool = False) -> DataFrame:
     """Speed stays of fixes with ``fix_seq`` (fixes without a position are skipped).
 
     ``max_speed_mps`` may be a list of thresholds; all are found in one pass.
+    ``with_size`` adds ``n_fixes``, the fixes of each stay.
     """
     runs = track_runs(clean, max_speed_mps, lat, lon)
-    return reduce_slow_runs(runs, min_duration_s, lat, lon).select(*SPEED_STAY_COLUMNS)
+    return reduce_slow_runs(runs, min_duration_s, lat, lon).select(
+        *SPEED_STAY_COLUMNS, *(["n_fixes"] if with_size else []))
 
 
 def daily_distance(clean: DataFrame) -> DataFrame:

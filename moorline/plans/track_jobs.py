@@ -17,11 +17,12 @@ from moorline.functions.positions import with_valid_positions
 from moorline.functions.ship import with_ship_class
 from moorline.functions.timecols import local_day
 from moorline.operators import smoothing, speed_stays as speed, voyages
-from moorline.operators.radius_stays import pack_tracks
+from moorline.operators.radius_stays import pack_tracks, radius_stays_of_fixes
 from moorline.plans.cleaning import (
     CLEAN_COLUMNS,
     STORED_COLUMNS,
     clean_fixes,
+    numbered_tracks,
     run_clean_day,
     segmented_fixes,
     segmented_parts,
@@ -294,6 +295,28 @@ def radius_stays_for_day(spark, tables_dir, day=LOAD_DAY):
     return spark.table(name).select(*RADIUS_STAY_COLUMNS)
 
 
+def share_of_a_task(fixes: DataFrame) -> int:
+    """How many fixes each task would hold if all were spread evenly.
+
+    A vessel with more is worth splitting, and there can be no more such
+    vessels or blocks than a small multiple of the number of tasks.
+    """
+    return max(1, fixes.count() // fixes.sparkSession.sparkContext.defaultParallelism)
+
+
+def harbour_radius_stays(spark, tables_dir):
+    """Radius stays of a harbour's craft, one of which holds a large share of all fixes.
+
+    Tracks longer than a task's share are cut at long jumps and shared out.
+    """
+    valid = with_valid_positions(read_table(spark, tables_dir, "harbour_fixes")).where(
+        F.col("latitude").isNotNull())
+    tracks = numbered_tracks(valid, ("epoch_s", "latitude", "longitude"), share_of_a_task(valid))
+    stays = radius_stays_of_fixes(tracks, RADIUS_M, MIN_DURATION_S, SKIP_SIZE, lat="latitude",
+                                  lon="longitude")
+    return stays.select("mmsi", "ship_type", *RADIUS_STAY_COLUMNS[1:])
+
+
 def midnight_crossings(spark, tables_dir):
     """Per local start day: radius stays, those ending on a later day, the longest."""
     stays = radius_stays_history(spark, tables_dir)

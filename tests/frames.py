@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("ais_fixes", "report_lines", "packed_tracks", "stay_points")
+TABLES = ("ais_fixes", "report_lines", "packed_tracks", "stay_points", "harbour_fixes")
 
 
 def data_dir(sf: str) -> str:

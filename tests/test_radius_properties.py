@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from moorline.functions.geo import EARTH_RADIUS_M
-from moorline.operators.radius_stays import scan_track
+from moorline.operators.radius_stays import TrackScan, scan_track
 
 RADIUS = 50.0
 MIN_S = 300
@@ -93,3 +93,25 @@ def test_cutting_at_long_jumps_changes_nothing(walk, rule):
         pieces += scan_track(t[a:stop], lat[a:stop], lon[a:stop], RADIUS, MIN_S, 1, rule,
                              None if last else b - a)
     assert _close(pieces, whole)
+
+
+@settings(max_examples=150, deadline=None)
+@given(steps, st.sampled_from(["compat", "strict"]), st.integers(1, 9))
+def test_track_in_pieces_gives_the_same_stays(walk, rule, size):
+    t, pts = _track(walk)
+    lat, lon = [p[0] for p in pts], [p[1] for p in pts]
+    scan = TrackScan(RADIUS, MIN_S, 1, rule)
+    for a in range(0, len(t), size):
+        scan.add(t[a:a + size], lat[a:a + size], lon[a:a + size])
+    scan.finish()
+    assert _close(scan.stays, naive(t, pts, rule))
+
+
+def test_long_stay_keeps_few_fixes_in_memory():
+    scan = TrackScan(RADIUS, MIN_S)
+    for hour in range(100):
+        t = np.arange(hour * 3600, (hour + 1) * 3600)
+        scan.add(t, np.full(3600, 10.0), np.full(3600, 20.0))
+        assert len(scan._kept[0]) == 0
+    scan.finish()
+    assert [s[2:] for s in scan.stays] == [(0, 359998)]

@@ -12,6 +12,8 @@ from moorline.plans import (
     stay_table_jobs,
     storage_jobs,
     track_jobs,
+    traffic_jobs,
+    traffic_sql,
 )
 
 CASES = {
@@ -51,6 +53,11 @@ CASES = {
     "stay_partitions": (storage_jobs.stay_partitions_replaced, sql.STAY_PARTITIONS_REPLACED),
     "parsed": (ingest_jobs.parsed_reports, sql.PARSED_REPORTS),
     "quarantine": (ingest_jobs.quarantined_lines, sql.QUARANTINED_LINES),
+    "trips": (traffic_jobs.trips_history, traffic_sql.TRIPS_BETWEEN_STOPS),
+    "hourly_positions": (traffic_jobs.hourly_positions, traffic_sql.HOURLY_POSITIONS),
+    "berth_occupancy": (traffic_jobs.hourly_berth_occupancy, traffic_sql.HOURLY_BERTH_OCCUPANCY),
+    "voyage_gaps": (traffic_jobs.voyage_gap_sensitivity, traffic_sql.VOYAGE_GAP_SENSITIVITY),
+    "harbour_stays": (track_jobs.harbour_radius_stays, traffic_sql.HARBOUR_RADIUS_STAYS),
     "merged": (ingest_jobs.merged_reports, sql.MERGED_REPORTS),
 }
 
