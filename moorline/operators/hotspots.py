@@ -14,7 +14,6 @@ small thread pool, so small classes do not wait behind large ones.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -77,10 +76,8 @@ def assign_clusters(points: DataFrame, k: int, max_iter: int = MAX_ITER, seed: i
     centres = labelled.groupBy(*by, "cluster").agg(
         F.avg("x").alias("cx"), F.avg("y").alias("cy"), F.avg("z").alias("cz")
     )
-    if not by:
-        # at most k rows: safe to broadcast whatever the input size
-        centres = F.broadcast(centres)
-    return labelled.join(centres, [*by, "cluster"])
+    # at most k rows, or k for each ship class: small whatever the input size
+    return labelled.join(F.broadcast(centres), [*by, "cluster"])
 
 
 def with_cluster_error(assigned: DataFrame) -> DataFrame:
@@ -123,22 +120,25 @@ def summarize_clusters(assigned: DataFrame, by=()) -> DataFrame:
     )
 
 
-def locate_centers(summary: DataFrame, day, window_size: int, k: int,
+def locate_centers(summary: DataFrame, day, window_size: int, k: int | None = None,
                    ship_class_col: str = "ship_class") -> DataFrame:
     """Centres in degrees with the run's day, window size, class, k and an id.
 
     Clusters are renumbered by centre position so that ids do not depend on
     MLlib's arbitrary numbering; the id hashes the class with the run's
-    parameters, so it is distinct across classes.
+    parameters, so it is distinct across classes. Without ``k``, ``summary``
+    has it for each row in ``num_cluster``.
     """
+    if k is not None:
+        summary = summary.withColumn("num_cluster", F.lit(int(k)))
     lat, lon = degrees_from_unit_vector("cx", "cy", "cz")
     rank = F.row_number().over(
-        Window.partitionBy(ship_class_col).orderBy("cx", "cy", "cz")
+        Window.partitionBy(ship_class_col, "num_cluster").orderBy("cx", "cy", "cz")
     )
     day_col = F.lit(str(day)).cast("date")
     return summary.select(
         F.col(ship_class_col).cast("int").alias("ship_class"),
-        F.lit(int(k)).alias("num_cluster"),
+        "num_cluster",
         lat.alias("center_latitude"),
         lon.alias("center_longitude"),
         F.col("center_point_num").cast("long").alias("center_point_num"),
@@ -168,51 +168,66 @@ def distinct_points_by_class(points: DataFrame, ship_class_col: str = "ship_clas
     return {r[0]: int(r[1]) for r in rows}
 
 
-def _fit_one(points: DataFrame, cls, k: int, max_iter: int, seed: int):
-    one = points.where(F.col("ship_class") == F.lit(cls))
-    assigned = assign_clusters(one, k, max_iter, seed, distinct_points=k)
-    summary = summarize_clusters(with_cluster_error(assigned)).withColumn("ship_class", F.lit(cls))
-    return summary
+def _fitted_centres(points: DataFrame, k: int, max_iter: int, seed: int) -> list:
+    """The centres of one fit as ``(cluster, (x, y, z))``; one cluster needs no fit."""
+    if k == 1:
+        return [(0, (0.0, 0.0, 0.0))]
+    feats = VectorAssembler(inputCols=["x", "y", "z"], outputCol="_features").transform(points)
+    model = KMeans(k=k, maxIter=max_iter, tol=0.0, seed=seed, featuresCol="_features").fit(feats)
+    return [(i, tuple(map(float, c))) for i, c in enumerate(model.clusterCenters())]
 
 
-def sweep_clusters(stays: DataFrame, ks, day, window_size: int, classes=None,
-                   max_iter: int = MAX_ITER, seed: int = SEED, parallelism: int = 4) -> DataFrame:
+def cluster_classes(stays: DataFrame, ks, classes=None, max_iter: int = MAX_ITER,
+                    seed: int = SEED, parallelism: int = 4) -> DataFrame:
     """A separate clustering for every k and every ship class present.
 
-    Returns hotspot rows (one per non-empty cluster) for all fits, unioned.
-    The input is persisted once for all fits; the small result is written
-    to the checkpoint folder before the input is released, so it does not
-    depend on the cache and survives the loss of an executor.
+    Returns ``ship_class``, ``num_cluster``, ``cluster``, the mean vector
+    ``cx``, ``cy``, ``cz`` of its stays, ``center_point_num`` and
+    ``center_sse``. The fitted centres of all classes make one small table.
+    Two passes over the stays then assign and sum up every fit together. The
+    result is written to the checkpoint folder before the persisted stays
+    are released, so it survives the loss of an executor.
     """
     spark = stays.sparkSession
-    points = with_unit_vectors(stays).select("ship_class", "x", "y", "z")
-    points = points.persist(StorageLevel.MEMORY_AND_DISK)
+    ensure_checkpoint_dir(spark)
+    points = with_unit_vectors(stays).where(F.col("ship_class").isNotNull()).select(
+        "ship_class", "x", "y", "z").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n_distinct = distinct_points_by_class(points)
-        if classes is None:
-            classes = sorted(n_distinct)
-        jobs = [(c, int(k)) for c in classes if n_distinct.get(c) for k in ks]
-        if not jobs:
-            return _empty_hotspots(spark)
+        jobs = [(c, int(k)) for c in sorted(n_distinct if classes is None else classes)
+                if n_distinct.get(c) for k in ks]
 
-        def run(job):
+        def fit(job):
             c, k = job
-            fit_k = min(k, n_distinct[c])
-            return locate_centers(_fit_one(points, c, fit_k, max_iter, seed), day, window_size, k)
+            one = points.where(F.col("ship_class") == F.lit(c))
+            return c, k, _fitted_centres(one, min(k, n_distinct[c]), max_iter, seed)
 
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            parts = list(pool.map(run, jobs))
-        result = reduce(DataFrame.unionByName, parts)
-        ensure_checkpoint_dir(spark)
-        return result.checkpoint(eager=True)
+            fits = spark.createDataFrame(
+                list(pool.map(fit, jobs)),
+                "ship_class int, num_cluster int, "
+                "centres array<struct<cluster int, at struct<x double, y double, z double>>>")
+
+        def distance(c):
+            return F.struct(
+                (F.pow(F.col("x") - c["at"]["x"], 2) + F.pow(F.col("y") - c["at"]["y"], 2)
+                 + F.pow(F.col("z") - c["at"]["z"], 2)).alias("d"), c["cluster"].alias("cluster"))
+
+        keys = ["ship_class", "num_cluster", "cluster"]
+        assigned = points.join(F.broadcast(fits), "ship_class").select(
+            "ship_class", "num_cluster", "x", "y", "z",
+            F.array_min(F.transform("centres", distance))["cluster"].alias("cluster"))
+        means = assigned.groupBy(*keys).agg(
+            F.avg("x").alias("cx"), F.avg("y").alias("cy"), F.avg("z").alias("cz"))
+        # at most k rows for each fit
+        summary = summarize_clusters(assigned.join(F.broadcast(means), keys), keys[:2])
+        return summary.checkpoint(eager=True)
     finally:
         points.unpersist()
 
 
-def _empty_hotspots(spark):
-    schema = (
-        "center_id bigint, ship_class int, num_cluster int, center_latitude double, "
-        "center_longitude double, center_point_num bigint, center_sse double, pday date, "
-        "window_size int"
-    )
-    return spark.createDataFrame([], schema)
+def sweep_clusters(stays: DataFrame, ks, day, window_size: int, classes=None,
+                   max_iter: int = MAX_ITER, seed: int = SEED, parallelism: int = 4) -> DataFrame:
+    """Hotspot rows, one per non-empty cluster, for every k and ship class present."""
+    found = cluster_classes(stays, ks, classes, max_iter, seed, parallelism)
+    return locate_centers(found, day, window_size)

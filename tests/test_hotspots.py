@@ -33,3 +33,15 @@ def test_hotspots_hold_every_stay_once(spark, sf001, job):
     for r in rows:
         sizes[r.ship_class, r.num_cluster] = sizes.get((r.ship_class, r.num_cluster), 0) + 1
     assert all(n <= k for (_, k), n in sizes.items())
+
+
+def test_cost_falls_as_clusters_are_added(spark, sf001):
+    rows = jobs.cost_by_k(spark, sf001).collect()
+    by_class = {}
+    for r in rows:
+        by_class.setdefault(r.ship_class, {})[r.k] = r
+    for fits in by_class.values():
+        assert sorted(fits) == list(jobs.COST_KS)
+        assert len({r.n_stays for r in fits.values()}) == 1
+        assert all(r.n_clusters <= r.k for r in fits.values())
+        assert fits[6].total_sse <= fits[1].total_sse
