@@ -193,23 +193,13 @@ def clean_day(fixes: DataFrame, day, max_bias_m: float, previous: DataFrame | No
     if previous is not None:
         ensure_checkpoint_dir(fixes.sparkSession)
         carry = voyage_carry(previous).checkpoint(eager=True)
-        prev_day = d - dt.timedelta(days=1)
-        first_voyage_reaches = cleaned.groupBy("mmsi").agg(
-            F.max(F.when(F.col("pday") == F.lit(prev_day), F.col("voyage_no"))).alias("_last_prev_voyage")
-        )
+        # rows of day D in the scan's first voyage, where that began the day before
+        under_way = (F.col("voyage_no") == 0) & (local_day("voyage_start") < F.lit(d))
+        carried = F.least("_carried_start", "voyage_start")
         cleaned = (
-            cleaned.join(carry, "mmsi", "left")
-            .join(first_voyage_reaches, "mmsi", "left")
-            .withColumn(
-                "voyage_start",
-                F.when(
-                    (F.col("voyage_no") == 0) & (F.col("_last_prev_voyage") == 0)
-                    & F.col("_carried_start").isNotNull()
-                    & (F.col("_carried_start") < F.col("voyage_start")),
-                    F.col("_carried_start"),
-                ).otherwise(F.col("voyage_start")),
-            )
-            .drop("_carried_start", "_last_prev_voyage")
+            keep_day(cleaned, d).join(carry, "mmsi", "left")
+            .withColumn("voyage_start", F.when(under_way, carried).otherwise(F.col("voyage_start")))
+            .drop("_carried_start")
         )
     return keep_day(cleaned, d)
 
