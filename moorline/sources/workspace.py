@@ -1,8 +1,8 @@
 """Where jobs keep checkpoints and scratch tables.
 
 On a cluster, ``spark.checkpoint.dir`` names a shared folder that every
-executor can reach; it is read from the session. Only when a session has
-none (a local run or a test) is one set, under the warehouse folder.
+executor can reach; it is read from the session, and a cluster without one
+is an error. A local run or a test gets one under the warehouse folder.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(found)
         return spark.sparkContext.getCheckpointDir() or found
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     spark.sparkContext.setCheckpointDir(f"{base}/_checkpoints")
     return spark.sparkContext.getCheckpointDir()
