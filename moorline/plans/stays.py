@@ -133,7 +133,7 @@ def clean_speed_stays(clean: DataFrame, max_speed_mps, min_duration_s: int,
     ``with_size`` adds ``n_fixes``, the fixes of each stay.
     """
     runs = track_runs(clean, max_speed_mps, lat, lon)
-    return reduce_slow_runs(runs, min_duration_s, lat, lon).select(
+    return reduce_slow_runs(runs, min_duration_s, lat, lon, with_size=with_size).select(
         *SPEED_STAY_COLUMNS, *(["n_fixes"] if with_size else []))
 
 
