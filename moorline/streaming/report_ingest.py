@@ -6,32 +6,30 @@ checkpoint which files it has taken, and the Parquet file sink commits
 each micro-batch atomically in its own log, so a restart from the
 checkpoint neither loses nor repeats a file, whether files arrive one by
 one or all at once. Loadable lines go to the fix table partitioned by
-``pday``; the rest go to the quarantine with path, line number and reason.
+``pday``; the rest go to the quarantine with path, line number and reason,
+one folder for each micro-batch. Large files are read in splits.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from moorline.functions.timecols import local_day
-from moorline.sources.reports import lines_of_files, parse_reports, validate_report_lines
+from moorline.sources.reports import number_lines, parse_reports, placed_lines, validate_report_lines
+from moorline.streaming.sessions import batch_folder_writer
 
 
 def report_line_stream(spark: SparkSession, incoming_root: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Numbered lines of files as they appear anywhere under ``incoming_root``."""
+    """Lines of files as they appear anywhere under ``incoming_root``, with their places."""
     reader = (
         spark.readStream.format("text")
-        .option("wholetext", "true")
+        .option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    files = reader.load(incoming_root).select(
-        F.col("_metadata.file_path").alias("file_path"), "value"
-    )
-    return lines_of_files(files, incoming_root)
+    return placed_lines(reader.load(incoming_root), incoming_root)
 
 
 def start_report_ingest(spark: SparkSession, incoming_root: str, fixes_path: str,
@@ -45,23 +43,20 @@ def start_report_ingest(spark: SparkSession, incoming_root: str, fixes_path: str
     """
     lines = report_line_stream(spark, incoming_root, max_files_per_trigger)
     fixes = parse_reports(lines, on_error="skip").withColumn("pday", local_day("epoch_s"))
-    rejected = validate_report_lines(lines)
     root = checkpoint_root.rstrip("/")
 
-    def start(df, path, name, partition_by=()):
-        writer = (
-            df.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", f"{root}/{name}")
-        )
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
+    def start(writer, name):
+        writer = writer.outputMode("append").option("checkpointLocation", f"{root}/{name}")
         writer = writer.trigger(availableNow=True) if available_now else \
             writer.trigger(processingTime=processing_time)
-        return writer.start(path)
+        return writer.start()
 
+    # lines are numbered batch by batch: a file is always taken in one batch
+    rejected = batch_folder_writer(quarantine_path, lambda b: validate_report_lines(number_lines(b)))
     return (
-        start(fixes, fixes_path, "fixes", ["pday"]),
-        start(rejected, quarantine_path, "quarantine"),
+        start(fixes.writeStream.format("parquet").option("path", fixes_path).partitionBy("pday"),
+              "fixes"),
+        start(lines.writeStream.foreachBatch(rejected), "quarantine"),
     )
 
 

@@ -18,6 +18,8 @@ folder if the batch is replayed, so output is exactly once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,16 +78,15 @@ def voyage_sessions(reports: DataFrame, gap_s: int = DAY_S) -> DataFrame:
     )
 
 
-def batch_folder_writer(path: str, keep=None):
-    """A ``foreachBatch`` function writing batch ``n`` to ``<path>/batch=<n>``.
+def batch_folder_writer(path: str, rows_of: Callable[[DataFrame], DataFrame]):
+    """A ``foreachBatch`` function writing ``rows_of(batch)`` to ``<path>/batch=<n>``.
 
     A replayed batch overwrites its own folder, so each result is stored
-    exactly once; ``keep`` filters the batch (a plain batch DataFrame, so
-    nothing is pushed into the streaming plan).
+    exactly once. ``rows_of`` gets a plain batch DataFrame, so nothing of it is
+    pushed into the streaming plan.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch if keep is None else batch.where(keep)
-        rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
+        rows_of(batch).write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
 
     return write
 
@@ -117,6 +118,6 @@ def start_voyage_sessions(reports: DataFrame, sessions_path: str, aside_path: st
     sessions = trigger(
         voyage_sessions(reports).writeStream.outputMode("append")
         .option("checkpointLocation", f"{root}/sessions")
-        .foreachBatch(batch_folder_writer(sessions_path, F.col("mmsi").isNotNull()))
+        .foreachBatch(batch_folder_writer(sessions_path, lambda b: b.where("mmsi IS NOT NULL")))
     ).start()
     return sessions, start_set_aside(reports, aside_path, root, trigger)

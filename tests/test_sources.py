@@ -104,3 +104,21 @@ def test_ingest_loads_each_file_once_across_restarts(spark):
     assert sorted(r.ship_type for r in fixes.collect()) == [30, 52, 52]
     quarantine = spark.read.parquet(f"{base}/quarantine").collect()
     assert sorted(r.reason for r in quarantine) == ["blank", "short"]
+
+
+def test_ingest_numbers_the_lines_of_files_read_in_splits(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    root = f"{base}/incoming"
+    lines = ["short\tline" if n % 7 == 0 else GOOD for n in range(1, 201)]
+    for name in ("a.tsv", "b.tsv"):
+        _write(root, f"2024-03-01/{name}", "\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        ingest_available(spark, root, f"{base}/fixes", f"{base}/quarantine", f"{base}/ckpt")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    rejected = spark.read.parquet(f"{base}/quarantine").collect()
+    assert sorted((r.path, r.line_no) for r in rejected) == [
+        (f"2024-03-01/{name}", n) for name in ("a.tsv", "b.tsv") for n in range(7, 201, 7)]
+    assert read_ingested(spark, f"{base}/fixes").count() == 2 * (200 - 200 // 7)
