@@ -36,10 +36,14 @@ def repeated_seconds(spark: SparkSession, tables_dir: str):
 
     Three aggregation levels (identical rows, vessel-seconds, vessels), each
     pre-aggregated in the task, so the hot vessel id never reaches a single
-    reducer as raw rows.
+    reducer as raw rows. The fields besides vessel and second travel as one
+    64-bit checksum, which is only compared within a vessel's second.
     """
     df = _fixes(spark, tables_dir).where(F.col("mmsi").isNotNull())
-    copies = df.groupBy(*AIS_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    others = [F.col(c) for c in AIS_COLUMNS if c not in ("mmsi", "epoch_s")]
+    # the hash skips NULLs, so each field's own flag tells which one is missing
+    fields = F.xxhash64(*[part for c in others for part in (c.isNull(), c)])
+    copies = df.groupBy("mmsi", "epoch_s", fields.alias("fields")).agg(F.count(F.lit(1)).alias("n"))
     per_second = copies.groupBy("mmsi", "epoch_s").agg(
         F.sum("n").alias("n"), F.sum(F.col("n") - 1).alias("extra")
     )
