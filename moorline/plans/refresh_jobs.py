@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moorline.functions.geo import degrees_from_unit_vector
+from moorline.functions.timecols import with_local_day
 from moorline.operators.hotspots import cluster_classes
 from moorline.plans import track_jobs
 from moorline.plans.cleaning import STORED_COLUMNS, clean_fixes, stored_tracks
@@ -37,13 +38,13 @@ def refresh_hotspots(fixes: DataFrame, delivery: str, k: int = 3) -> DataFrame:
     _stored(validate_report_lines(lines), "quarantine")
 
     merged = scratch_table_name("fixes_merged")
-    fixes.write.format("parquet").option("path", scratch_location(spark, merged)).saveAsTable(merged)
+    append_fixes(with_local_day(fixes), merged, scratch_location(spark, merged))
     delivered = parse_reports(read_report_files(spark, delivery, numbered=False),
                               keep_positions=True)
     merge_reports(spark, merged, delivered)
 
     clean = scratch_table_name("clean_fixes")
-    append_fixes(clean_fixes(spark.table(merged), track_jobs.MAX_BIAS_M).select(*STORED_COLUMNS),
+    append_fixes(clean_fixes(spark.table(merged).drop("pday"), track_jobs.MAX_BIAS_M).select(*STORED_COLUMNS),
                  clean, scratch_location(spark, clean))
     stays = _stored(
         clean_radius_stays(stored_tracks(spark.table(clean)), track_jobs.RADIUS_M,
