@@ -18,6 +18,7 @@ from moorline.functions.ship import with_ship_class
 from moorline.functions.timecols import local_day
 from moorline.operators import smoothing, speed_stays as speed, voyages
 from moorline.operators.radius_stays import pack_tracks, radius_stays_of_fixes
+from moorline.operators.shared_ids import split_shared_ids
 from moorline.plans.cleaning import (
     CLEAN_COLUMNS,
     STORED_COLUMNS,
@@ -267,6 +268,13 @@ def implausible_legs(spark, tables_dir, limit_mps=IMPLAUSIBLE_SPEED_MPS):
     )
 
 
+def ships_of_shared_ids(spark, tables_dir):
+    """Every valid fix with the track of the ship that sent it, so that stays can
+    be found per ship where several use one vessel id."""
+    valid = with_valid_positions(fixes(spark, tables_dir)).where(F.col("latitude").isNotNull())
+    return split_shared_ids(valid.select("mmsi", "ship_type", "epoch_s", "latitude", "longitude"))
+
+
 # --- radius ----------------------------------------------------------------
 
 def packed_fix_tracks(spark, tables_dir):
