@@ -29,6 +29,8 @@ LATE_AFTER_S = 6 * 3600
 AHEAD_LIMIT_S = 300
 # Spark also drops reports at the watermark itself, hence the extra second.
 WATERMARK_DELAY_S = LATE_AFTER_S + AHEAD_LIMIT_S + 1
+# Merges each task's sessions first, so that of a busy vessel only a few rows are shuffled.
+MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
 
 def arrival_lag():
@@ -115,9 +117,17 @@ def start_voyage_sessions(reports: DataFrame, sessions_path: str, aside_path: st
     def trigger(w):
         return w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
 
-    sessions = trigger(
+    writer = trigger(
         voyage_sessions(reports).writeStream.outputMode("append")
         .option("checkpointLocation", f"{root}/sessions")
         .foreachBatch(batch_folder_writer(sessions_path, lambda b: b.where("mmsi IS NOT NULL")))
-    ).start()
+    )
+    # A query keeps the settings it was started with.
+    conf = reports.sparkSession.conf
+    before = conf.get(MERGE_BEFORE_SHUFFLE)
+    conf.set(MERGE_BEFORE_SHUFFLE, "true")
+    try:
+        sessions = writer.start()
+    finally:
+        conf.set(MERGE_BEFORE_SHUFFLE, before)
     return sessions, start_set_aside(reports, aside_path, root, trigger)
