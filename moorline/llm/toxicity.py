@@ -149,7 +149,8 @@ def learn_terms(toxic: list[set[str]], clean: list[set[str]]) -> dict[str, float
         return found | {w + END for w in words if len(w) <= LONGEST}
 
     inside = Counter(b for words in toxic for b in beginnings(words))
-    inside = Counter({b: n for b, n in inside.items() if n >= 3})
+    # in order, so that ties are broken alike in every run
+    inside = Counter({b: n for b, n in sorted(inside.items()) if n >= 3})
     outside = Counter(b for words in clean for b in beginnings(words) if b in inside)
     p, n = len(toxic), len(clean)
     bar = math.log(len(inside) + 1) + 2

@@ -112,3 +112,12 @@ def test_gradients_match_finite_differences():
         down = loss()
         value[place] += 1e-4
         assert slopes[name][place] == pytest.approx((up - down) / 2e-4, abs=1e-5)
+
+
+def test_learned_terms_do_not_depend_on_the_order_of_texts():
+    # made-up words; their endings are equally frequent
+    toxic = [{f"grumbo{end}", f"w{i}"} for i in range(40) for end in ("la", "ri", "tu")]
+    clean = [{f"w{i}", f"v{i}"} for i in range(400)]
+    terms = toxicity.learn_terms(toxic, clean)
+    assert terms
+    assert list(terms.items()) == list(toxicity.learn_terms(toxic[::-1], clean[::-1]).items())
