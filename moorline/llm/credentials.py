@@ -23,12 +23,15 @@ ASSIGNED_VALUE = r"(?i)^(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]
 ACCESS = r"AKIA[A-Z0-9]{12,}+"
 HEX = r"[0-9a-f](?<![0-9a-f][0-9a-f])[0-9a-f]{31,}+"
 
+# Names may carry a prefix, as in DB_USER or private_key, but are no ends of other words.
+NAME_START = r"(?i)(?<![\p{L}\p{N}])"
+
 #: Weak kinds: the part of a credential each stands for, and its pattern.
 WEAK = {
-    "user": ("identifier", r"(?i)\b(?:user(?:name)?|login|client_?id|account)[\"']?\x20?[:=]\x20?"
-                           r"[\"']?[A-Za-z0-9._@-]{3,64}+"),
-    "key": ("secret", r"(?i)\b(?:pwd|pass|key|credential|auth)[\"']?\x20?[:=]\x20?[\"']?"
-                      r"[A-Za-z0-9+/_.=-]{8,}+"),
+    "user": ("identifier", NAME_START + r"(?:user(?:name)?|login|client_?id|account)[\"']?\x20?[:=]"
+                           r"\x20?[\"']?[A-Za-z0-9._@-]{3,64}+"),
+    "key": ("secret", NAME_START + r"(?:pwd|pass|key|credential|auth)[\"']?\x20?[:=]"
+                      r"\x20?[\"']?[A-Za-z0-9+/_.=-]{8,}+"),
     "random": ("secret", r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[a-z0-9+/_=-]*+[A-Z])"
                          r"(?=[A-Z0-9+/_=-]*+[a-z])[A-Za-z0-9+/_=-]{20,}+"),
     "endpoint": ("endpoint", r"(?:https?|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|s3|ftp)://"

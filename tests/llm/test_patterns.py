@@ -101,6 +101,16 @@ def test_weak_parts_need_a_complement_nearby(spark):
     assert kinds == {1: ["user", "key"], 2: [], 3: [], 4: [], 5: ["endpoint", "key"]}
 
 
+def test_names_of_weak_parts_may_have_a_prefix(spark):
+    docs = spark.createDataFrame([
+        (1, "db_user=admin\ndb_pass=s3cretpw9"), (2, "DB_USER=admin\nDB_PWD: s3cretpw9"),
+        (3, "client_login=admin private_key=abcdefgh1"), (4, "superuser=admin monkey=abcdefgh1"),
+    ], "doc_id long, text string")
+    rows = credentials.find_secrets(docs).select("doc_id", "secrets").collect()
+    kinds = {r["doc_id"]: [s["kind"] for s in r["secrets"]] for r in rows}
+    assert kinds == {1: ["user", "key"], 2: ["user", "key"], 3: ["user", "key"], 4: []}
+
+
 def test_masking_merges_overlapping_spans(spark):
     text = "é token=\"" + "0f" * 20 + "\" end"
     found = credentials.find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string"))
