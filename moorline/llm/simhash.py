@@ -202,12 +202,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, blocks
     linked; ``component_id`` is the smallest id that can be reached over links.
     NULL, empty and blank texts have fingerprint 0 and are linked like others.
     Rows with a NULL id take part with the smallest id of their group, or NULL
-    if it has none. An empty table gives an empty result.
+    if it has none. Ids may be of any type that has an order. An empty table
+    gives an empty result.
     """
     prints = with_fingerprint(docs.select(id_col, text_col), shingle, text_col).select(
         id_col, "fingerprint").checkpoint()
-    classes = prints.groupBy("fingerprint").agg(F.min(id_col).alias("node"))
-    roots = connected(links(classes.where(F.col("node").isNotNull()), max_bits, blocks))
-    classes = classes.join(roots, "node", "left").select(
-        "fingerprint", F.coalesce("root", "node").alias("component_id"))
+    classes = prints.groupBy("fingerprint").agg(F.min(id_col).alias("least"))
+    # Fingerprints are the nodes, so that rows without an id link others too.
+    roots = connected(links(classes.select("fingerprint", F.col("fingerprint").alias("node")),
+                            max_bits, blocks))
+    roots = roots.unionByName(roots.select(F.col("root").alias("node"), "root")).distinct()
+    linked = roots.join(classes, F.col("node") == F.col("fingerprint"))
+    smallest = hint_small(linked.groupBy("root").agg(F.min("least").alias("smallest")).checkpoint())
+    linked = roots.join(smallest, "root").select(F.col("node").alias("fingerprint"), "smallest")
+    # The smallest of a group is NULL only if all its ids are, and then so is ``least``.
+    classes = classes.join(linked, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("smallest", "least").alias("component_id"))
     return prints.join(classes, "fingerprint").select(id_col, "fingerprint", "component_id")

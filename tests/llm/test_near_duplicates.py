@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from moorline.llm import simhash
 
@@ -92,3 +93,13 @@ def test_documents_without_words_are_one_group(spark):
     assert len(found) == 6
     assert {(r["doc_id"], r["component_id"]) for r in found} == {(4, 2), (2, 2), (3, 2), (7, 7), (9, 7)}
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_rows_without_an_id_link_others(spark, monkeypatch):
+    # Texts stand for their fingerprints: 0 and 255 differ in 8 bits, 15 lies between them.
+    monkeypatch.setattr(simhash, "with_fingerprint", lambda docs, *_: docs.withColumn(
+        "fingerprint", F.col("text").cast("long")))
+    docs = spark.createDataFrame(
+        [(5, "0"), (None, "15"), (3, "255"), (None, str(2**40 - 1))], "doc_id long, text string")
+    found = {r["fingerprint"]: r["component_id"] for r in simhash.near_duplicates(docs).collect()}
+    assert found == {0: 3, 15: 3, 255: 3, 2**40 - 1: None}
