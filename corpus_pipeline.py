@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moorline.llm import credentials, decontamination, jobs, mixing, simhash, toxicity
-from moorline.llm.common import read_table, words
+from moorline.llm.common import hint_small, read_table, words
 from moorline.sources.workspace import scratch_location
 
 
@@ -25,10 +25,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest id."""
-    groups = simhash.near_duplicates(docs, shingle=4, max_bits=4)
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near copies, one row: the one with the smallest id.
+
+    Ids may repeat or be missing, so rows are told apart by a number of their
+    own. Rows with an id come first; those with the same id are ordered by text.
+    """
+    rows = docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id",
+                   F.xxhash64("text").alias("text"), F.col("_row").alias("row"))
+    groups = simhash.near_duplicates(rows.select(key.alias("_key"), "text"), shingle=4, max_bits=4,
+                                     id_col="_key")
+    others = groups.where(F.col("_key.row") != F.col("component_id.row")).select(
+        F.col("_key.row").alias("_row"))
+    return rows.join(hint_small(others.checkpoint()), "_row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

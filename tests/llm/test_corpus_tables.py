@@ -74,3 +74,15 @@ def test_pipeline_keeps_what_its_stages_promise(spark, odd, empty):
     assert text.startswith("[SECRET] [SECRET] [SECRET] ")
     assert corpus_pipeline.run(spark, odd).count() > 0
     assert corpus_pipeline.run(spark, empty).count() == 0
+
+
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    other = "a wholly different report about cranes and the price of grain in the winter months"
+    third = "nobody has written down how many lamps were lit along the quay that evening in june"
+    docs = spark.createDataFrame([
+        (1, WORDS), (2, WORDS), (2, other), (3, third), (3, third), (None, WORDS),
+        (None, "no id but copied " * 9), (None, "no id but copied " * 9),
+    ], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((str(r["doc_id"]), r["text"]) for r in kept) == [
+        ("1", WORDS), ("2", other), ("3", third), ("None", "no id but copied " * 9)]
