@@ -38,7 +38,11 @@ REPORTING = frozenset((
     "mot", "terme", "dit", "appelé", "wort", "begriff", "sagte", "nannte", "bedeutet",
     "palabra", "término", "dijo", "llamó", "significa",
 ))
-QUOTES = re.compile("[\"“”„«»‘’]")
+# Quotation marks; single ones between letters are apostrophes.
+QUOTES = re.compile(r"[\"“”„«»\n]|(?<![^\W\d_])[‘’‚]|[‘’‚](?![^\W\d_])")
+#: What each mark can close; one that closes nothing opens a quotation if it is in ``OPENING``.
+CLOSES = {'"': '"', "”": "“„", "“": "„", "»": "«", "«": "»", "’": "‘‚", "‘": "‚"}
+OPENING = frozenset("\"“„«»‘‚")
 
 RESULT = "score double, terms array<string>"
 
@@ -49,6 +53,26 @@ def allowed_errors(term: str) -> int:
     return 0 if size < 5 else 1 if size < 9 or not term.endswith(END) else 2
 
 
+def quotations(text: str) -> list[tuple[int, int]]:
+    """Stretches between an opening mark and the one that closes it on the same line."""
+    found: list[tuple[int, int]] = []
+    open_: list[tuple[str, int]] = []
+    for m in QUOTES.finditer(text):
+        mark = m[0]
+        if mark == "\n":
+            open_.clear()
+            continue
+        at = next((i for i in range(len(open_) - 1, -1, -1)
+                   if open_[i][0] in CLOSES.get(mark, "")), None)
+        if at is not None:
+            found.append((open_[at][1], m.start()))
+            del open_[at:]
+        elif mark in OPENING:
+            # A second opening mark of one kind leaves the first without an end.
+            open_ = [o for o in open_ if o[0] != mark] + [(mark, m.end())]
+    return found
+
+
 class Automaton:
     """All Levenshtein automata of a lexicon, run together over its trie.
 
@@ -219,31 +243,22 @@ class ToxicityModel:
         if not hits:
             return 0.0, 0.0, []
         best = dict.fromkeys(hits, 0.0)
-        for i, w in enumerate(words):
-            if w in hits:
-                errors, term = hits[w]
-                worth = (self.near if errors else self.exact)[term]
-                if worth > best[w]:
-                    around = words[max(0, i - CONTEXT):i + CONTEXT + 1]
-                    reported = not REPORTING.isdisjoint(around)
-                    best[w] = max(best[w], worth * (QUOTED if reported else 1.0))
-        if QUOTES.search(lower):
-            for w in hits:
-                if best[w] and self._only_quoted(lower, w):
-                    best[w] *= QUOTED
+        starts = [m.start() for m in WORD.finditer(lower)]
+        uses = [(i, starts[i], w) for i, w in enumerate(words) if w in hits]
+        quoted = quotations(lower)
+        unquoted = {w for _, at, w in uses if not any(a <= at < b for a, b in quoted)}
+        for i, _, w in uses:
+            errors, term = hits[w]
+            worth = (self.near if errors else self.exact)[term]
+            if worth > best[w]:
+                around = words[max(0, i - CONTEXT):i + CONTEXT + 1]
+                reported = not REPORTING.isdisjoint(around)
+                best[w] = max(best[w], worth * (QUOTED if reported else 1.0))
+        for w in hits.keys() - unquoted:
+            best[w] *= QUOTED
         names = sorted({self.terms[hits[w][1]].removesuffix(END) for w in hits if best[w] > 0})
         return sum(best.values()), max(best.values()), names
 
-    @staticmethod
-    def _only_quoted(text: str, word: str) -> bool:
-        """Whether each use of the word stands between quotation marks on its line."""
-        for m in re.finditer(rf"\b{re.escape(word)}\b", text):
-            before = text[max(0, m.start() - 80):m.start()].rpartition("\n")[2]
-            after = text[m.end():m.end() + 80].partition("\n")[0]
-            if not (QUOTES.search(before) and QUOTES.search(after)):
-                return False
-        return True
-
     def score(self, total: float, largest: float) -> float:
         bias, by_total, by_largest = self.weights
         z = bias + by_total * min(total, 20.0) + by_largest * largest

@@ -121,3 +121,17 @@ def test_learned_terms_do_not_depend_on_the_order_of_texts():
     terms = toxicity.learn_terms(toxic, clean)
     assert terms
     assert list(terms.items()) == list(toxicity.learn_terms(toxic[::-1], clean[::-1]).items())
+
+
+# The abusive lines below are made up for these tests.
+def evidence(text):
+    return toxicity.ToxicityModel(["idiot$", "stupid$"], [4.0, 4.0], [3.0, 3.0]).evidence(text)
+
+
+def test_only_terms_inside_a_pair_of_marks_are_quoted():
+    for text in ("you’re an idiot and you’ll regret it", "“a” idiot “b”", "«a» idiot «b»",
+                 '"a" idiot "b"', "“a\nidiot”", "“well” ‘so’ the dogs’ idiot’s"):
+        assert evidence(text)[0] == 4.0, text
+    for text in ("“you idiot”", "„du idiot“", "« quel idiot »", "»du idiot«", '"a" "an idiot"',
+                 "‘you’re an idiot’", "“" + "so " * 60 + "idiot" + " so" * 60 + "”"):
+        assert evidence(text)[0] == 4.0 * toxicity.QUOTED, text
