@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 import re
 import zlib
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -23,6 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\W\d_]+")
+# Digits and symbols that stand for letters inside a word. Hyphens, apostrophes and points
+# are left out, as they join words that are spelled as usual.
+MASK = "0-9*@$!#%&+€_"
+DISGUISED = re.compile(rf"[^\W\d_]+(?:[{MASK}]+[^\W\d_]+)+")
+MASKED = re.compile(f"[{MASK}]")
 END = "$"
 #: Shortest stem that may take any ending.
 STEM = 4
@@ -47,10 +53,14 @@ OPENING = frozenset("\"“„«»‘‚")
 RESULT = "score double, terms array<string>"
 
 
+#: The most typing errors that any term tolerates.
+MOST_ERRORS = 2
+
+
 def allowed_errors(term: str) -> int:
     """Typing errors that a term tolerates: none if short, at most two."""
     size = len(term.removesuffix(END))
-    return 0 if size < 5 else 1 if size < 9 or not term.endswith(END) else 2
+    return 0 if size < 5 else 1 if size < 9 or not term.endswith(END) else MOST_ERRORS
 
 
 def quotations(text: str) -> list[tuple[int, int]]:
@@ -73,6 +83,16 @@ def quotations(text: str) -> list[tuple[int, int]]:
     return found
 
 
+def disguised(text: str) -> list[tuple[int, str]]:
+    """Words with digits or symbols between letters, by place, each of these spelled ``*``.
+
+    The automaton counts each as a wrong letter, so words with more than it ever allows are
+    left out.
+    """
+    found = ((m.start(), MASKED.sub("*", m[0])) for m in DISGUISED.finditer(text))
+    return [(at, w) for at, w in found if w.count("*") <= MOST_ERRORS]
+
+
 class Automaton:
     """All Levenshtein automata of a lexicon, run together over its trie.
 
@@ -239,12 +259,14 @@ class ToxicityModel:
         """The sum of what the terms count, the largest single count, and the terms."""
         lower = (text or "").lower()
         words = WORD.findall(lower)
-        hits = self.hits(words)
+        masked = disguised(lower)
+        hits = self.hits(words + [w for _, w in masked])
         if not hits:
             return 0.0, 0.0, []
         best = dict.fromkeys(hits, 0.0)
         starts = [m.start() for m in WORD.finditer(lower)]
         uses = [(i, starts[i], w) for i, w in enumerate(words) if w in hits]
+        uses += [(bisect_left(starts, at), at, w) for at, w in masked if w in hits]
         quoted = quotations(lower)
         unquoted = {w for _, at, w in uses if not any(a <= at < b for a, b in quoted)}
         for i, _, w in uses:
@@ -313,8 +335,9 @@ def fit(texts: list[str | None], toxic: list[int]) -> ToxicityModel:
     model = ToxicityModel(list(learned), list(learned.values()), [0.0] * len(learned))
     # A misspelled term counts for what labelled texts show, starting from a weak belief in it.
     near = np.tile([[1.0 / len(bad), 0.1 / len(bad)]], (len(learned), 1))
-    for w, y in zip(words, toxic):
-        for term in {t for errors, t in model.hits(list(w)).values() if errors}:
+    for t, w, y in zip(texts, words, toxic):
+        spelled = [*w, *(m for _, m in disguised((t or "").lower()))]
+        for term in {t for errors, t in model.hits(spelled).values() if errors}:
             near[term, 0 if y else 1] += 1 / (len(bad) if y else len(good))
     model.near = [max(0.0, min(e, math.log(a / b))) for e, (a, b) in zip(model.exact, near)]
     x = np.array([model.evidence(t)[:2] for t in texts])

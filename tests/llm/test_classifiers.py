@@ -135,3 +135,10 @@ def test_only_terms_inside_a_pair_of_marks_are_quoted():
     for text in ("“you idiot”", "„du idiot“", "« quel idiot »", "»du idiot«", '"a" "an idiot"',
                  "‘you’re an idiot’", "“" + "so " * 60 + "idiot" + " so" * 60 + "”"):
         assert evidence(text)[0] == 4.0 * toxicity.QUOTED, text
+
+
+def test_digits_and_symbols_in_a_word_count_as_misspelled_letters():
+    for text in ("an id1ot", "so st*pid", "so stup!d", "$ id$ot"):
+        assert evidence(text)[0] == 3.0, text
+    assert evidence("“an id1ot”")[0] == 3.0 * toxicity.QUOTED
+    assert evidence("a1b2c3 id42 st*p")[0] == 0.0
