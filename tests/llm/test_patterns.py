@@ -155,3 +155,22 @@ def test_notices_are_found_despite_changes(spark):
     rows = licenses.find_licenses(docs).collect()
     names = {r["doc_id"]: [x["license"] for x in r["licenses"]] for r in rows}
     assert names == {1: ["Apache-2.0"], 2: [], 3: [], 4: ["GPL-3.0"], 5: ["MIT"]}
+
+
+def test_notices_are_found_inside_lines_and_as_whole_licences(spark):
+    mit, bsd3, bsd2 = (licenses.PASSAGES[n][1] for n in ("MIT", "BSD-3-Clause", "BSD-2-Clause"))
+    lesser, general = licenses.PASSAGES["LGPL-3.0"][3], licenses.PASSAGES["GPL-2.0"][3]
+    cases = [
+        ("Copyright 2020 Foo Corp. Released under the MIT License. See LICENSE.", ["MIT"]),
+        ("code\n// SPDX-License-Identifier: GPL-2.0-or-later\ncode", ["GPL-2.0"]),
+        ("/* SPDX-License-Identifier: MIT */ int x;", ["MIT"]), ("MIT License\n\nCopyright", ["MIT"]),
+        ("intro\n" + mit.replace(", ", ",\n * ") + "\nmore text", ["MIT"]),
+        ("x " * 900 + bsd3, ["BSD-3-Clause"]), (bsd2 + " y" * 900, ["BSD-2-Clause"]),
+        (lesser, ["LGPL-3.0"]), ("a b c " + general.replace(" the ", "\n# the "), ["GPL-2.0"]),
+        ("Unlike others, the MIT License is short, and a driving license is not.", []),
+        ("Text and pictures are licensed under CC BY-SA 4.0 unless noted.", ["CC-BY-SA-4.0"]),
+    ]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")
+    found = {r["doc_id"]: [x["license"] for x in r["licenses"]]
+             for r in licenses.find_licenses(docs).collect()}
+    assert found == {i: names for i, (_, names) in enumerate(cases)}
