@@ -35,36 +35,80 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 class Benchmark:
-    """The windows of a block of items, numbered words, ready to be looked up."""
+    """The windows of a block of items, numbered words, ready to be looked up.
+
+    ``words`` has all items' word numbers, each item ended by a 0; windows and
+    suffixes are places in it, so memory stays in proportion to the block.
+    """
 
     def __init__(self, items: list[tuple[str, str]], window: int):
         tokens = [(name, words_of(text)) for name, text in items]
         tokens = [(name, t) for name, t in tokens if t]
         self.window = window
         self.vocabulary = {w: i + 1 for i, w in enumerate(sorted({w for _, t in tokens for w in t}))}
-        self.shortest = min([window, *(len(t) for _, t in tokens)])
-        holders: dict[tuple[int, ...], set[str]] = {}
-        suffixes: set[tuple[int, ...]] = set()
-        for name, t in tokens:
-            ids = tuple(self.vocabulary[w] for w in t)
-            size = min(window, len(ids))
-            for i in range(len(ids) - size + 1):
-                holders.setdefault(ids[i:i + size], set()).add(name)
-            suffixes.update(ids[i:] for i in range(len(ids) - size + 1))
-        self.windows = sorted(holders)
-        self.items = [sorted(holders[w]) for w in self.windows]
-        self.sizes = np.array([len(w) for w in self.windows], dtype=np.int64)
-        self.low = keys(self.windows, window, 0)
-        self.high = keys(self.windows, window, 0xFFFFFFFF)
-        self.suffixes = sorted(suffixes)
-
-
-def keys(rows: list[tuple[int, ...]], width: int, fill: int) -> np.ndarray:
-    """Word numbers as byte strings that sort like the numbers, padded to ``width``."""
-    table = np.full((len(rows), width), fill, dtype=">u4")
-    for i, r in enumerate(rows):
-        table[i, :len(r)] = r
-    return table.view(f"S{4 * width}").reshape(-1)
+        lengths = np.array([len(t) for _, t in tokens], dtype=np.int64)
+        self.shortest = int(min([window, *lengths]))
+        self.longest = int(max(lengths, default=0))
+        self.names = [name for name, _ in tokens]
+        self.words = np.zeros(int(lengths.sum()) + len(tokens), dtype=np.uint32)
+        ends = np.cumsum(lengths + 1) - 1
+        for (_, t), end in zip(tokens, ends.tolist()):
+            self.words[end - len(t):end] = [self.vocabulary[w] for w in t]
+        end = np.repeat(ends, lengths + 1)
+        item = np.repeat(np.arange(len(tokens)), lengths + 1)
+        size = np.minimum(window, lengths)[item]
+        starts = np.flatnonzero(np.arange(len(self.words)) + size <= end)
+        size = size[starts]
+        low, first, which = np.unique(self._keys(starts, size, 0), return_index=True, return_inverse=True)
+        self.low, self.sizes = low, size[first]
+        self.high = self._keys(starts[first], self.sizes, 0xFFFFFFFF)
+        # The items of window w are holders[bounds[w]:bounds[w + 1]].
+        pairs = np.unique(which.astype(np.int64) * max(1, len(tokens)) + item[starts])
+        self.holders = pairs % max(1, len(tokens))
+        self.bounds = np.searchsorted(pairs // max(1, len(tokens)), np.arange(len(low) + 1))
+        rank = suffix_ranks(self.words, end, self.longest)[starts]
+        self.suffixes = starts[np.unique(rank, return_index=True)[1]]
+        self.ends = end[self.suffixes]
+
+    def _keys(self, starts: np.ndarray, sizes: np.ndarray, fill: int) -> np.ndarray:
+        """Windows as byte strings that sort like their word numbers, padded with ``fill``."""
+        table = np.full((len(starts), self.window), fill, dtype=">u4")
+        for k in range(self.window):
+            inside = sizes > k
+            table[inside, k] = self.words[starts[inside] + k]
+        return table.view(f"S{4 * self.window}").reshape(-1)
+
+    def items_of(self, windows: np.ndarray) -> list[str]:
+        found = [self.holders[self.bounds[w]:self.bounds[w + 1]] for w in windows]
+        return sorted({self.names[i] for i in np.unique(np.concatenate(found))})
+
+
+def suffix_ranks(words: np.ndarray, end: np.ndarray, longest: int) -> np.ndarray:
+    """The order of the suffixes that start at each place and stop at its ``end``.
+
+    Equal suffixes have equal ranks. Each step orders by twice as many words,
+    from the ranks of both halves.
+    """
+    rank, size, count = words.astype(np.int64), 1, 0
+    place = np.arange(len(words))
+    while size < longest:
+        after = np.where(place + size < end, rank[np.minimum(place + size, len(words) - 1)], 0)
+        known, rank = np.unique(rank * (int(rank.max()) + 1) + after, return_inverse=True)
+        if len(known) == count:
+            break
+        size, count = 2 * size, len(known)
+    return rank
+
+
+def shared_start(a: np.ndarray, b: np.ndarray) -> int:
+    """Words that two stretches have in common from their start."""
+    size, at, step = min(len(a), len(b)), 0, 16
+    while at < size:
+        differ = a[at:min(at + step, size)] != b[at:min(at + step, size)]
+        if differ.any():
+            return at + int(differ.argmax())
+        at, step = at + step, 4 * step
+    return size
 
 
 def suffix_array(tokens: np.ndarray, window: int, shortest: int) -> tuple[np.ndarray, np.ndarray]:
@@ -85,17 +129,16 @@ def suffix_array(tokens: np.ndarray, window: int, shortest: int) -> tuple[np.nda
     return places[order], found[order]
 
 
-def longest_match(following: list[int], suffixes: list[tuple[int, ...]]) -> int:
+def longest_match(following: np.ndarray, bench: Benchmark) -> int:
     """Words that ``following`` shares with the start of its nearest benchmark suffix."""
-    low, high = 0, len(suffixes)
-    wanted = tuple(following)
+    low, high, best = 0, len(bench.suffixes), 0
     while low < high:
         mid = (low + high) // 2
-        low, high = (mid + 1, high) if suffixes[mid] < wanted else (low, mid)
-    best = 0
-    for s in suffixes[max(0, low - 1):low + 1]:
-        n = next((i for i, (a, b) in enumerate(zip(s, wanted)) if a != b), min(len(s), len(wanted)))
-        best = max(best, n)
+        suffix = bench.words[bench.suffixes[mid]:bench.ends[mid]]
+        n = shared_start(suffix, following)
+        best = max(best, n)  # the nearest suffixes are among those compared
+        less = n < len(following) and (n == len(suffix) or suffix[n] < following[n])
+        low, high = (mid + 1, high) if less else (low, mid)
     return best
 
 
@@ -125,7 +168,6 @@ def search_shard(texts: list[str | None], bench: Benchmark) -> Iterator[tuple]:
     order = np.lexsort((at, owner))
     owner, at, window = owner[order], at[order], window[order]
     bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
-    longest_item = max((len(s) for s in bench.suffixes), default=0)
     for i, n in enumerate(sizes):
         mine = slice(bounds[i], bounds[i + 1])
         if bounds[i] == bounds[i + 1]:
@@ -133,10 +175,16 @@ def search_shard(texts: list[str | None], bench: Benchmark) -> Iterator[tuple]:
             continue
         own = hit[starts[i]:starts[i] + n]
         turns = np.flatnonzero(np.diff(np.concatenate([[False], own, [False]]).astype(np.int8)))
-        items = sorted(set().union(*(bench.items[w] for w in np.unique(window[mine]))))
-        longest = max(longest_match(
-            tokens[p:min(p + longest_item, starts[i] + n)].tolist(), bench.suffixes)
-            for p in np.unique(at[mine]).tolist())
+        items = bench.items_of(np.unique(window[mine]))
+        # A match of a window or more lies within one stretch of hit words.
+        longest, stop = 0, starts[i] + n
+        spots = np.unique(at[mine])
+        stretch_end = starts[i] + turns[1::2][np.searchsorted(turns[1::2], spots - starts[i], "right")]
+        reach = np.minimum(stop, np.maximum(stretch_end, spots + bench.window - 1))
+        reach = np.minimum(reach, spots + bench.longest)
+        for p, end in zip(spots.tolist(), reach.tolist()):
+            if end - p > longest:
+                longest = max(longest, longest_match(tokens[p:end], bench))
         yield (n, int(own.sum()), items, longest,
                [(int(a), int(b)) for a, b in turns.reshape(-1, 2)])
 

@@ -1,8 +1,11 @@
 """Benchmark passages found through suffix arrays, against comparing all windows."""
 
+import pickle
 import random
 import re
 
+import numpy as np
+
 from moorline.llm import decontamination as dc
 
 
@@ -58,3 +61,13 @@ def test_no_items_hit_nothing(spark):
     docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
     bench = spark.createDataFrame([], "item_id long, text string")
     assert dc.find_benchmark(docs, bench).first()["overlap"]["n_hit"] == 0
+
+
+def test_long_items_take_memory_in_proportion_to_their_length():
+    rng = np.random.default_rng(4)
+    words = [f"w{n}" for n in rng.integers(0, 5000, 100_000)]
+    bench = dc.Benchmark([("long", " ".join(words)), ("same", "a " * 50_000)], 10)
+    assert len(pickle.dumps(bench)) < 200 * 150_000
+    text = " ".join(["x", *words[500:90_000], "y", *words[:40]])
+    (found,) = dc.search_shard([text], bench)
+    assert found == (89_542, 89_540, ["long"], 89_500, [(1, 89_501), (89_502, 89_542)])
