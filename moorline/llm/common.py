@@ -35,6 +35,24 @@ def hint_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(table) if table.limit(max_rows + 1).count() <= max_rows else table
 
 
+def spread_join(rows: DataFrame, table: DataFrame, key: str, most_hot: int = 5_000) -> DataFrame:
+    """``rows`` left-joined with ``table`` on ``key``, frequent keys shared out over tasks.
+
+    ``table`` is stored, has each key once, and its column ``n`` counts the rows of the key. A key
+    with more than 1 / ``most_hot`` of all rows is dealt over parts of about that size by a hash of the
+    row, so at most ``most_hot`` keys are sent to every executor. ``n`` is left out.
+    """
+    total = table.agg(F.sum("n")).first()[0] or 0
+    size = max(1, total // most_hot)
+    parts = F.ceil(F.col("n") / size).cast("int")
+    hot = table.where(F.col("n") > size).select(key, parts.alias("_parts"))
+    dealt = rows.join(F.broadcast(hot), key, "left").withColumn(
+        "_part", F.pmod(F.xxhash64(*rows.columns), F.coalesce("_parts", F.lit(1))).cast("int")).drop("_parts")
+    copies = F.when(F.col("n") > size, parts).otherwise(1)
+    table = table.withColumn("_part", F.explode(F.sequence(F.lit(0), copies - 1))).drop("n")
+    return dealt.join(table, [key, "_part"], "left").drop("_part")
+
+
 def bucket_of(key: Column, buckets: int) -> Column:
     """A stable pseudo-random bucket from 0 to ``buckets`` - 1."""
     return F.pmod(F.xxhash64(key), F.lit(buckets))

@@ -1,7 +1,7 @@
 """The corpus operators applied to stored tables.
 
-Every job has the form ``job(spark, tables_dir)`` and reads ``documents`` whole,
-with ``labels`` or ``benchmark`` where it needs them. Results have one row per
+Every job has the form ``job(spark, tables_dir)`` and reads ``documents`` (or
+``embeddings``) whole, with ``labels`` or ``benchmark`` where it needs them. Results have one row per
 document: its id and what the operator found, as counts, digests or scores.
 Models are trained on labelled documents that a checksum of the id sets
 apart, so that the others (``held_out``) can measure them.
@@ -15,14 +15,17 @@ from pyspark.sql import functions as F
 from moorline.llm import (
     credentials,
     decontamination,
+    importance,
     language,
     licenses,
     mixing,
+    ngram_join,
     passage_quality,
     pii,
     quality_rules,
     simhash,
     toxicity,
+    whitening,
 )
 from moorline.llm.common import labelled_sample, read_table, words
 from moorline.llm.spans import count_kind, spell_spans
@@ -151,3 +154,26 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size(o["items"]).cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", o["items"]), 256).alias("items_sha256"),
         (o["n_hit"] > 0).alias("contaminated"), o["longest"].alias("longest_match"))
+
+
+def target_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A twentieth of the documents, drawn by their likeness to the benchmark's texts."""
+    return importance.resample(read_table(spark, tables_dir, "documents"),
+                               read_table(spark, tables_dir, "benchmark"), percent=5, least_words=20)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the four main components, one row each."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    w = F.col("whitening")
+    parts = F.arrays_zip(w["whitened"].alias("whitened"), w["explained"].alias("explained"))
+    return whitening.whiten(vectors, components=4).select(
+        "vec_id", w["n"].alias("n"), w["deviation"].alias("deviation"),
+        w["identity_error"].alias("identity_error"), F.posexplode(parts).alias("i", "part"),
+    ).select("vec_id", (F.col("i") + 1).alias("component"), "n", "deviation", "part.whitened",
+             "part.explained", "identity_error")
+
+
+def shingle_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their runs of four words."""
+    return ngram_join.similar_documents(read_table(spark, tables_dir, "documents"), shingle=4, percent=85)

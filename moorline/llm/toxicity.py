@@ -27,7 +27,9 @@ WORD = re.compile(r"[^\W\d_]+")
 # Digits and symbols that stand for letters inside a word. Hyphens, apostrophes and points
 # are left out, as they join words that are spelled as usual.
 MASK = "0-9*@$!#%&+€_"
-DISGUISED = re.compile(rf"[^\W\d_]+(?:[{MASK}]+[^\W\d_]+)+")
+# Starts at a word's first letter only and never gives letters back, so that time grows with
+# the text's length even where a word has a million letters.
+DISGUISED = re.compile(rf"(?<![^\W\d_])[^\W\d_]++(?:[{MASK}]++[^\W\d_]++)++")
 MASKED = re.compile(f"[{MASK}]")
 END = "$"
 #: Shortest stem that may take any ending.

@@ -21,7 +21,7 @@ ROWS = [
 ]
 JOBS = [jobs.personal_data, jobs.near_duplicate_groups, jobs.quality_verdicts, jobs.toxicity_scores,
         jobs.source_mix, jobs.quality_scores, jobs.secrets, jobs.license_notices, jobs.languages,
-        jobs.benchmark_overlap]
+        jobs.benchmark_overlap, jobs.target_like_documents, jobs.shingle_groups]
 
 
 def store(spark, folder, rows):
