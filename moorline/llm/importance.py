@@ -227,10 +227,13 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 5, least_words:
     among equals. With an empty target, documents with common words weigh least. Other columns of
     ``docs`` are left out.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     gains = bucket_gains(count_buckets(docs, text_col, buckets), count_buckets(target, text_col, buckets))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     scored = with_weight(rows, gains).select(
         "id", "importance.*", (F.col("importance.weight") + noise(F.col("id"), seed)).alias("score"))
+    # Dealing rows by range reads them twice, so they are stored first.
+    scored = scored.checkpoint()
     able = F.col("n_words") >= least_words
     placed = with_place(scored.withColumn("unable", ~able), F.col("unable"), F.col("score").desc(),
                         F.col("id").asc_nulls_first()).checkpoint()
