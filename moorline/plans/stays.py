@@ -72,6 +72,22 @@ def track_legs(fixes: DataFrame, lat: str = CLEAN[0], lon: str = CLEAN[1]) -> Da
     return cold_legs.unionByName(hot_legs)
 
 
+def last_of_each_second(clean: DataFrame) -> DataFrame:
+    """Fixes with a clean position, of one vessel's in the same second only the last."""
+    cold, hot = _split(clean, *CLEAN)
+
+    def last(df, keys, order):
+        after = F.lead("epoch_s").over(Window.partitionBy(*keys).orderBy(order))
+        return df.withColumn("_after", after).where(
+            F.col("_after").isNull() | (F.col("_after") != F.col("epoch_s"))).drop("_after")
+
+    kept = last(cold, ("mmsi",), "fix_seq")
+    if hot is None:
+        return kept
+    blocks = with_halo(renumber(hot, "fix_seq", "_vseq"), "_vseq", 0, 1)
+    return kept.unionByName(last(blocks, ("mmsi", "blk"), "_vseq").where(~F.col("_halo")).drop("_halo", "_vseq"))
+
+
 def steps_within_voyages(clean: DataFrame) -> DataFrame:
     """Every fix with a clean position and the next one of its voyage:
     ``next_epoch_s``, ``next_latitude``, ``next_longitude``, NULL at the voyage's last fix."""
