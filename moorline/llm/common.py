@@ -53,6 +53,38 @@ def spread_join(rows: DataFrame, table: DataFrame, key: str, most_hot: int = 5_0
     return dealt.join(table, [key, "_part"], "left").drop("_part")
 
 
+def with_row_numbers(rows: DataFrame) -> DataFrame:
+    """Each row whole as ``row``, with a ``number`` of its own, stored so that the numbers stay."""
+    return rows.select(F.monotonically_increasing_id().alias("number"),
+                       F.struct(*rows.columns).alias("row")).checkpoint()
+
+
+def without_rows(rows: DataFrame, numbers: DataFrame, most_bytes: int = 1 << 29) -> DataFrame:
+    """Rows of :func:`with_row_numbers` whose ``number`` is not among those given.
+
+    The numbers travel as bitmaps, one bit for each row of the table, so that the rows themselves stay
+    where they are. Bitmaps of up to ``most_bytes`` (some four billion rows) are sent to every executor;
+    beyond that they are joined by shuffling.
+    """
+    bits = (numbers.groupBy(F.bitmap_bucket_number("number").alias("stretch"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bits")).checkpoint())
+    if bits.count() * 4096 <= most_bytes:
+        bits = F.broadcast(bits)
+    place = F.bitmap_bit_position("number")
+    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = byte.bitwiseAND(F.pow(F.lit(2), place % 8).cast("int")) > 0
+    return (rows.withColumn("stretch", F.bitmap_bucket_number("number")).join(bits, "stretch", "left")
+            .where(~F.coalesce(found, F.lit(False))).select(*rows.columns))
+
+
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``rows`` has it."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def bucket_of(key: Column, buckets: int) -> Column:
     """A stable pseudo-random bucket from 0 to ``buckets`` - 1."""
     return F.pmod(F.xxhash64(key), F.lit(buckets))

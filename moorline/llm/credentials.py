@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moorline.llm.common import hint_small
+from moorline.llm.common import free_name, hint_small
 from moorline.llm.spans import NO_SPANS, all_spans, find_spans
 
 KINDS = ("assign", "access", "hex")
@@ -102,14 +102,15 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     id with the same text get the same spans; with another text, their own.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    found = docs.withColumn("_key", F.xxhash64(id_col, text_col)).withColumn(
+    key = free_name(docs, "_key")
+    found = docs.withColumn(key, F.xxhash64(id_col, text_col)).withColumn(
         "secrets_fixed", fixed_spans(text))
     weak = found.withColumn("secrets_weak", weak_spans(text, F.col("secrets_fixed")))
-    linked = linked_parts(weak.select("_key", "secrets_fixed", "secrets_weak"), "_key", reach)
+    linked = linked_parts(weak.select(key, "secrets_fixed", "secrets_weak"), key, reach)
     linked = hint_small(linked.checkpoint())
-    return found.join(linked, "_key", "left").withColumn("secrets", all_spans(
+    return found.join(linked, key, "left").withColumn("secrets", all_spans(
         F.col("secrets_fixed"), F.coalesce("_linked_spans", F.array().cast(NO_SPANS)),
-    )).drop("_key", "_linked_spans")
+    )).drop(key, "_linked_spans")
 
 
 def mask_spans(text: Column, spans: Column, mask: str) -> Column:

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moorline.llm.common import hint_small
+from moorline.llm.common import hint_small, spread_join
 from moorline.operators.components import connected
 
 SEED = 42
@@ -207,15 +207,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, blocks
     """
     prints = with_fingerprint(docs.select(id_col, text_col), shingle, text_col).select(
         id_col, "fingerprint").checkpoint()
-    classes = prints.groupBy("fingerprint").agg(F.min(id_col).alias("least"))
+    classes = prints.groupBy("fingerprint").agg(F.min(id_col).alias("least"), F.count("*").alias("n"))
     # Fingerprints are the nodes, so that rows without an id link others too.
     roots = connected(links(classes.select("fingerprint", F.col("fingerprint").alias("node")),
                             max_bits, blocks))
     roots = roots.unionByName(roots.select(F.col("root").alias("node"), "root")).distinct()
-    linked = roots.join(classes, F.col("node") == F.col("fingerprint"))
+    linked = roots.join(classes.drop("n"), F.col("node") == F.col("fingerprint"))
     smallest = hint_small(linked.groupBy("root").agg(F.min("least").alias("smallest")).checkpoint())
     linked = roots.join(smallest, "root").select(F.col("node").alias("fingerprint"), "smallest")
     # The smallest of a group is NULL only if all its ids are, and then so is ``least``.
     classes = classes.join(linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("smallest", "least").alias("component_id"))
-    return prints.join(classes, "fingerprint").select(id_col, "fingerprint", "component_id")
+        "fingerprint", "n", F.coalesce("smallest", "least").alias("component_id"))
+    # A text stored very often has one fingerprint, whose rows are shared out.
+    return spread_join(prints, classes.checkpoint(), "fingerprint").select(
+        id_col, "fingerprint", "component_id")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from moorline.llm import jobs
+from moorline.llm import common, jobs
 
 WORDS = "the ship left port early and met calm seas on its way north to the old harbour of the town "
 ROWS = [
@@ -86,3 +86,25 @@ def test_one_row_of_each_group_of_near_copies_stays(spark):
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
     assert sorted((str(r["doc_id"]), r["text"]) for r in kept) == [
         ("1", WORDS), ("2", other), ("3", third), ("None", "no id but copied " * 9)]
+
+
+def test_stages_keep_columns_of_any_name(spark, odd):
+    names = ["toxicity", "overlap", "secrets", "secrets_fixed", "_row", "_key", "row", "number", "key", "stretch", "bits"]
+    docs = spark.read.parquet(os.path.join(odd, "documents.parquet")).where("doc_id IN (6, 9)")
+    docs = docs.select("*", *[F.concat(F.lit(n), "doc_id").alias(n) for n in names])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, odd)
+        assert kept.columns == docs.columns, name
+        rows = kept.collect()
+        assert len(rows) == 2, name
+        assert all(r[n] == f"{n}{r['doc_id']}" for r in rows for n in names), name
+
+
+def test_rows_are_taken_out_by_number_however_many(spark):
+    rows = common.with_row_numbers(spark.range(100_000, numPartitions=3).withColumnRenamed("id", "v"))
+    gone = rows.where("row.v % 7 < 3").select("number")
+    for most_bytes in (1 << 29, 1):
+        left = common.without_rows(rows, gone, most_bytes).select("row.v")
+        assert left.count() == left.distinct().count() == left.where("v % 7 >= 3").count()
+        assert left.count() == rows.where("row.v % 7 >= 3").count()
+    assert common.without_rows(rows, gone.limit(0)).count() == 100_000
