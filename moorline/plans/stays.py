@@ -88,9 +88,10 @@ def last_of_each_second(clean: DataFrame) -> DataFrame:
     return kept.unionByName(last(blocks, ("mmsi", "blk"), "_vseq").where(~F.col("_halo")).drop("_halo", "_vseq"))
 
 
-def steps_within_voyages(clean: DataFrame) -> DataFrame:
+def steps_within_voyages(clean: DataFrame, keep=()) -> DataFrame:
     """Every fix with a clean position and the next one of its voyage:
-    ``next_epoch_s``, ``next_latitude``, ``next_longitude``, NULL at the voyage's last fix."""
+    ``next_epoch_s``, ``next_latitude``, ``next_longitude``, NULL at the voyage's last fix.
+    ``keep`` names further columns of the fix to return."""
     cold, hot = _split(clean, *CLEAN)
 
     def with_next(df, keys, order):
@@ -99,7 +100,7 @@ def steps_within_voyages(clean: DataFrame) -> DataFrame:
             "mmsi", "voyage_start", "epoch_s", *CLEAN,
             F.lead("epoch_s").over(w).alias("next_epoch_s"),
             F.lead(CLEAN[0]).over(w).alias("next_latitude"),
-            F.lead(CLEAN[1]).over(w).alias("next_longitude"),
+            F.lead(CLEAN[1]).over(w).alias("next_longitude"), *keep,
             *(["_halo"] if "_halo" in df.columns else []))
 
     steps = with_next(cold, ("mmsi", "voyage_start"), "fix_seq")

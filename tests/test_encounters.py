@@ -12,6 +12,7 @@ import pytest
 from frames import assert_same_rows, duckdb_rows
 from moorline.operators.dense_places import dense_places
 from moorline.operators.meetings import meetings, side_by_side
+from moorline.operators.traffic_density import time_in_cells
 from moorline.plans import encounter_jobs, encounter_sql
 
 R = 6378137.0
@@ -172,3 +173,30 @@ def test_meetings_of_stored_fixes(spark, sf001):
     found = encounter_jobs.ships_met_at_sea(spark, sf001).toPandas()
     assert (found["mmsi_a"] < found["mmsi_b"]).all() and (found["distance_m"] <= 505).all()
     assert (found["start_time"] <= found["closest_time"]).all() and (found["closest_time"] <= found["end_time"]).all()
+
+
+def test_time_in_cells_equals_taking_small_steps(spark):
+    rng = random.Random(6)
+    legs, expected = [], {}
+    for i in range(40):
+        la, lo, seconds = rng.uniform(-0.03, 0.03), 179.97 + rng.uniform(0, 0.06), rng.randint(1, 3000)
+        north, east = (0.0, 0.0) if i % 5 == 0 else (rng.uniform(-0.05, 0.05), rng.uniform(-0.05, 0.05))
+        west = [x - 360 if x >= 180 else x for x in (lo, lo + east)]
+        legs.append((i % 2 or None, 100, la, west[0], 100 + seconds, la + north, west[1]))
+        for k in range(4000):
+            done = (k + 0.5) / 4000
+            x = math.floor(100 * (lo + done * east))
+            cell = (i % 2 or None, math.floor(100 * (la + done * north)), x - 36000 if x >= 18000 else x)
+            expected[cell] = expected.get(cell, 0) + seconds / 4000
+    found = {(r["ship_class"], r["lat_cell"], r["lon_cell"]): r["ship_seconds"] for r in time_in_cells(
+        spark.createDataFrame(legs, LEG.replace("mmsi long", "ship_class int"))).collect()}
+    assert abs(sum(found.values()) - sum(leg[4] - leg[1] for leg in legs)) < 1e-6
+    for cell in {*found, *expected}:
+        assert abs(found.get(cell, 0) - expected.get(cell, 0)) < 5, cell
+
+
+def test_the_density_map_holds_the_time_of_all_legs(spark, sf001):
+    total = encounter_jobs.legs_sailed(encounter_jobs.track_jobs.clean_history(spark, sf001)).selectExpr(
+        "sum(next_epoch_s - epoch_s)").first()[0]
+    found = encounter_jobs.traffic_density_map(spark, sf001).selectExpr("sum(ship_seconds)", "min(ship_seconds)").first()
+    assert total > 0 and abs(found[0] - total) < 1e-6 * total and found[1] > 0

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from moorline.functions.schema import AIS_COLUMNS, AIS_SCHEMA
 from moorline.operators.speed_stays import speed_stays
+from moorline.streaming.confirmations import start_confirmed_reports
 from moorline.streaming.sessions import SESSION_COLUMNS, read_batches, start_voyage_sessions
 from moorline.streaming.speed_stays import start_speed_stays
 
@@ -121,3 +122,18 @@ def test_silence_alone_closes_no_run(spark):
         spark.createDataFrame(rows, AIS_SCHEMA).write.parquet(f"{base}/in/w{k}")
         run(spark, base, speed_stays_into)
     assert spark.read.schema("mmsi long").parquet(f"{base}/stays").where("mmsi = 1").count() == 0
+
+
+def test_receptions_are_confirmed_once_across_restarts(spark):
+    def heard(station, lag, lat=10.0):
+        row = dict(zip(AIS_COLUMNS, report(1, 1000, lat, float("nan"), lag)))
+        return tuple((row | {"srcid": station})[c] for c in AIS_COLUMNS)
+
+    # The second wave begins 60 s after the first ended, with the last station that can still confirm.
+    rows = [heard("A", 4940), heard("A", 4940), heard("B", 4990), heard("A", 4995), heard("C", 5050), heard("C", 5111),
+            heard("D", 4990, 11.0), report(None, 1000, None, None, 4995)]
+    base = replay(spark, rows, lambda s, b: [start_confirmed_reports(s, f"{b}/out", f"{b}/ckpt")])
+    found = sorted((r["srcid"], r["sys_timestamp"], r["n_confirming"], r["confirmed"])
+                   for r in spark.read.parquet(f"{base}/out").collect())
+    assert found == [("A", 5940, 1, True), ("A", 5995, 2, True), ("B", 5990, 2, True), ("C", 6050, 2, True),
+                     ("C", 6111, 0, False), ("D", 5990, 0, False), ("RX01", 5995, 0, False)]
