@@ -37,10 +37,10 @@ def test_a_small_region_reads_few_row_groups_and_all_rows_are_stored(spark, sf00
     assert spark.read.parquet(path).count() == fixes.count()
     box = 23.0, 24.0, 120.0, 121.0
     wanted = region_store.stretches(*box)
-    share = region_store.fixes_in(spark, path, *box).count() / fixes.count()
-    groups = read = 0
+    groups = read = holding = 0
     for file in glob.glob(f"{path}/*/*.parquet"):
-        meta = pq.ParquetFile(file).metadata
+        stored = pq.ParquetFile(file)
+        meta = stored.metadata
         names = meta.schema.to_arrow_schema().names
         for i in range(meta.num_row_groups):
             groups += 1
@@ -49,8 +49,10 @@ def test_a_small_region_reads_few_row_groups_and_all_rows_are_stored(spark, sf00
             # What a reader can tell from the least and greatest values that the query's filters name.
             read += (place.has_min_max and any(place.min <= end and start <= place.max for start, end in wanted)
                      and lat.min <= box[1] and box[0] <= lat.max and lon.min <= box[3] and box[2] <= lon.max)
-    # Little more than the groups that the region's own rows fill.
-    assert groups > 20 and 0 < read / groups < share + 0.1
+            rows = stored.read_row_group(i, columns=["latitude", "longitude"]).to_pandas()
+            holding += (rows["latitude"].between(*box[:2]) & rows["longitude"].between(*box[2:])).any()
+    # Hardly any group is read for nothing.
+    assert groups > 100 and 0 < holding <= read <= 1.1 * holding < groups / 4
 
 
 def test_stretches_cover_every_position_of_a_rectangle(spark):
