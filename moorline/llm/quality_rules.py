@@ -85,7 +85,8 @@ def _repeated_words(found: Column) -> Column:
 def with_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add the counts that rules compare, and the ratios made of them.
 
-    A NULL text counts like an empty one: every count is 0, ratios are 0.
+    A NULL text counts like an empty one: every count is 0, ratios are 0. The share of stop words is NULL,
+    and so breaks no rule, where it is low and most letters are not Latin: the list has no words of such a text.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     found = F.array_remove(F.split(text, SPACES), "")
@@ -96,7 +97,7 @@ def with_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
             F.size(w).cast("long").alias("n_words"),
             F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
             _repeated_words(w).alias("n_repeat_words"),
-            F.size(F.filter(w, lambda x: x.isin(*STOP_WORDS))).alias("n_stop_words"),
+            F.size(F.filter(w, lambda x: F.lower(x).isin(*STOP_WORDS))).alias("n_stop_words"),
         )
 
     def line_counts(x: Column) -> Column:
@@ -111,11 +112,17 @@ def with_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
         c: F.col(f"_words.{c}") for c in ("n_words", "word_chars", "n_repeat_words")
     } | {"n_dup_lines": F.col("_lines.n_dup_lines")})
     per_word = F.greatest(F.col("n_words"), F.lit(1))
+    stop_words = F.col("_words.n_stop_words") / per_word
+
+    def letters(kind: str) -> Column:
+        return F.length(F.regexp_replace(text, rf"[^\p{{{kind}}}]+", ""))
+
+    listed = (stop_words >= 0.1) | (2 * letters("IsLatin") >= letters("L"))
     return named.withColumns({
         "repeat_word_ratio": F.col("n_repeat_words") / per_word,
         "mean_word_length": F.col("word_chars") / per_word,
         "symbol_ratio": F.col("n_symbols") / F.greatest(F.col("word_chars"), F.lit(1)),
-        "stop_word_ratio": F.col("_words.n_stop_words") / per_word,
+        "stop_word_ratio": F.when(listed, stop_words),
         "dup_line_ratio": F.col("n_dup_lines") / F.greatest(F.col("_lines.n_lines"), F.lit(1)),
     }).drop("_words", "_lines")
 
