@@ -27,12 +27,15 @@ def _cell(degrees: str):
     return F.floor(F.col(degrees) * F.lit(CELLS_PER_DEGREE)).cast("int")
 
 
-def trips_between_stops(stays: DataFrame) -> DataFrame:
-    """Per pair of places, direction counting: trips, vessels and the median travel time.
+PLACES = ["from_lat_cell", "from_lon_cell", "to_lat_cell", "to_lon_cell"]
+
+
+def trips(stays: DataFrame) -> DataFrame:
+    """One row per trip: two consecutive stays of one vessel in different places.
 
-    A trip is two consecutive stays of one vessel in different places. Stays
-    of one vessel and type code never overlap and each lasts longer than the
-    minimum, so even an id shared by many ships has few of them.
+    ``departed`` is the earlier stay's end and ``arrived`` the later one's start, which may come first where
+    stays overlap. ``trip_no`` numbers a vessel's trips, with gaps. Stays of one vessel and type code never
+    overlap and each lasts longer than the minimum, so even an id shared by many ships has few of them.
     """
     w = Window.partitionBy("mmsi").orderBy(
         "stay_start_time", "stay_end_time", "latitude_clean", "longitude_clean")
@@ -42,16 +45,20 @@ def trips_between_stops(stays: DataFrame) -> DataFrame:
         F.lag(_cell("longitude_clean")).over(w).alias("from_lon_cell"),
         _cell("latitude_clean").alias("to_lat_cell"),
         _cell("longitude_clean").alias("to_lon_cell"),
-        (F.col("stay_start_time") - F.lag("stay_end_time").over(w)).alias("travel_s"),
+        F.lag("stay_end_time").over(w).alias("departed"),
+        F.col("stay_start_time").alias("arrived"),
+        F.row_number().over(w).alias("trip_no"),
     )
-    moved = (F.col("from_lat_cell") != F.col("to_lat_cell")) | (
-        F.col("from_lon_cell") != F.col("to_lon_cell"))
-    return steps.where(moved).groupBy(
-        "from_lat_cell", "from_lon_cell", "to_lat_cell", "to_lon_cell"
-    ).agg(
+    return steps.where((F.col("from_lat_cell") != F.col("to_lat_cell")) | (
+        F.col("from_lon_cell") != F.col("to_lon_cell")))
+
+
+def trips_between_stops(stays: DataFrame) -> DataFrame:
+    """Per pair of places, direction counting: trips, vessels and the median travel time."""
+    return trips(stays).groupBy(*PLACES).agg(
         F.count(F.lit(1)).alias("n_trips"),
         F.countDistinct("mmsi").alias("n_vessels"),
-        F.median("travel_s").alias("median_travel_s"),
+        F.median(F.col("arrived") - F.col("departed")).alias("median_travel_s"),
     )
 
 

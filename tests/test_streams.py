@@ -2,12 +2,14 @@
 batch rules over the same timely reports."""
 
 import tempfile
+import uuid
 
 from pyspark.sql import functions as F
 
 from moorline.functions.schema import AIS_COLUMNS, AIS_SCHEMA
 from moorline.operators.speed_stays import speed_stays
 from moorline.streaming.confirmations import start_confirmed_reports
+from moorline.streaming.latest_positions import start_latest_positions
 from moorline.streaming.sessions import SESSION_COLUMNS, read_batches, start_voyage_sessions
 from moorline.streaming.speed_stays import start_speed_stays
 
@@ -137,3 +139,14 @@ def test_receptions_are_confirmed_once_across_restarts(spark):
                    for r in spark.read.parquet(f"{base}/out").collect())
     assert found == [("A", 5940, 1, True), ("A", 5995, 2, True), ("B", 5990, 2, True), ("C", 6050, 2, True),
                      ("C", 6111, 0, False), ("D", 5990, 0, False), ("RX01", 5995, 0, False)]
+
+
+def test_latest_positions_are_never_set_back(spark):
+    """Late, invalid and wrongly dated reports leave the newest one; restarts change nothing."""
+    table = f"latest_{uuid.uuid4().hex[:8]}"
+    rows = [report(1, 1000, 1.0, 1.0), report(1, 5000, 2.0, 2.0), report(1, 3000, 3.0, 3.0, 90000),
+            report(1, 70000, 91.0, 2.0), report(1, 80000, 4.0, 4.0, -301), report(2, 900, 5.0, 5.0),
+            report(2, 60300, 6.0, 6.0, -300), report(None, 100, 0.0, 0.0)]
+    replay(spark, rows, lambda s, b: [start_latest_positions(s, table, f"{b}/ckpt", f"{b}/latest")])
+    found = spark.table(table).select("mmsi", "epoch_s", "latitude").collect()
+    assert sorted(map(tuple, found)) == [(1, 5000, 2.0), (2, 60300, 6.0)]
