@@ -19,6 +19,7 @@ from moorline.functions.timecols import local_day
 from moorline.operators import smoothing, speed_stays as speed, voyages
 from moorline.operators.radius_stays import pack_tracks, radius_stays_of_fixes
 from moorline.operators.shared_ids import split_shared_ids
+from moorline.operators.simplify import simplify_tracks
 from moorline.plans.cleaning import (
     CLEAN_COLUMNS,
     STORED_COLUMNS,
@@ -340,3 +341,12 @@ def _store_by_threshold(spark, stays, name):
     (stays.write.format("parquet").partitionBy("threshold")
      .option("path", scratch_location(spark, table)).saveAsTable(table))
     return spark.table(table).select(*stays.columns)
+
+
+def simplified_tracks(spark, tables_dir, limit_m=50.0):
+    """The fixes of every clean track from which all others can be restored within ``limit_m`` metres."""
+    clean = clean_history(spark, tables_dir).where("latitude_clean IS NOT NULL AND longitude_clean IS NOT NULL")
+    track = clean.select("mmsi", "voyage_start", "fix_seq", "epoch_s", F.col("latitude_clean").alias("lat"),
+                         F.col("longitude_clean").alias("lon"))
+    return simplify_tracks(track, limit_m).select(
+        "mmsi", "voyage_start", "epoch_s", F.col("lat").alias("latitude"), F.col("lon").alias("longitude"), "n_left_out")
