@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from moorline.functions.positions import with_valid_positions
 from moorline.functions.timecols import local_day
-from moorline.operators.hot_tracks import BLOCK_ROWS, segment_blocks, split_hot, with_halo
+from moorline.operators.hot_tracks import BLOCK_ROWS, renumber, segment_blocks, split_hot, with_halo
 from moorline.operators.smoothing import (
     HALF_WIDTH,
     PASSES,
@@ -118,13 +118,15 @@ def voyage_windows(parts, apply, reach: int) -> DataFrame:
 def stored_tracks(clean: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Rows of a stored clean table, ready for the stay detectors.
 
-    ``fix_seq`` restarts with every load, so it is combined with the event time
-    into an order that holds across days. Very long tracks are split again.
+    ``fix_seq`` restarts with every load, so fixes are numbered anew by event time and
+    then ``fix_seq``, an order that holds across days. Very long tracks are split again.
     """
-    order = F.shiftleft(F.col("epoch_s"), 30) + F.col("fix_seq")
-    cold, hot = split_hot(clean.withColumn("fix_seq", order), block_rows)
+    cold, hot = split_hot(clean.withColumn("fix_seq", F.struct("epoch_s", "fix_seq")), block_rows)
+    order = Window.partitionBy("mmsi").orderBy("fix_seq")
+    cold = cold.withColumn("fix_seq", F.row_number().over(order).cast("long"))
     if hot is None:
         return _mark(cold, False)
+    hot = renumber(hot, "fix_seq", "_order").withColumn("fix_seq", F.col("_order")).drop("_order")
     return _mark(cold, False).unionByName(_mark(_fixed(hot), True))
 
 

@@ -2,11 +2,12 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from frames import assert_same_rows
 from moorline.functions.timecols import local_day
-from moorline.plans.cleaning import run_clean_day
+from moorline.plans.cleaning import run_clean_day, stored_tracks
 from moorline.plans.stays import (
     SPEED_STAY_COLUMNS,
     radius_stays_day,
@@ -76,3 +77,13 @@ def test_daily_stays_read_three_days_of_the_clean_table(spark, sf001):
     got = speed_stays_day(stored, "2024-03-10", 5.0, 1800).drop("stay_id")
     straight = speed_stays_day(clean_history(spark, sf001), "2024-03-10", 5.0, 1800).drop("stay_id")
     assert_same_rows(got.toPandas(), straight.toPandas())
+
+
+@pytest.mark.parametrize("block_rows", [4, 1000])
+def test_stored_tracks_keep_their_order_with_times_in_milliseconds(spark, block_rows):
+    times = [100, 100, 5_000_000, 1_700_000_000_000, 1_700_000_000_000, 1_700_000_000_001]
+    # Each load numbers its own fixes, so numbers repeat across days.
+    rows = [(1, t, n, i) for i, (t, n) in enumerate(zip(times, [1, 2, 1, 1, 2, 3]))]
+    clean = spark.createDataFrame(rows[::-1], "mmsi long, epoch_s long, fix_seq long, expected int")
+    found = stored_tracks(clean, block_rows).orderBy("fix_seq").collect()
+    assert [r.expected for r in found] == list(range(6))
