@@ -17,6 +17,7 @@ import math
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import itemgetter
 
 import ahocorasick
 import numpy as np
@@ -74,15 +75,19 @@ def shift(table: np.ndarray, crc: np.ndarray) -> np.ndarray:
             ^ table[3][crc >> 24])
 
 
+def shift_each(tables: np.ndarray, which: np.ndarray, crc: np.ndarray) -> np.ndarray:
+    moved = tables[which, 0, crc & 255] ^ tables[which, 1, crc >> 8 & 255]
+    moved ^= tables[which, 2, crc >> 16 & 255] ^ tables[which, 3, crc >> 24]
+    return moved
+
+
 def join_crcs(first: np.ndarray, second: np.ndarray, size: np.ndarray) -> np.ndarray:
     """The CRCs of texts put together from two, the second ones being ``size`` bytes long."""
-    if size.max(initial=0) < SHORT:
-        tables, which = short_maps(), size
-    else:
-        sizes, which = np.unique(size, return_inverse=True)
-        tables = np.stack([append_map(int(s)) for s in sizes])
-    moved = tables[which, 0, first & 255] ^ tables[which, 1, first >> 8 & 255]
-    moved ^= tables[which, 2, first >> 16 & 255] ^ tables[which, 3, first >> 24]
+    moved = shift_each(short_maps(), np.minimum(size, SHORT - 1), first)
+    long = np.flatnonzero(size >= SHORT)
+    if len(long):
+        sizes, which = np.unique(size[long], return_inverse=True)
+        moved[long] = shift_each(np.stack([append_map(int(s)) for s in sizes]), which, first[long])
     return moved ^ second
 
 
@@ -98,7 +103,7 @@ def payloads(stretch: list[bytes]) -> list[np.ndarray]:
     if not len(automaton):
         return [np.zeros(0, dtype=np.uint64) for _ in stretch]
     automaton.make_automaton()
-    return [np.array([p for _, p in automaton.iter(text.decode("latin-1"))], dtype=np.uint64)
+    return [np.fromiter(map(itemgetter(1), automaton.iter(text.decode("latin-1"))), dtype=np.uint64)
             for text in stretch]
 
 
@@ -113,28 +118,34 @@ def _pieces(texts: list[str | None]) -> Iterator[tuple[int, bytes]]:
             at = end
 
 
-def word_buckets(texts: list[str | None], buckets: int) -> Iterator[tuple[int, int, np.ndarray]]:
-    """The buckets of all features: the text's number, words and features, in pieces."""
+def word_buckets(texts: list[str | None], buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The buckets of all features, a stretch of texts at a time.
+
+    Yields the number of the text that each word is in, then the same for each feature, and the
+    features' buckets.
+    """
     blank = np.uint32(zlib.crc32(b" "))
-    before = {}  # the last words of a text that goes on in the next piece
-
-    def features(i: int, found: np.ndarray) -> tuple[int, int, np.ndarray]:
-        if not len(found):
-            return i, 0, np.zeros(0, dtype=np.uint32)
-        tail = before.get(i, found[:0])
-        words = np.concatenate([tail, found])
-        before.clear()
-        before[i] = words[-(RUN - 1):]
+    # The last words of a stretch, as their text may go on in the next.
+    tail, tail_owner = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+
+    def features(stretch: list[tuple[int, bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        nonlocal tail, tail_owner
+        found = payloads([text for _, text in stretch])
+        words = np.concatenate([tail, *found])
+        owner = np.concatenate([tail_owner, np.repeat([i for i, _ in stretch], [len(f) for f in found])])
+        old = len(tail)
         crc = (words >> np.uint64(_LENGTH_BITS)).astype(np.uint32)
         size = (words & np.uint64(2**_LENGTH_BITS - 1)).astype(np.int64)
         led = join_crcs(np.full(len(crc), blank), crc, size)  # the word after a blank
-        runs, out = crc, [crc[len(tail):]]
+        runs, out, owners = crc, [crc[old:]], [owner[old:]]
         for n in range(1, RUN):
-            if len(words) <= n:
-                break
             runs = join_crcs(runs[:-1], led[n:], size[n:] + 1)
-            out.append(runs[max(0, len(tail) - n):])
-        return i, len(found), np.concatenate(out) % np.uint32(buckets)
+            new = owner[n:] == owner[:-n]
+            new[:max(0, old - n)] = False
+            out.append(runs[new])
+            owners.append(owner[n:][new])
+        tail, tail_owner = words[-(RUN - 1):], owner[-(RUN - 1):]
+        return owners[0], np.concatenate(owners), np.concatenate(out) % np.uint32(buckets)
 
     stretch: list[tuple[int, bytes]] = []
     held = 0
@@ -142,10 +153,10 @@ def word_buckets(texts: list[str | None], buckets: int) -> Iterator[tuple[int, i
         stretch.append(piece)
         held += len(piece[1])
         if held >= STRETCH:
-            yield from map(features, [i for i, _ in stretch], payloads([t for _, t in stretch]))
+            yield features(stretch)
             stretch, held = [], 0
     if stretch:
-        yield from map(features, [i for i, _ in stretch], payloads([t for _, t in stretch]))
+        yield features(stretch)
 
 
 def count_buckets(docs: DataFrame, text_col: str = "text", buckets: int = BUCKETS) -> np.ndarray:
@@ -153,7 +164,7 @@ def count_buckets(docs: DataFrame, text_col: str = "text", buckets: int = BUCKET
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(buckets, dtype=np.int64)
         for batch in batches:
-            for _, _, found in word_buckets(batch["text"].tolist(), buckets):
+            for *_, found in word_buckets(batch["text"].tolist(), buckets):
                 total += np.bincount(found, minlength=buckets)
         yield pd.DataFrame({"bucket": np.flatnonzero(total), "n": total[total > 0]})
 
@@ -181,8 +192,11 @@ def with_weight(docs: DataFrame, gains: np.ndarray, text_col: str = "text") -> D
     def weigh(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             out = np.zeros((len(texts), 3), dtype=np.int64)
-            for i, n, found in word_buckets(texts.tolist(), len(gains)):
-                out[i] += n, len(found), gains[found].sum()
+            for word_owners, owners, found in word_buckets(texts.tolist(), len(gains)):
+                out[:, 0] += np.bincount(word_owners, minlength=len(texts))
+                out[:, 1] += np.bincount(owners, minlength=len(texts))
+                # Sums of whole numbers far below 2**53 are exact in doubles.
+                out[:, 2] += np.bincount(owners, gains[found], len(texts)).astype(np.int64)
             yield pd.DataFrame(out, columns=["n_words", "n_features", "weight"])
 
     return docs.withColumn("importance", weigh(F.col(text_col)))

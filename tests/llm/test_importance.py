@@ -37,9 +37,11 @@ def test_buckets_of_whole_and_cut_texts(monkeypatch):
     for stretch in (importance.STRETCH, 40, 1):
         monkeypatch.setattr(importance, "STRETCH", stretch)
         found = {i: [0, Counter()] for i in range(len(TEXTS))}
-        for i, words, buckets in importance.word_buckets(TEXTS, 997):
-            found[i][0] += words
-            found[i][1].update(buckets.tolist())
+        for word_owners, owners, buckets in importance.word_buckets(TEXTS, 997):
+            for i in word_owners.tolist():
+                found[i][0] += 1
+            for i, bucket in zip(owners.tolist(), buckets.tolist(), strict=True):
+                found[i][1][bucket] += 1
         for i, text in enumerate(TEXTS):
             words, buckets = plain_buckets(text, 997)
             assert found[i] == [words, Counter(buckets)], (stretch, text)
