@@ -4,10 +4,14 @@ Patterns propose spans. Fixed-format kinds (e-mail, IP address, card and
 phone number) are reported whenever their pattern and checks hold. Looser
 patterns propose further spans: phone numbers without a country code,
 spelled-out e-mail addresses, social security numbers, bank accounts and
-names. Labelers based on format, word lists and the words before a span
-vote on each. Expectation-maximisation over the counts of vote patterns
-estimates how reliable every labeler is, and the resulting probabilities
-train a logistic classifier, which decides on the proposed spans.
+names, which follow a title or begin with a listed given name.
+
+Spans announced as something else ("order 123-45-6789", "Laura Street") and
+numbers that nobody can have are dropped. On the others labelers vote: the format,
+word lists, the words before a span, other personal data close by, and repeated use.
+Expectation-maximisation over the counts of vote patterns estimates how reliable
+every labeler is, and the resulting probabilities train a logistic classifier,
+which decides on the proposed spans.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moorline.llm.common import free_name, let
 from moorline.llm.spans import all_spans, digits, find_spans
 
 KINDS = ("email", "ip", "card", "phone")
@@ -30,6 +35,18 @@ IP = r"[0-9](?<![0-9][0-9])[0-9]*+(?:\.[0-9]++){3}"
 CARD = r"[0-9](?<![0-9][0-9])(?<![0-9][\x20-][0-9])(?:[\x20-]?[0-9]){13,18}+(?![\x20-]?[0-9])"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
+# Common given names.
+GIVEN_NAMES = (
+    "Ahmed", "Alexander", "Ali", "Ana", "Andrea", "Anna", "Antonio", "Carlos", "Charles", "Claire",
+    "Daniel", "David", "Elena", "Elizabeth", "Emma", "Fatima", "François", "George", "Hans", "Ivan",
+    "James", "Jean", "Jennifer", "John", "José", "Juan", "Julia", "Jürgen", "Karen", "Laura",
+    "Linda", "Luis", "Maria", "María", "Marie", "Mary", "Michael", "Mohammed", "Olga", "Patricia",
+    "Paul", "Peter", "Pierre", "Robert", "Sarah", "Sofia", "Susan", "Thomas", "William", "Wolfgang",
+)
+_LISTED = rf"(?:{'|'.join(GIVEN_NAMES)})"
+_TITLE = r"(?:Mr|Mrs|Ms|Dr|Prof)\."
+_NAME = r"\p{Lu}(?:[\p{L}\p{M}]|['’-]\p{L})++"
+
 #: Looser patterns: the kind they propose and the pattern.
 PROPOSED = {
     "local_phone": r"(?<![0-9+).-])(?<![0-9)+] )\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
@@ -37,22 +54,27 @@ PROPOSED = {
                      r" ?(?:\(dot\)|\[dot\]|\.) ?[A-Za-z]{2,24}",
     "ssn": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "iban": r"(?<![A-Z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Z0-9])",
-    "name": r"(?:Mr|Mrs|Ms|Dr|Prof)\. [A-Z][a-z]+(?: [A-Z][a-z]+)?",
+    "name": rf"(?<!\p{{L}})(?:{_TITLE} {_NAME}(?: {_NAME})?|{_LISTED} {_NAME})",
 }
+NUMBERS = ("local_phone", "ssn", "iban")
 
 #: Strings of which a match must contain one, for kinds that are slow to search for.
-HINTS = {"spelled_email": ("(at)", "[at]"), "name": (". ",)}
+HINTS = {"spelled_email": ("(at)", "[at]")}
 
 # Words that announce personal data shortly before it, and words that announce other numbers.
-CUES = r"(?i)(phone|tel|call|mobile|fax|e-?mail|mail|contact|write to|ssn|social security|iban|account|name|signed|dear|by)\W*$"
-OTHER_CUES = r"(?i)(isbn|issn|version|order|invoice|part|figure|table|section|page|id|no)\W*$"
-# Common given names.
-GIVEN_NAMES = (
-    "James", "Mary", "John", "Linda", "Robert", "Anna", "Michael", "Maria", "David", "Sarah",
-    "Thomas", "Laura", "Peter", "Julia", "Paul", "Claire", "Jean", "Marie", "Hans", "Carlos",
-)
+_NUMBER = r"(?:\W{1,3}(?:no|nr|number|is|at|was))?\W*$"
+CUES = (r"(?i)(?<!\p{L})(?:phone|telephone|tel|call|mobile|cell|fax|e-?mail|mail|contact|write to|ssn|"
+        rf"social security|iban|account|name|signed|dear|by){_NUMBER}")
+OTHER_CUES = (r"(?i)(?<!\p{L})(?:isbn|issn|version|order|invoice|part|figure|table|section|page|ticket|"
+              rf"tracking|serial|model|article|item|reference|ref){_NUMBER}")
+# Last words of places and institutions that are named after people.
+PLACES = (r" (?:Street|Road|Avenue|Lane|Square|Park|Bridge|Island|River|Lake|Hospital|School|College|"
+          r"University|Museum|Airport|Prize|Award)$")
 
-FEATURES = ("format", "word_list", "context", "digit_share", "long", "fixed_kind")
+#: Characters within which another kind of personal data speaks for a span.
+NEAR = 100
+LABELERS = ("format", "word_list", "context", "nearby", "repeated")
+FEATURES = (*LABELERS, "digit_share", "long", "fixed_kind")
 
 
 def luhn(number: Column) -> Column:
@@ -96,26 +118,76 @@ def proposed_spans(text: Column, fixed: Column) -> Column:
         fixed, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
 
 
-def _features(span: Column) -> Column:
-    """Votes are 1 (personal), -1 (not personal) or 0 (no opinion); the rest is 0 or 1."""
+def checksum_fits(account: Column) -> Column:
+    """Whether a bank account number leaves 1 when divided by 97, letters counting from 10."""
+    plain = F.replace(account, F.lit(" "), F.lit(""))
+    turned = F.concat(F.substring(plain, 5, 40), F.left(plain, F.lit(4)))
+
+    def add(rest: Column, c: Column) -> Column:
+        code = F.ascii(c)
+        return F.when(code < 65, rest * 10 + code - 48).otherwise(rest * 100 + code - 55) % 97
+
+    return F.aggregate(F.regexp_extract_all(turned, F.lit("[A-Z0-9]"), F.lit(0)), F.lit(0), add) == 1
+
+
+def _features(span: Column, nearby: Column, repeated: Column) -> Column:
+    """Votes are 1 (personal), -1 (not personal) or 0 (no opinion); other features are 0 or 1.
+
+    ``ruled_out`` tells whether the span cannot be personal data.
+    """
     match, before, kind = span["match"], span["before"], span["kind"]
     number = digits(match)
-    valid = (
-        F.when(kind.isin(*KINDS), 1)
-        .when(kind == "local_phone", F.when(number.rlike("^[2-9][0-9]{2}[2-9]"), 1).otherwise(-1))
-        .when(kind == "ssn", F.when(number.rlike("^(?!000|666|9)[0-9]{3}(?!00)[0-9]{2}(?!0000)"), 1)
-              .otherwise(-1))
-        .otherwise(0))
-    listed = F.when(match.rlike(r"\b(" + "|".join(GIVEN_NAMES) + r")\b"), 1).otherwise(0)
-    context = F.when(before.rlike(CUES), 1).when(before.rlike(OTHER_CUES), -1).otherwise(0)
+
+    announced = before.rlike(CUES)
+    possible = (
+        F.when(kind == "local_phone", announced | number.rlike("^[2-9][0-9]{2}[2-9]"))
+        .when(kind == "ssn", number.rlike("^(?!000|666|9)[0-9]{3}(?!00)[0-9]{2}(?!0000)"))
+        .when(kind == "iban", checksum_fits(match)).otherwise(True))
+    listed = (kind == "name") & match.rlike(rf"^{_TITLE}|(?:^| ){_LISTED}(?: |$)")
+    other_use = F.when(kind == "name", match.rlike(PLACES)).otherwise(
+        kind.isin(*NUMBERS) & before.rlike(OTHER_CUES) & ~announced)
     return F.struct(
-        valid.alias("format"), listed.alias("word_list"), context.alias("context"),
+        kind.isin(*KINDS, *NUMBERS).cast("int").alias("format"), listed.cast("int").alias("word_list"),
+        announced.cast("int").alias("context"), nearby.cast("int").alias("nearby"),
+        F.when(repeated & kind.isin(*NUMBERS), -1).otherwise(0).alias("repeated"),
         (F.length(number) * 2 > F.length(match)).cast("int").alias("digit_share"),
         (F.length(match) > 20).cast("int").alias("long"),
-        kind.isin(*KINDS).cast("int").alias("fixed_kind"),
+        kind.isin(*KINDS).cast("int").alias("fixed_kind"), (other_use | ~possible).alias("ruled_out"),
     )
 
 
+def judged_spans(spans: Column) -> Column:
+    """Every span with its ``features``, by place.
+
+    Spans are compared with their neighbours in sorted order alone, so that the work
+    grows with their number in very long texts too.
+    """
+    def same(a: Column, b: Column) -> Column:
+        return F.coalesce(a["match"] == b["match"], F.lit(False))
+
+    def count_uses(sorted_: Column) -> Column:
+        # Of three equal matches in a row, each has the other two within two places.
+        def mark(s: Column, i: Column) -> Column:
+            around = [same(s, F.get(sorted_, i + d)) for d in (-2, -1, 1, 2)]
+            return F.struct(s["span"].alias("span"),
+                            (around[0] | around[3] | (around[1] & around[2])).alias("repeated"))
+
+        return F.transform(sorted_, mark)
+
+    def look_around(placed: Column) -> Column:
+        def judge(s: Column, i: Column) -> Column:
+            span, last, next_ = s["span"], F.get(placed, i - 1)["span"], F.get(placed, i + 1)["span"]
+            nearby = (F.coalesce((last["kind"] != span["kind"]) & (span["start"] - last["end"] <= NEAR), F.lit(False))
+                      | F.coalesce((next_["kind"] != span["kind"]) & (next_["start"] - span["end"] <= NEAR),
+                                   F.lit(False)))
+            return F.struct(span.alias("span"), _features(span, nearby, s["repeated"]).alias("features"))
+
+        return F.transform(placed, judge)
+
+    by_match = F.sort_array(F.transform(spans, lambda s: F.struct(s["match"].alias("match"), s.alias("span"))))
+    return let(F.sort_array(let(by_match, count_uses)), look_around)
+
+
 @dataclass(frozen=True)
 class SpanModel:
     """Logistic weights by feature, and how often each labeler is right."""
@@ -131,9 +203,6 @@ class SpanModel:
         return 1 / (1 + F.exp(-total))
 
 
-LABELERS = ("format", "word_list", "context")
-
-
 def estimate(patterns: list[dict], rounds: int = 30, start: float = 0.8) -> SpanModel:
     """Fit labeler reliabilities and the span classifier to counts of feature patterns.
 
@@ -184,19 +253,18 @@ def estimate(patterns: list[dict], rounds: int = 30, start: float = 0.8) -> Span
     return SpanModel(bias, weights, right)
 
 
-def with_candidates(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add ``pii_fixed`` and ``pii_proposed``, both arrays of spans; NULL text has none."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
+def with_candidates(docs: DataFrame, name: str, text_col: str = "text") -> DataFrame:
+    """Add ``pii_fixed``, an array of spans, and all spans with their features as ``name``."""
+    text, fixed = F.coalesce(F.col(text_col), F.lit("")), F.col("pii_fixed")
     return docs.withColumn("pii_fixed", fixed_spans(text)).withColumn(
-        "pii_proposed", proposed_spans(text, F.col("pii_fixed")))
+        name, judged_spans(F.concat(fixed, proposed_spans(text, fixed))))
 
 
 def train(docs: DataFrame, text_col: str = "text") -> SpanModel:
     """Estimate the model from every candidate span in ``docs``."""
-    found = with_candidates(docs.select(text_col), text_col)
+    found = with_candidates(docs.select(F.col(text_col).alias("text")), "judged")
     patterns = (
-        found.select(F.explode(F.concat("pii_fixed", "pii_proposed")).alias("s"))
-        .select(_features(F.col("s")).alias("f")).groupBy("f").agg(F.count("*").alias("n"))
+        found.select(F.explode("judged.features").alias("f")).where(~F.col("f.ruled_out")).groupBy("f").agg(F.count("*").alias("n"))
         .select("f.*", "n").orderBy(*FEATURES).collect())
     return estimate([r.asDict() for r in patterns])
 
@@ -209,6 +277,12 @@ def find_personal_data(docs: DataFrame, model: SpanModel, text_col: str = "text"
     characters before it. NULL and empty texts have none. Repeated rows are
     judged alike.
     """
-    found = with_candidates(docs, text_col)
-    chosen = F.filter("pii_proposed", lambda s: model.score(_features(s)) >= least)
-    return found.withColumn("pii", all_spans(F.col("pii_fixed"), chosen)).drop("pii_proposed")
+    judged = free_name(docs, "judged")
+    found = with_candidates(docs, judged, text_col)
+
+    def personal(s: Column) -> Column:
+        f = s["features"]
+        return (f["fixed_kind"] == 0) & ~f["ruled_out"] & (model.score(f) >= least)
+
+    chosen = F.transform(F.filter(judged, personal), lambda s: s["span"])
+    return found.withColumn("pii", all_spans(F.col("pii_fixed"), chosen)).drop(judged)

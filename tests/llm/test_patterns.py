@@ -82,7 +82,7 @@ def test_context_decides_on_proposed_spans(spark):
 
 
 def test_labeler_that_disagrees_loses_reliability():
-    base = {"digit_share": 0, "long": 0, "fixed_kind": 0}
+    base = dict.fromkeys(pii.FEATURES, 0)
     agree = [base | {"format": v, "word_list": v, "context": v, "n": 50} for v in (1, -1)]
     against = [base | {"format": v, "word_list": v, "context": -v, "n": 40} for v in (1, -1)]
     found = pii.estimate(agree + against).reliability
