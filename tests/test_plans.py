@@ -2,7 +2,10 @@
 
 from pyspark.sql import functions as F
 
+from moorline.functions.schema import AIS_COLUMNS, AIS_SCHEMA
 from moorline.plans import stay_table_jobs, track_jobs
+from moorline.plans.cleaning import clean_fixes
+from moorline.plans.stays import last_of_each_second
 
 
 def plan_of(df) -> str:
@@ -34,3 +37,12 @@ def test_stay_window_pushes_filters_and_prunes_columns(spark, sf001):
     assert "PushedFilters: [IsNotNull(pday), IsNotNull(threshold), IsNotNull(ship_class), " \
         "GreaterThanOrEqual(pday,2024-03-10" in plan
     assert "ReadSchema: struct<mmsi:bigint,ship_class:int,stay_time:bigint,pday:date,threshold:double>" in plan
+
+
+def test_parts_of_split_tracks_are_read_again_not_computed_again(spark):
+    row = dict.fromkeys(AIS_COLUMNS) | {"sys_timestamp": 6, "latitude": 1.0, "longitude": 2.0}
+    rows = [tuple((row | {"mmsi": m, "epoch_s": t}).values()) for m, n in ((1, 9), (2, 2)) for t in range(0, n * 60, 60)]
+    kept = last_of_each_second(clean_fixes(spark.createDataFrame(rows, AIS_SCHEMA), 20000.0, block_rows=4))
+    split = kept.where("_block_split")
+    assert split.count() == 9
+    assert "Window" not in split._jdf.queryExecution().optimizedPlan().toString()
