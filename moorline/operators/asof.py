@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from moorline.sources.workspace import stored_once
+
 STRETCH_S = 6 * 3600
 
 
@@ -29,10 +31,10 @@ def last_before(rows: DataFrame, time: str, marks: DataFrame, values: list[str],
     payload = F.struct(*[c for c in rows.columns if c != "mmsi"])
     wanted = rows.select("mmsi", F.col(time).alias("at"), F.lit(0).alias("_kind"), payload.alias("_row"))
     given = marks.select("mmsi", "at", F.lit(1).alias("_kind"), *order, *[c for c in values if c not in order])
-    # Dealt here once for all that follows. Without it, Spark 4.1 may take a union of two parts of one
+    # Stored because it is read twice. Without it, Spark 4.1 may also take a union of two parts of one
     # track for grouped already, and rows come back twice.
-    both = (wanted.unionByName(given, allowMissingColumns=True).select("*", _stretch("at", stretch_s))
-            .repartition("mmsi", "_stretch"))
+    both = stored_once(wanted.unionByName(given, allowMissingColumns=True).select("*", _stretch("at", stretch_s)),
+                       "rows_and_marks")
 
     place = F.struct("at", *order)
     left = both.groupBy("mmsi", "_stretch").agg(*[

@@ -13,6 +13,7 @@ from moorline.functions.schema import AIS_COLUMNS
 from moorline.operators.asof import last_before, running_totals
 from moorline.plans import track_jobs
 from moorline.plans.stays import CLEAN, track_legs
+from moorline.sources.workspace import stored_once
 
 DAY_S = 86400
 ETA = r"^(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01]) ([01][0-9]|2[0-3]):[0-5][0-9]$"
@@ -67,10 +68,10 @@ def recent_activity(clean: DataFrame, reach_s: int = DAY_S) -> DataFrame:
     is the difference of two running totals: at the last fix of this second and at the
     first fix of the time looked back on.
     """
-    legs = track_legs(clean).select(
+    legs = stored_once(track_legs(clean).select(
         "mmsi", "epoch_s", *CLEAN, "prev_epoch_s", "fix_seq", F.lit(1).alias("one"),
-        haversine_m("prev_latitude", "prev_longitude", *CLEAN).alias("leg_m"))
-    track = running_totals(legs, "epoch_s", "fix_seq", {"nth": "one", "sailed_m": "leg_m"})
+        haversine_m("prev_latitude", "prev_longitude", *CLEAN).alias("leg_m")), "legs")
+    track = stored_once(running_totals(legs, "epoch_s", "fix_seq", {"nth": "one", "sailed_m": "leg_m"}), "totals")
     second = Window.partitionBy("mmsi", "epoch_s")
     rows = track.select("mmsi", "epoch_s", *CLEAN, (F.col("epoch_s") - reach_s).alias("since"),
                         F.max("nth").over(second).alias("last_nth"), F.max("sailed_m").over(second).alias("last_m"))
