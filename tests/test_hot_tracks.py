@@ -108,3 +108,10 @@ def test_split_raw_speed_stays_match_reference(spark, sf001, split_tracks):
     actual = clean_speed_stays(split_tracks, 5.0, 1800, "latitude", "longitude").toPandas()
     expected = duckdb_rows(sf001, sql.RAW_SPEED_STAYS)
     assert_same_rows(actual, expected)
+
+
+def test_a_track_just_above_the_limit_is_shared_by_many_tasks(spark):
+    fixes = spark.range(160).selectExpr("1L AS mmsi", "id * 60 AS epoch_s")
+    _, hot = split_hot(fixes, 150)
+    sizes = [r["count"] for r in hot.groupBy("blk").count().collect()]
+    assert sum(sizes) == 160 and len(sizes) > 7

@@ -46,3 +46,9 @@ def test_parts_of_split_tracks_are_read_again_not_computed_again(spark):
     split = kept.where("_block_split")
     assert split.count() == 9
     assert "Window" not in split._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_mean_and_a_median_pass_share_their_window(spark, sf001):
+    plan = plan_of(track_jobs.clean_fixes_history(spark, sf001))
+    # two windows for the voyages, five for the passes
+    assert plan.count("Window [") == 7
