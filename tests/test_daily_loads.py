@@ -5,10 +5,11 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from moorline.functions.timecols import local_day
+from moorline.plans import daily_loads, track_jobs
 from moorline.plans.daily_loads import DailyTables, clean_fixes_after_reruns
 from moorline.plans.refresh_jobs import refresh_hotspots
 from moorline.sources.reports import read_report_files
-from moorline.sources.tables import read_table
+from moorline.sources.tables import read_table, scan_lookback
 
 
 def test_repeating_a_load_changes_nothing(spark, sf001):
@@ -63,3 +64,12 @@ def test_refresh_clusters_the_stays_of_every_class(spark, sf0001, tmp_path):
         assert r.center_x ** 2 + r.center_y ** 2 + r.center_z ** 2 <= 1 + 1e-9
     classes = [r.ship_class for r in rows]
     assert None not in classes and max(map(classes.count, classes)) <= 3
+
+
+def test_a_load_reads_only_its_own_days(spark, sf001):
+    fixes = track_jobs.fixes(spark, sf001)
+    day = scan_lookback(daily_loads.stored_by_day(fixes), "2024-03-10")
+    plan = day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(pday" in plan
+    expected = scan_lookback(fixes, "2024-03-10")
+    assert day.select(*expected.columns).exceptAll(expected).isEmpty() and day.count() == expected.count()
