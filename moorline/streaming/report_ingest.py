@@ -20,8 +20,13 @@ from moorline.streaming.sessions import batch_folder_writer
 
 
 def report_line_stream(spark: SparkSession, incoming_root: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of files as they appear anywhere under ``incoming_root``, with their places."""
+                       max_files_per_trigger: int | None = None,
+                       max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Lines of files as they appear anywhere under ``incoming_root``, with their places.
+
+    A micro-batch may be limited by its files or by their size, not by both. A limit on size
+    suits many small files, each batch of which would cost more than reading them.
+    """
     reader = (
         spark.readStream.format("text")
         .option("lineSep", "\n")
@@ -29,19 +34,22 @@ def report_line_stream(spark: SparkSession, incoming_root: str,
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", int(max_bytes_per_trigger))
     return placed_lines(reader.load(incoming_root), incoming_root)
 
 
 def start_report_ingest(spark: SparkSession, incoming_root: str, fixes_path: str,
                         quarantine_path: str, checkpoint_root: str, available_now: bool = True,
                         processing_time: str = "30 seconds",
-                        max_files_per_trigger: int | None = None):
+                        max_files_per_trigger: int | None = None,
+                        max_bytes_per_trigger: int | None = None):
     """Start the two sink queries (fixes, quarantine); returns them.
 
     With ``available_now`` each query takes every file present, in as many
     micro-batches as needed, and stops; otherwise it keeps polling.
     """
-    lines = report_line_stream(spark, incoming_root, max_files_per_trigger)
+    lines = report_line_stream(spark, incoming_root, max_files_per_trigger, max_bytes_per_trigger)
     fixes = parse_reports(lines, on_error="skip").withColumn("pday", local_day("epoch_s"))
     root = checkpoint_root.rstrip("/")
 
@@ -62,11 +70,13 @@ def start_report_ingest(spark: SparkSession, incoming_root: str, fixes_path: str
 
 def ingest_available(spark: SparkSession, incoming_root: str, fixes_path: str,
                      quarantine_path: str, checkpoint_root: str,
-                     max_files_per_trigger: int | None = None) -> None:
+                     max_files_per_trigger: int | None = None,
+                     max_bytes_per_trigger: int | None = None) -> None:
     """Load every file not loaded before, then return."""
     queries = start_report_ingest(spark, incoming_root, fixes_path, quarantine_path,
                                   checkpoint_root, True,
-                                  max_files_per_trigger=max_files_per_trigger)
+                                  max_files_per_trigger=max_files_per_trigger,
+                                  max_bytes_per_trigger=max_bytes_per_trigger)
     for q in queries:
         q.awaitTermination()
         if q.exception() is not None:

@@ -10,6 +10,7 @@ from moorline.functions.schema import AIS_COLUMNS, AIS_SCHEMA
 from moorline.operators.speed_stays import speed_stays
 from moorline.streaming.confirmations import start_confirmed_reports
 from moorline.streaming.latest_positions import start_latest_positions
+from moorline.streaming.report_ingest import ingest_available, read_ingested
 from moorline.streaming.sessions import SESSION_COLUMNS, read_batches, start_voyage_sessions
 from moorline.streaming.speed_stays import start_speed_stays
 
@@ -150,3 +151,15 @@ def test_latest_positions_are_never_set_back(spark):
     replay(spark, rows, lambda s, b: [start_latest_positions(s, table, f"{b}/ckpt", f"{b}/latest")])
     found = spark.table(table).select("mmsi", "epoch_s", "latitude").collect()
     assert sorted(map(tuple, found)) == [(1, 5000, 2.0), (2, 60300, 6.0)]
+
+
+def test_many_small_files_are_taken_in_one_batch(spark, tmp_path):
+    incoming = tmp_path / "incoming"
+    incoming.mkdir()
+    for n in range(6):
+        (incoming / f"{n}.tsv").write_text("\t".join(["1", str(n), "1710000000", *[""] * 15]) + "\n")
+    fixes, checkpoints = str(tmp_path / "fixes"), tmp_path / "checkpoints"
+    ingest_available(spark, str(incoming), fixes, str(tmp_path / "quarantine"), str(checkpoints),
+                     max_bytes_per_trigger=1 << 20)
+    assert sorted(r.mmsi for r in read_ingested(spark, fixes).collect()) == list(range(6))
+    assert [p.name for p in (checkpoints / "fixes" / "commits").glob("[0-9]*")] == ["0"]
