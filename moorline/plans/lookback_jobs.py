@@ -21,7 +21,7 @@ ETA = r"^(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01]) ([01][0-9]|2[0-3]):[0-5][0-9]$
 
 def typed_text(column: str) -> Column:
     """Text typed by a crew, without white space and the padding '@' at both ends."""
-    return F.regexp_replace(column, r"^[\s@]+|[\s@]+$", "")
+    return F.btrim(column, F.lit(" \t\n\x0b\f\r@"))
 
 
 def declarations(reports: DataFrame) -> DataFrame:
@@ -30,14 +30,16 @@ def declarations(reports: DataFrame) -> DataFrame:
     Destinations without any character and arrival times that are no date are NULL. Reports
     of one second follow each other in track order.
     """
-    place = F.struct(*[c for c in AIS_COLUMNS if c != "epoch_s"])
     destid, eta = typed_text("destid"), typed_text("eta")
-    given = reports.where(F.col("mmsi").isNotNull()).select(
-        "mmsi", "epoch_s", place.alias("place"), F.when(destid != "", destid).alias("destid"),
-        F.when(eta.rlike(ETA), eta).alias("eta"),
-    ).where("destid IS NOT NULL OR eta IS NOT NULL")
-    last = given.groupBy("mmsi", F.col("epoch_s").alias("at")).agg(*[
-        F.max_by(c, F.when(F.col(c).isNotNull(), F.col("place"))).alias(c) for c in ("destid", "eta")])
+    # An aggregate over whole reports would sort them before the shuffle and again after it; a window sorts them once.
+    latest = Window.partitionBy("mmsi", "epoch_s").orderBy(
+        *[F.col(c).desc_nulls_last() for c in AIS_COLUMNS if c not in ("mmsi", "epoch_s")])
+    whole = latest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    last = reports.where(F.col("mmsi").isNotNull()).select(
+        "mmsi", F.col("epoch_s").alias("at"), F.row_number().over(latest).alias("nth"),
+        F.first(F.when(destid != "", destid), ignorenulls=True).over(whole).alias("destid"),
+        F.first(F.when(eta.rlike(ETA), eta), ignorenulls=True).over(whole).alias("eta"),
+    ).where("nth = 1 AND (destid IS NOT NULL OR eta IS NOT NULL)")
     return last.select("mmsi", "at", *[
         F.when(F.col(c).isNotNull(), F.struct(F.col(c).alias("text"), F.col("at").alias("time"))).alias(f"last_{c}")
         for c in ("destid", "eta")])

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from moorline.functions.schema import AIS_COLUMNS, AIS_SCHEMA
 from moorline.plans import stay_table_jobs, track_jobs
 from moorline.plans.cleaning import clean_fixes
+from moorline.plans.lookback_jobs import declarations
 from moorline.plans.stays import last_of_each_second
 
 
@@ -52,3 +53,8 @@ def test_a_mean_and_a_median_pass_share_their_window(spark, sf001):
     plan = plan_of(track_jobs.clean_fixes_history(spark, sf001))
     # two windows for the voyages, five for the passes
     assert plan.count("Window [") == 7
+
+
+def test_declarations_of_one_second_are_found_without_sorting_reports_twice(spark, sf001):
+    plan = plan_of(declarations(track_jobs.fixes(spark, sf001)))
+    assert "SortAggregate" not in plan and plan.count("Sort [") == 1
