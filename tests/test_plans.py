@@ -6,7 +6,7 @@ from moorline.functions.schema import AIS_COLUMNS, AIS_SCHEMA
 from moorline.plans import stay_table_jobs, track_jobs
 from moorline.plans.cleaning import clean_fixes
 from moorline.plans.lookback_jobs import declarations
-from moorline.plans.stays import last_of_each_second
+from moorline.plans.stays import clean_speed_stays_sweep, last_of_each_second
 
 
 def plan_of(df) -> str:
@@ -55,6 +55,12 @@ def test_a_mean_and_a_median_pass_share_their_window(spark, sf001):
     assert plan.count("Window [") == 7
 
 
+def test_speed_thresholds_are_told_apart_after_all_windows(spark, sf001):
+    stays = clean_speed_stays_sweep(track_jobs.clean_history(spark, sf001), (0.0, 5.0, 10.0), 1800)
+    plan = plan_of(stays)
+    assert "Window [" not in plan[:plan.index("Generate inline")]
+
+
 def test_declarations_of_one_second_are_found_without_sorting_reports_twice(spark, sf001):
     plan = plan_of(declarations(track_jobs.fixes(spark, sf001)))
     assert "SortAggregate" not in plan and plan.count("Sort [") == 1
