@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from moorline.functions.geo import degrees_from_unit_vector, unit_vector
-from moorline.sources.workspace import ensure_checkpoint_dir
+from moorline.sources.workspace import ensure_checkpoint_dir, stored_once
 
 MAX_ITER = 100
 SEED = 1
@@ -190,8 +190,11 @@ def cluster_classes(stays: DataFrame, ks, classes=None, max_iter: int = MAX_ITER
     """
     spark = stays.sparkSession
     ensure_checkpoint_dir(spark)
-    points = with_unit_vectors(stays).where(F.col("ship_class").isNotNull()).select(
-        "ship_class", "x", "y", "z").persist(StorageLevel.MEMORY_AND_DISK)
+    # Every round of a fit sends a result from each partition to the driver. Stays are few beside the
+    # fixes they were found in, so they are stored first and read back in as few partitions as their own
+    # size needs. Rows persisted directly would keep the partitions of the fixes.
+    points = stored_once(with_unit_vectors(stays).where(F.col("ship_class").isNotNull()).select(
+        "ship_class", "x", "y", "z"), "stay_vectors").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n_distinct = distinct_points_by_class(points)
         jobs = [(c, int(k)) for c in sorted(n_distinct if classes is None else classes)

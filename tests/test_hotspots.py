@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from moorline.operators import hotspots
 from moorline.operators.hotspots import assign_clusters, with_unit_vectors
 from moorline.plans import stay_table_jobs as jobs
 
@@ -45,3 +46,18 @@ def test_cost_falls_as_clusters_are_added(spark, sf001):
         assert len({r.n_stays for r in fits.values()}) == 1
         assert all(r.n_clusters <= r.k for r in fits.values())
         assert fits[6].total_sse <= fits[1].total_sse
+
+
+def test_few_stays_are_fitted_in_few_partitions(spark, monkeypatch):
+    fit, partitions = hotspots.KMeans.fit, []
+
+    def counted(self, points):
+        partitions.append(points.rdd.getNumPartitions())
+        return fit(self, points)
+
+    monkeypatch.setattr(hotspots.KMeans, "fit", counted)
+    stays = spark.range(300).repartition(64).selectExpr(
+        "3 AS ship_class", "30 + id % 7 AS latitude_clean", "120 + id % 11 AS longitude_clean")
+    found = hotspots.cluster_classes(stays, [3]).collect()
+    assert sum(r.center_point_num for r in found) == 300
+    assert len(partitions) == 1 and partitions[0] <= spark.sparkContext.defaultParallelism
