@@ -48,8 +48,9 @@ def store_load(fixes: DataFrame, path: str) -> None:
     parts = fixes.select(
         *AIS_COLUMNS, F.coalesce(F.unix_date(local_day()), F.lit(-1)).alias("day_no"),
         F.pmod(F.xxhash64("mmsi"), F.lit(VESSEL_GROUPS)).cast("int").alias("vessel_group"))
-    # A day's files are sorted by group, so that a reader can skip the groups it does not want.
-    (parts.hint("rebalance", F.col("day_no")).sortWithinPartitions(*PART)
+    # A day's files are sorted by group, so that a reader can skip the groups it does not want. Every task
+    # writes its own rows where they are: shuffling a whole load by day would move more than is stored.
+    (parts.sortWithinPartitions(*PART)
      .write.partitionBy("day_no").parquet(f"{path.rstrip('/')}/rows"))
     part_digests(_rows(spark, path)).coalesce(1).write.parquet(f"{path.rstrip('/')}/digests")
 

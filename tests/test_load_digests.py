@@ -58,3 +58,9 @@ def test_only_parts_that_differ_are_read(spark, store):
     assert changes(spark, before, after) == {("added", 1, 7, None)}
     plan = load_differences(spark, before, after)._jdf.queryExecution().toString()
     assert "PartitionFilters: [isnotnull(day_no" in plan and "vessel_group" in plan.split("PushedFilters")[1]
+
+
+def test_a_load_is_stored_without_moving_its_rows(spark, store):
+    """Three tasks with reports of one day write a file each."""
+    before = store("a", [report(m, NOON) for m in range(30)])
+    assert len(spark.read.parquet(f"{before}/rows").inputFiles()) == 3
