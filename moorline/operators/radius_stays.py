@@ -35,6 +35,7 @@ from moorline.functions.geo import EARTH_RADIUS_M, haversine_m
 from moorline.functions.ship import ship_class
 from moorline.functions.timecols import local_day
 from moorline.operators.hot_tracks import block_prefix_sum, renumber, with_halo
+from moorline.sources.workspace import stored_once
 
 RULES = ("compat", "strict")
 
@@ -309,18 +310,19 @@ def _segment_rows(hot: DataFrame, jump_m: float) -> DataFrame:
     anchor has already left its radius at the previous fix. So the anchor
     chain passes through this fix whatever came before, and segments can be
     scanned independently, each with the next segment's first fix as
-    lookahead.
+    lookahead. Rows are stored after each numbering, because the next step
+    reads them several times.
     """
     by = ("ship_type",)
-    numbered = renumber(hot, "_ord", "_tseq", by=by)
+    numbered = stored_once(renumber(hot, "_ord", "_tseq", by=by), "numbered_fixes")
     w = Window.partitionBy("mmsi", "ship_type", "blk").orderBy("_tseq")
     d = haversine_m(F.lag("_lat").over(w), F.lag("_lon").over(w), F.col("_lat"), F.col("_lon"))
     flagged = (
         with_halo(numbered, "_tseq", 1, 0, by=by)
         .withColumn("_sync", F.coalesce(d > F.lit(jump_m), F.lit(False)).cast("long"))
-        .where(~F.col("_halo"))
+        .where(~F.col("_halo")).drop("_halo")
     )
-    rows = block_prefix_sum(flagged, "_sync", "_tseq", "_seg", by=by)
+    rows = block_prefix_sum(stored_once(flagged, "jumps"), "_sync", "_tseq", "_seg", by=by)
     copies = F.when(
         F.col("_sync") == 1,
         F.array(F.struct(F.col("_seg").alias("s"), F.lit(False).alias("look")),

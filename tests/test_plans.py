@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from moorline.functions.schema import AIS_COLUMNS, AIS_SCHEMA
+from moorline.operators.radius_stays import _segment_rows
 from moorline.plans import stay_table_jobs, track_jobs
 from moorline.plans.cleaning import clean_fixes
 from moorline.plans.lookback_jobs import declarations
@@ -64,3 +65,13 @@ def test_speed_thresholds_are_told_apart_after_all_windows(spark, sf001):
 def test_declarations_of_one_second_are_found_without_sorting_reports_twice(spark, sf001):
     plan = plan_of(declarations(track_jobs.fixes(spark, sf001)))
     assert "SortAggregate" not in plan and plan.count("Sort [") == 1
+
+
+def test_split_tracks_are_numbered_once_before_they_are_cut_at_jumps(spark):
+    hot = spark.range(12).selectExpr(
+        "1L AS mmsi", "70 AS ship_type", "id AS _ord", "id * 60 AS epoch_s", "CAST(id DIV 5 AS DOUBLE) AS _lat",
+        "0D AS _lon", "CAST(id DIV 4 AS INT) AS blk")
+    segments = _segment_rows(hot, 100.0)
+    # one window within blocks and one over the table of blocks
+    assert segments._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 2
+    assert sorted(r._seg for r in segments.where("NOT _look").collect()) == [0] * 5 + [1] * 5 + [2] * 2
