@@ -67,6 +67,11 @@ def test_declarations_of_one_second_are_found_without_sorting_reports_twice(spar
     assert "SortAggregate" not in plan and plan.count("Sort [") == 1
 
 
+def test_cleaning_keeps_its_tasks_however_few_bytes_they_read(spark, sf001):
+    clean = track_jobs.clean_fixes_history(spark, sf001)
+    assert clean.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_split_tracks_are_numbered_once_before_they_are_cut_at_jumps(spark):
     hot = spark.range(12).selectExpr(
         "1L AS mmsi", "70 AS ship_type", "id AS _ord", "id * 60 AS epoch_s", "CAST(id DIV 5 AS DOUBLE) AS _lat",
